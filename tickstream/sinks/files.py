@@ -51,9 +51,14 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.read.schema(schema).option("header", "false").csv(path)
 
 
+# Marker of a null field in staged CSV tables, so that an empty text field
+# reads back as empty text rather than as null.
+CSV_NULL = "\\N"
+
+
 def write_staged_csv(staged: DataFrame, path: str, mode: str = "append") -> None:
-    """Append staged rows to a CSV table; quotes are doubled so any text reads back unchanged."""
-    staged.write.mode(mode).option("header", "false").option("escape", '"').csv(path)
+    """Append staged rows to a CSV table; quotes are doubled and nulls marked, so text reads back unchanged."""
+    staged.write.mode(mode).option("header", "false").option("escape", '"').option("nullValue", CSV_NULL).csv(path)
 
 
 def read_staged_csv(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
@@ -62,6 +67,7 @@ def read_staged_csv(spark: SparkSession, path: str, schema: str | T.StructType)
         spark.read.schema(schema)
         .option("header", "false")
         .option("escape", '"')
+        .option("nullValue", CSV_NULL)
         .option("multiLine", "true")
         .csv(path)
     )
