@@ -47,18 +47,24 @@ def bars(
     keys: Sequence[str] = ("symbol",),
     time_col: str = "ts",
     delay: str | None = None,
+    window_col: str | None = None,
 ) -> DataFrame:
     """Aggregate ``measures`` per key and tumbling window of ``size``.
 
     Returns ``keys``, ``window_start``, ``window_end`` and the measures. On a
     streaming input, ``delay`` sets the watermark on ``time_col`` (zero for an
     input that arrives in time order); late trades whose window has closed
-    are dropped and each bar is emitted once, when its window closes.
+    are dropped and each bar is emitted once, when its window closes. When
+    the input already carries its window (``window_col``, from
+    ``F.window`` over a watermarked time), it is grouped on as it is.
     """
-    src = trades
-    if trades.isStreaming:
-        src = trades.withWatermark(time_col, delay or "0 seconds")
-    grouped = src.groupBy(*keys, F.window(time_col, size).alias("w")).agg(*measures)
+    if window_col is not None:
+        grouped = trades.groupBy(*keys, F.col(window_col).alias("w")).agg(*measures)
+    else:
+        src = trades
+        if trades.isStreaming:
+            src = trades.withWatermark(time_col, delay or "0 seconds")
+        grouped = src.groupBy(*keys, F.window(time_col, size).alias("w")).agg(*measures)
     names = [c for c in grouped.columns if c not in (*keys, "w")]
     return grouped.select(
         *keys,
@@ -213,6 +219,7 @@ def alert_bars(
     keys: Sequence[str] = ("symbol",),
     time_col: str = "ts",
     delay: str | None = None,
+    window_col: str | None = None,
 ) -> DataFrame:
     """Bars for the price alerts: floored peak price and the earliest time it traded.
 
@@ -232,6 +239,7 @@ def alert_bars(
         keys=keys,
         time_col=time_col,
         delay=delay,
+        window_col=window_col,
     )
     return b.select(
         *keys,
