@@ -28,6 +28,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T_
 from pyspark.sql.streaming import StreamingQuery
 
 from tickstream.operators import bars as B
@@ -37,12 +38,43 @@ from tickstream.operators import render as R
 from tickstream.session import ship_package
 from tickstream.sinks import files as S
 from tickstream.sources import tables as T
-from tickstream.streaming.previous import with_previous_stream
+from tickstream.streaming.previous import ordered_previous_stream, with_previous_stream
 
 # Delay of the trade-time watermark: trades up to 5 seconds out of order count.
 TRADE_DELAY = "5 seconds"
 # Delay of the arrival-time watermark that bounds the state of seen records.
 ARRIVAL_DELAY = "10 minutes"
+# Checkpoint interval of the statistics table and the delay before an hour
+# of it is marked finished.
+TABLE_INTERVAL = "1 minute"
+FINISH_DELAY_SECONDS = 60
+
+# Declared schema of the statistics CSV table: value measures narrowed to FLOAT.
+STATS_TABLE_SCHEMA = T_.StructType(
+    [
+        T_.StructField("symbol", T_.StringType()),
+        T_.StructField("window_start", T_.TimestampType()),
+        T_.StructField("window_end", T_.TimestampType()),
+        T_.StructField("avg_trade_value", T_.FloatType()),
+        T_.StructField("max_trade_value", T_.FloatType()),
+        T_.StructField("min_trade_value", T_.FloatType()),
+        T_.StructField("total_trade_value", T_.FloatType()),
+        T_.StructField("avg_trade_volume", T_.IntegerType()),
+        T_.StructField("max_trade_volume", T_.IntegerType()),
+        T_.StructField("min_trade_volume", T_.IntegerType()),
+        T_.StructField("total_trade_volume", T_.LongType()),
+    ]
+)
+
+# Schema of stored 10-second statistics of one feed, read back as a stream;
+# DOUBLE values print exactly in CSV, so the round trip loses nothing.
+STORED_STATS_SCHEMA = T_.StructType(
+    [
+        T_.StructField(f.name, T_.DoubleType() if isinstance(f.dataType, T_.FloatType) else f.dataType)
+        for f in STATS_TABLE_SCHEMA.fields
+        if f.name != "symbol"
+    ]
+)
 
 
 # ---------------------------------------------------------------- sources
@@ -301,3 +333,136 @@ def read_stream_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- file job on a landing folder
+
+
+def line_change_report(lines: DataFrame, size: str = "1 minute", delay: str = "0 seconds") -> DataFrame:
+    """The file job's change report over a stream of trade file lines.
+
+    The zero default delay is the in-order watermark of files written in
+    time order. Copies of a line do not change maxima, minima or times, so
+    no de-duplication state is kept.
+    """
+    trades = I.valid_trades(I.parse_trade_lines(lines))
+    b = B.bars(trades, size, B.change_measures("ts"), time_col="ts", delay=delay)
+    return C.add_changes(with_previous_stream(b, ["max_price", "max_volume"]))
+
+
+def start_line_change_report(lines: DataFrame, out_dir: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Keep the change report of a landing folder of trade files in ``out_dir``."""
+    return start_batches(line_change_report(lines), parquet_writer, out_dir, checkpoint, **trigger)
+
+
+def start_archive(lines: DataFrame, folder: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Append parsed trades of a line stream as comma-joined text to a new archive folder."""
+    from tickstream.plans.file_job import archive_lines
+
+    rows = archive_lines(I.valid_trades(I.parse_trade_lines(lines))).select(F.col("line").alias("value"))
+    writer = rows.writeStream.format("text").outputMode("append").option("checkpointLocation", checkpoint)
+    if trigger.get("available_now"):
+        writer = writer.trigger(availableNow=True)
+    return writer.start(folder)
+
+
+# ---------------------------------------------------------------- SQL job: statistics table
+
+
+def statistics_table_writer(table_dir: str, finished_dir: str) -> Callable[[DataFrame, str], None]:
+    """Store closed windows as Parquet rows and in a FLOAT CSV table; mark finished hours.
+
+    An hour of the table is finished once a window ending at least one
+    minute after the hour has been emitted (emitted windows are closed, so
+    the watermark has passed them). Each batch records the hours it wrote
+    and its newest window end under ``finished_dir/_seen``, and lists the
+    hours it finished, once each, under ``finished_dir/hours``. All three
+    outputs live in per-batch folders that a repeated batch overwrites.
+    """
+
+    def write(batch: DataFrame, folder: str) -> None:
+        spark = batch.sparkSession
+        part = os.path.basename(folder)
+        batch.persist()
+        try:
+            batch.write.mode("overwrite").parquet(folder)
+            S.write_csv_table(batch, os.path.join(table_dir, part), STATS_TABLE_SCHEMA, mode="overwrite")
+            seen = batch.groupBy(F.date_trunc("hour", "window_start").alias("hour")).agg(
+                F.max("window_end").alias("newest")
+            )
+            seen.write.mode("overwrite").parquet(os.path.join(finished_dir, "_seen", part))
+        finally:
+            batch.unpersist()
+        seen_all = spark.read.parquet(os.path.join(finished_dir, "_seen")).select("hour", "newest")
+        limit = seen_all.agg(F.max("newest")).first()[0]
+        if limit is None:
+            return
+        delay = F.expr(f"INTERVAL 1 HOUR + INTERVAL {FINISH_DELAY_SECONDS} SECONDS")
+        done = seen_all.select("hour").distinct().where(F.col("hour") + delay <= F.lit(limit))
+        hours_dir = os.path.join(finished_dir, "hours")
+        try:
+            marked = spark.read.parquet(hours_dir).where(F.col("batch") != int(part.split("=")[1])).select("hour")
+            done = done.join(marked, "hour", "left_anti")
+        except Exception:
+            pass
+        done.write.mode("overwrite").parquet(os.path.join(hours_dir, part))
+
+    return write
+
+
+def start_statistics_table(records: DataFrame, out_dir: str, available_now: bool = False, interval: str = TABLE_INTERVAL) -> StreamingQuery:
+    """The SQL job: 10-second statistics per instrument appended to a CSV table.
+
+    Writes ``out_dir/rows`` (DOUBLE measures), ``out_dir/table`` (CSV, FLOAT
+    measures), ``out_dir/finished`` (hour markers) and checkpoints every
+    ``interval`` to ``out_dir/_checkpoint``.
+    """
+    rows = window_statistics(records)
+    writer = statistics_table_writer(os.path.join(out_dir, "table"), os.path.join(out_dir, "finished"))
+    return start_batches(
+        rows,
+        writer,
+        os.path.join(out_dir, "rows"),
+        os.path.join(out_dir, "_checkpoint"),
+        available_now=available_now,
+        interval=None if available_now else interval,
+    )
+
+
+# ---------------------------------------------------------------- staged table and second stage
+
+
+def start_stage_raw_records(records: DataFrame, table_dir: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Append staged rows of a record stream to a CSV table (Spark's exactly-once file sink)."""
+    staged = I.stage_raw_records(records, ARRIVAL_DELAY).drop("arrival_time")
+    writer = (
+        staged.writeStream.format("csv")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .option("header", "false")
+        .option("escape", '"')
+        .option("nullValue", S.CSV_NULL)
+    )
+    if trigger.get("available_now"):
+        writer = writer.trigger(availableNow=True)
+    return writer.start(table_dir)
+
+
+def read_stored_statistics(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a stored statistics CSV table back with its declared schema."""
+    reader = spark.readStream.schema(STORED_STATS_SCHEMA).option("header", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.csv(path)
+
+
+def stored_previous_average(stored: DataFrame, delay: str = TRADE_DELAY) -> DataFrame:
+    """Second stage: stored windows in window order with the previous window's average."""
+    windows = stored.select("window_start", "window_end", F.col("avg_trade_value").cast("double").alias("avg_trade_value"))
+    ordered = ordered_previous_stream(windows.withWatermark("window_start", delay), ["avg_trade_value"])
+    return ordered.select("window_start", "window_end", "avg_trade_value", "prev_avg_trade_value")
+
+
+def start_stored_previous_average(stored: DataFrame, out_dir: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Run the second stage into ``out_dir``."""
+    return start_batches(stored_previous_average(stored), parquet_writer, out_dir, checkpoint, **trigger)

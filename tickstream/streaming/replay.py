@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickstream.sources.tables import TICK_RECORDS_SCHEMA
 
-# Reserved key, shard and time of the end-of-input record.
+# Reserved key, shard and time of the end-of-input record (a time that
+# pandas can still hold, as the stateful steps see rows as pandas frames).
 END_KEY = "~end-of-input"
 END_SHARD = "~end-of-input"
-END_TIME = datetime.datetime(2999, 12, 31, 0, 0, 0, tzinfo=datetime.timezone.utc)
+END_TIME = datetime.datetime(2200, 1, 1, 0, 0, 0, tzinfo=datetime.timezone.utc)
 
 
 def end_of_input_record(spark: SparkSession) -> DataFrame:
@@ -29,3 +30,20 @@ def end_of_input_record(spark: SparkSession) -> DataFrame:
     payload = END_TIME.strftime("%Y-%m-%d %H:%M:%S").encode("utf-8") + b",0,0"
     row = (END_SHARD, "0", END_TIME, END_KEY, bytearray(payload))
     return spark.createDataFrame([row], TICK_RECORDS_SCHEMA)
+
+
+def end_of_input_line() -> str:
+    """The trade line that closes a bounded replay of trade files."""
+    return END_TIME.strftime("%d/%m/%Y,%H:%M:%S") + ",0,0"
+
+
+# Folder (instrument) of the file that holds the end-of-input line.
+END_FOLDER = END_KEY
+
+
+def end_of_input_window(spark: SparkSession, schema) -> DataFrame:
+    """A stored-window row far in the future that closes a replay of stored windows."""
+    row = {f.name: None for f in schema.fields}
+    row["window_start"] = END_TIME
+    row["window_end"] = END_TIME
+    return spark.createDataFrame([tuple(row[f.name] for f in schema.fields)], schema)
