@@ -15,8 +15,6 @@ stream needs a watermark, see :func:`dedupe_records`).
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,26 +28,24 @@ PRICE = "price"
 VOLUME = "volume"
 
 
-def with_load_metrics(loaded: DataFrame, name: str | None = None) -> DataFrame:
-    """Count rows and rejects of a loader as observed metrics named ``name``.
+def settle(parsed: DataFrame) -> DataFrame:
+    """Pass parsed rows through a one-row-per-row generator.
 
-    The counts reach the driver through Spark's observation channel (a
-    batch query's listeners, a stream's progress reports) at no extra pass
-    over the data. The observation point also keeps later filters on the
-    reject reason above the parsing steps, so Spark evaluates each step once
-    instead of copying the whole parse into the filter.
+    Spark pushes a filter below the projections that compute its columns,
+    copying their expressions into the filter: a filter on the reject
+    reason would then repeat the whole parse, step by step, inside the
+    filter. A generator's output cannot be filtered below the generator, so
+    filters on the parsed columns stay above this point and every row is
+    parsed once; the generator itself runs inside the generated code.
     """
-    label = name or f"load_{uuid.uuid4().hex[:12]}"
-    return loaded.observe(
-        label,
-        F.count(F.lit(1)).alias("rows"),
-        F.count("reject_reason").alias("rejected"),
-    )
+    return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
 
 
 def symbol_from_path(path: Column) -> Column:
-    """Instrument symbol: the name of the folder just above the file."""
-    return F.regexp_extract(path, r"([^/]*)/[^/]*$", 1)
+    """Instrument symbol: the name of the folder just above the file ('' if none)."""
+    return F.when(
+        path.contains("/"), F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    ).otherwise(F.lit(""))
 
 
 def parse_trade_lines(lines: DataFrame, value_col: str = "value", path_col: str = "file_path") -> DataFrame:
@@ -93,7 +89,7 @@ def parse_trade_lines(lines: DataFrame, value_col: str = "value", path_col: str
     )
     with_reason = typed.select("*", reason.alias("reject_reason"))
     ok = F.col("reject_reason").isNull()
-    return with_load_metrics(
+    return settle(
         with_reason.select(
             *keep,
             "symbol",
@@ -185,7 +181,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     """
     parsed = _parse_payload_columns(records).select("*", _record_reason().alias("reject_reason"))
     ok = F.col("reject_reason").isNull()
-    return with_load_metrics(
+    return settle(
         parsed.select(
             "shard_id",
             "sequence_number",
@@ -244,7 +240,7 @@ def typed_tick_records(records: DataFrame) -> DataFrame:
     ``trade_value`` is the FLOAT nearest to the decimal text.
     """
     parsed = _parse_payload_columns(records).select("*", _record_reason().alias("reject_reason"))
-    return with_load_metrics(parsed).where(F.col("reject_reason").isNull()).select(
+    return settle(parsed).where(F.col("reject_reason").isNull()).select(
         F.col("_ts").alias("trade_ts"),
         F.when(F.col("_price_text") != "", F.col("_price_text").try_cast("float")).alias("trade_value"),
         F.col("_volume").alias("trade_volume"),
@@ -293,6 +289,6 @@ def type_staged_ticks(staged: DataFrame) -> DataFrame:
     """
     trimmed = staged.select(P.trim_space(F.col("trade_ts")).alias("_text"), "trade_value", "trade_volume")
     typed = trimmed.select(P.iso_timestamp(F.col("_text"), allow_t=True).alias("ts"), "trade_value", "trade_volume")
-    return with_load_metrics(
+    return settle(
         typed.select("ts", "trade_value", "trade_volume", F.when(F.col("ts").isNull(), F.lit(TIMESTAMP)).alias("reject_reason"))
     )

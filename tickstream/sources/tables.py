@@ -47,16 +47,31 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Parquet splits at row groups, so a table written as one large row group
+    is read by a single task, and parsing its text would then run on one
+    core. Only in that case are rows dealt round-robin to every core before
+    parsing; a table of many files or row groups, the normal case at scale,
+    is left as it is and costs no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_tick_lines(spark: SparkSession, path: str) -> DataFrame:
     """Trade file lines stored as a table of (file_path, line_no, value)."""
-    return spark.read.schema(TICK_LINES_SCHEMA).parquet(path)
+    return spread(spark.read.schema(TICK_LINES_SCHEMA).parquet(path))
 
 
 def read_tick_records(spark: SparkSession, path: str) -> DataFrame:
     """Stream records stored as a table of the envelope columns and payload bytes."""
-    return spark.read.schema(TICK_RECORDS_SCHEMA).parquet(path)
+    return spread(spark.read.schema(TICK_RECORDS_SCHEMA).parquet(path))
 
 
 def read_staged_ticks(spark: SparkSession, path: str) -> DataFrame:
     """The staged trade table read back with its declared schema."""
-    return spark.read.schema(STAGED_TICKS_SCHEMA).parquet(path)
+    return spread(spark.read.schema(STAGED_TICKS_SCHEMA).parquet(path))

@@ -81,18 +81,26 @@ STORED_STATS_SCHEMA = T_.StructType(
 
 
 def read_record_stream(
-    spark: SparkSession, path: str, fmt: str = "parquet", max_files_per_trigger: int | None = 1, **options: str
+    spark: SparkSession,
+    path: str,
+    fmt: str = "parquet",
+    max_files_per_trigger: int | None = 1,
+    spread: int | None = None,
+    **options: str,
 ) -> DataFrame:
     """Stream records from files in ``path``, oldest file first.
 
     Live connectors (Kafka, Kinesis) deliver the same envelope; map their
     columns to ``shard_id, sequence_number, arrival_time, partition_key,
-    data`` and pass the result to the jobs below.
+    data`` and pass the result to the jobs below. ``spread`` deals each
+    micro-batch round-robin over that many tasks, for sources that deliver
+    a batch in fewer splits than there are cores (a replay of large files).
     """
     reader = spark.readStream.format(fmt).schema(T.TICK_RECORDS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.options(**options).load(path)
+    records = reader.options(**options).load(path)
+    return records.repartition(spread) if spread else records
 
 
 def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
