@@ -26,6 +26,22 @@ from tickstream.session import ship_package
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def use_rocksdb(spark) -> None:
+    """Keep streaming state in RocksDB and checkpoint it as change logs.
+
+    transformWithState needs RocksDB. With change-log checkpointing a
+    micro-batch uploads only the keys it changed instead of a snapshot of
+    every store, which keeps the commit cheap however large the state grows.
+    """
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    for key, value in settings.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+
+
 class PreviousBar(StatefulProcessor):
     """Adds ``prev_<c>`` for each carried column ``c`` from the key's previous bar.
 
@@ -69,8 +85,7 @@ def with_previous_stream(bars: DataFrame, cols: Sequence[str], keys: Sequence[st
     ship_package(spark)
     # The processor travels by value, so workers need not import this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    use_rocksdb(spark)
     keys = list(keys)
     src = bars
     if not keys:
@@ -168,8 +183,7 @@ def ordered_previous_stream(rows: DataFrame, cols: Sequence[str], order: str = "
     spark = rows.sparkSession
     ship_package(spark)
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    use_rocksdb(spark)
     keyed = rows.withColumn("_series", F.lit(0))
     schema = rows.schema
     out_schema = T.StructType(
