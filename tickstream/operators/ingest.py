@@ -107,11 +107,12 @@ def load_trade_lines(lines: DataFrame) -> DataFrame:
     A file delivered twice counts once (its rows are identical copies); a
     line written twice under two numbers counts twice. Copies are removed
     after parsing, so the shuffle carries typed columns instead of text.
+    Rows with the same (file_path, line_no) are identical, so removing
+    whole-row duplicates removes exactly the copies, with a hash aggregate
+    (a ``dropDuplicates`` on the key would sort every row).
     """
     parsed = parse_trade_lines(lines)
-    return parsed.dropDuplicates(["file_path", "line_no"]).select(
-        "file_path", "line_no", "symbol", "ts", "price", "volume", "reject_reason"
-    )
+    return parsed.select("file_path", "line_no", "symbol", "ts", "price", "volume", "reject_reason").distinct()
 
 
 def valid_trades(loaded: DataFrame) -> DataFrame:
@@ -209,7 +210,9 @@ def dedupe_records(records: DataFrame, arrival_delay: str | None = None) -> Data
         return records.withWatermark("arrival_time", delay).dropDuplicates(
             ["shard_id", "sequence_number", "arrival_time"]
         )
-    return records.dropDuplicates(["shard_id", "sequence_number"])
+    # Copies are identical rows: whole-row distinct keeps one of each with a
+    # hash aggregate, where dropDuplicates on the key would sort every row.
+    return records.select("shard_id", "sequence_number", "arrival_time", "partition_key", "data").distinct()
 
 
 def clean_tick_records(records: DataFrame, arrival_delay: str | None = None) -> DataFrame:

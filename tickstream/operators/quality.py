@@ -18,8 +18,10 @@ from tickstream.operators.ingest import dedupe_records
 
 # Lines per segment when a file's lines are compared with their predecessor.
 LINE_SEGMENT = 1_000_000
-# Arrival-time segment when records are compared with all earlier records.
-ARRIVAL_SEGMENT = "1 minute"
+# Arrival-time segment when records are compared with all earlier records:
+# short enough that one segment's records fit a task, long enough that the
+# per-segment maxima (one row per segment) stay few.
+ARRIVAL_SEGMENT = "10 seconds"
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
@@ -70,8 +72,8 @@ def feed_file_summary(loaded_lines: DataFrame, segment_lines: int = LINE_SEGMENT
     disorder = with_prev.groupBy("file_path").agg(
         F.count(F.when(F.col("ts") < F.col("prev_ts"), 1)).alias("out_of_order")
     )
-    counts = loaded_lines.groupBy("file_path").agg(
-        F.first("symbol").alias("symbol"),
+    # The symbol follows from the path, so grouping by both keeps one row per file.
+    counts = loaded_lines.groupBy("file_path", "symbol").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("reject_reason").isNull(), 1)).alias("valid"),
         F.count(F.when(F.col("reject_reason").isNotNull(), 1)).alias("rejected"),

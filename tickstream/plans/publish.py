@@ -63,7 +63,7 @@ def publish_lines_as_records(lines: DataFrame, shards: int = SHARDS, batch_size:
     Output: file_path, line_no, data (UTF-8 bytes of the JSON string),
     partition_key, shard, seq and batch = (seq - 1) div batch_size + 1.
     """
-    distinct = lines.dropDuplicates(["file_path", "line_no"])
+    distinct = lines.select("file_path", "line_no", "value").distinct()
     keyed = distinct.select(
         "file_path",
         "line_no",
