@@ -91,6 +91,6 @@ def test_text_reports_are_written_per_report(spark, data_root, tmp_path):
     out = str(tmp_path / "file_job")
     rows = run_file_reports(spark, batch.tick_lines(spark, os.path.join(data_root, "sf0.001")), out)
     for name in REPORTS:
-        text = spark.read.text(os.path.join(out, "text", name))
+        text = spark.read.text(os.path.join(out, "text", f"report={name}"))
         assert text.count() == rows.where(F.col("report") == name).count()
     assert spark.read.parquet(os.path.join(out, "loaded", "outcome=quarantine")).count() > 0

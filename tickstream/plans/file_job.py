@@ -35,12 +35,25 @@ def report_rows(
     ratio_size: str = "5 minutes",
     ratio_threshold: float = 70.0,
 ) -> dict[str, DataFrame]:
-    """The five reports as ``symbol, window_start, line`` rows, by report name."""
+    """The five reports as ``symbol, window_start, line`` rows, by report name.
+
+    When the change report and the totals share a window size, one
+    aggregate computes the bars of both; the two price alerts share their
+    peak bars as well (Spark reuses the identical shuffle).
+    """
+    if change_size == totals_size:
+        minute = B.bars(trades, change_size, B.change_measures() + B.totals_measures()[2:])
+        change = C.add_changes(C.with_previous(minute, ["max_price", "max_volume"]))
+        totals = minute.select("symbol", "window_start", "window_end", "first_ts", "last_ts", "sum_price", "sum_volume")
+    else:
+        change = C.change_report(trades, change_size)
+        totals = B.window_totals(trades, totals_size)
+    peaks = C.with_previous(B.alert_bars(trades, alert_size), ["max_price"])
     return {
-        "change": R.change_report_lines(C.change_report(trades, change_size)),
-        "alert_previous": R.price_alerts_lines_one(C.price_alerts(trades, alert_size, alert_threshold, "previous")),
-        "alert_current": R.price_alerts_lines_one(C.price_alerts(trades, alert_size, alert_threshold, "current")),
-        "totals": R.totals_lines(B.window_totals(trades, totals_size)),
+        "change": R.change_report_lines(change),
+        "alert_previous": R.price_alerts_lines_one(C.fire_price_alerts(peaks, alert_threshold, "previous")),
+        "alert_current": R.price_alerts_lines_one(C.fire_price_alerts(peaks, alert_threshold, "current")),
+        "totals": R.totals_lines(totals),
         "ratio": R.ratio_alert_lines(C.ratio_alerts(trades, ratio_size, ratio_threshold)),
     }
 
@@ -55,7 +68,8 @@ def run_file_reports(
     """Run the file job over ``lines``; returns all report lines, as written.
 
     Writes ``out_dir/loaded`` (trades and quarantine), ``out_dir/reports``
-    (rows of all reports, partitioned by report) and ``out_dir/text/<report>``.
+    (rows of all reports, partitioned by report) and the text of each report
+    in its own folder, ``out_dir/text/report=<report>``, in one pass.
     """
     loaded_path = os.path.join(out_dir, "loaded")
     S.write_split(I.load_trade_lines(lines), loaded_path)
@@ -68,11 +82,13 @@ def run_file_reports(
     reports_path = os.path.join(out_dir, "reports")
     union.write.mode("overwrite").partitionBy("report").parquet(reports_path)
     stored = spark.read.parquet(reports_path)
-    for name in REPORTS:
-        S.write_text(
-            stored.where(F.col("report") == name).sortWithinPartitions("symbol", "window_start"),
-            os.path.join(out_dir, "text", name),
-        )
+    (
+        stored.sortWithinPartitions("report", "symbol", "window_start")
+        .select("report", F.col("line").alias("value"))
+        .write.mode("overwrite")
+        .partitionBy("report")
+        .text(os.path.join(out_dir, "text"))
+    )
     return stored.select("report", "symbol", "window_start", "line")
 
 

@@ -34,3 +34,19 @@ def register_trade_views(spark: SparkSession, valid_trades: DataFrame, size: str
     """Register ``trades`` (symbol, trade_ts, price, volume) and ``window_stats``, replacing old ones."""
     valid_trades.select("symbol", "trade_ts", "price", "volume").createOrReplaceTempView("trades")
     spark.sql(WINDOW_STATS_VIEW.format(size=size))
+
+
+def preview_stream(spark: SparkSession, name: str, rows: DataFrame, checkpoint: str):
+    """Start an in-memory preview of a streaming view: ``SELECT * FROM <name>`` shows rows so far.
+
+    For looking at a stream while it runs, as one would with ``SELECT *`` on
+    a stream table; the rows live in the driver's memory, so keep previews
+    to closed windows of bounded streams.
+    """
+    return (
+        rows.writeStream.format("memory")
+        .queryName(name)
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )
