@@ -90,7 +90,7 @@ def read_record_stream(
 ) -> DataFrame:
     """Stream records from files in ``path``, oldest file first.
 
-    Live connectors (Kafka, Kinesis) deliver the same envelope; map their
+    Live connectors (Kafka and similar record streams) deliver the same envelope; map their
     columns to ``shard_id, sequence_number, arrival_time, partition_key,
     data`` and pass the result to the jobs below. ``spread`` deals each
     micro-batch round-robin over that many tasks, for sources that deliver
