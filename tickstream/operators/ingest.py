@@ -125,18 +125,6 @@ def rejected(loaded: DataFrame) -> DataFrame:
     return loaded.where(F.col("reject_reason").isNotNull())
 
 
-def decode_payload(data: Column) -> tuple[Column, Column]:
-    """Payload bytes to text: ``(text, encoding_ok)``.
-
-    The bytes must be UTF-8. One trailing carriage return is dropped, and text
-    between double quotes is read as a JSON string, which is how a publisher
-    that JSON-encodes each line sends it. ``text`` is null when decoding fails.
-    """
-    raw = P.strip_one_cr(P.utf8_text(data))
-    text = F.when(P.is_quoted(raw), P.json_string_value(raw)).otherwise(raw)
-    return text, text.isNotNull()
-
-
 def _parse_payload_columns(records: DataFrame) -> DataFrame:
     raw = records.select("*", P.strip_one_cr(P.utf8_text(F.col("data"))).alias("_raw"))
     decoded = raw.select(

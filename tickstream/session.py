@@ -9,14 +9,11 @@ such folder, as in a local test, is a local one created and set.
 from __future__ import annotations
 
 import os
-import shutil
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-_SHIPPED: set[str] = set()
-
 UTC = "UTC"
 
 
@@ -44,19 +41,3 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return os.path.join(shared_dir(spark), "tickstream", job, uuid.uuid4().hex)
 
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers, once per Spark application.
-
-    Python steps of streaming jobs (the stateful previous-bar step and the
-    per-batch writers) run in worker processes; when the package is not
-    installed there, a zip of it is added to the application's Python files.
-    """
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    package = os.path.dirname(os.path.abspath(__file__))
-    target = tempfile.mkdtemp(prefix="tickstream-py-")
-    archive = shutil.make_archive(os.path.join(target, "tickstream"), "zip", os.path.dirname(package), "tickstream")
-    spark.sparkContext.addPyFile(archive)
-    _SHIPPED.add(app)

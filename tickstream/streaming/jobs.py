@@ -26,6 +26,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T_
@@ -35,10 +36,10 @@ from tickstream.operators import bars as B
 from tickstream.operators import changes as C
 from tickstream.operators import ingest as I
 from tickstream.operators import render as R
-from tickstream.session import ship_package
 from tickstream.sinks import files as S
 from tickstream.sources import tables as T
 from tickstream.streaming.previous import ordered_previous_stream, with_previous_stream
+from tickstream.streaming.replay import END_KEY
 
 # Delay of the trade-time watermark: trades up to 5 seconds out of order count.
 TRADE_DELAY = "5 seconds"
@@ -194,8 +195,6 @@ def start_batches(
     failure overwrites its own folder, so the output holds each row once.
     """
 
-    ship_package(rows.sparkSession)
-
     def each(batch: DataFrame, batch_id: int) -> None:
         write(batch, os.path.join(out_dir, f"batch={batch_id}"))
 
@@ -243,11 +242,6 @@ def split_writer(trades_dir: str, quarantine_dir: str) -> Callable[[DataFrame, s
     return write
 
 
-def read_batches(spark: SparkSession, out_dir: str, schema) -> DataFrame:
-    """All micro-batch folders of an output, without the batch column."""
-    return spark.read.schema(schema).parquet(out_dir).select(*[f.name for f in schema.fields])
-
-
 # ---------------------------------------------------------------- whole jobs
 
 
@@ -281,8 +275,11 @@ def start_previous_average(records: DataFrame, out_dir: str, checkpoint: str, **
 
 
 def start_clean_records(records: DataFrame, out_dir: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Clean a record stream: trades to ``out_dir/trades``, rejects to ``out_dir/quarantine``."""
-    cleaned = I.clean_tick_records(records, ARRIVAL_DELAY)
+    """Clean a record stream: trades to ``out_dir/trades``, rejects to ``out_dir/quarantine``.
+
+    The end-of-input record of a bounded replay is not a trade and is left out.
+    """
+    cleaned = I.clean_tick_records(records, ARRIVAL_DELAY).where(F.col("symbol") != F.lit(END_KEY))
     writer = split_writer(os.path.join(out_dir, "trades"), os.path.join(out_dir, "quarantine"))
     return start_batches(cleaned, writer, os.path.join(out_dir, "batches"), checkpoint, **trigger)
 
@@ -308,10 +305,15 @@ def start_stream_reports(
 
     One query per report, each with its own checkpoint under
     ``out_dir/_checkpoints/<report>``, rows under ``out_dir/rows/<report>`` and
-    text lines under ``out_dir/text/<report>``. ``source`` builds the record
-    stream afresh for each query.
+    text lines under ``out_dir/text/<report>``; a fourth query keeps the
+    cleaned records, rejects quarantined under ``out_dir/records/quarantine``.
+    ``source`` builds the record stream afresh for each query.
     """
-    started = []
+    started = [
+        start_clean_records(
+            source(), os.path.join(out_dir, "records"), os.path.join(out_dir, "_checkpoints", "records"), **trigger
+        )
+    ]
     for report in STREAM_REPORTS:
         rows = report_rows(source(), report)
         started.append(
@@ -320,7 +322,6 @@ def start_stream_reports(
                 report_writer(os.path.join(out_dir, "text", report)),
                 os.path.join(out_dir, "rows", report),
                 os.path.join(out_dir, "_checkpoints", report),
-                name=None,
                 **trigger,
             )
         )
@@ -409,10 +410,12 @@ def statistics_table_writer(table_dir: str, finished_dir: str) -> Callable[[Data
         done = seen_all.select("hour").distinct().where(F.col("hour") + delay <= F.lit(limit))
         hours_dir = os.path.join(finished_dir, "hours")
         try:
-            marked = spark.read.parquet(hours_dir).where(F.col("batch") != int(part.split("=")[1])).select("hour")
-            done = done.join(marked, "hour", "left_anti")
-        except Exception:
-            pass
+            marked = spark.read.parquet(hours_dir)
+        except AnalysisException:
+            marked = None  # no hour has been marked yet
+        if marked is not None:
+            earlier = marked.where(F.col("batch") != int(part.split("=")[1])).select("hour")
+            done = done.join(earlier, "hour", "left_anti")
         done.write.mode("overwrite").parquet(os.path.join(hours_dir, part))
 
     return write

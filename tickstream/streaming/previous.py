@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from tickstream.session import ship_package
 
 # State store that transformWithState needs.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -82,7 +81,6 @@ def with_previous_stream(bars: DataFrame, cols: Sequence[str], keys: Sequence[st
     and each call receives only the bars closed in that micro-batch.
     """
     spark = bars.sparkSession
-    ship_package(spark)
     # The processor travels by value, so workers need not import this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     use_rocksdb(spark)
@@ -181,7 +179,6 @@ def ordered_previous_stream(rows: DataFrame, cols: Sequence[str], order: str = "
     watermark, which the watermark delay bounds, and the last emitted values.
     """
     spark = rows.sparkSession
-    ship_package(spark)
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     use_rocksdb(spark)
     keyed = rows.withColumn("_series", F.lit(0))
