@@ -24,7 +24,8 @@ open window, so the last windows are emitted too.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -180,6 +181,27 @@ def previous_average(stats: DataFrame, keys=("symbol",)) -> DataFrame:
 # ---------------------------------------------------------------- sinks
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Start queries inside this block with ``n`` state partitions.
+
+    A query fixes its number of state partitions (the shuffle partitions of
+    its stateful steps) when it first starts and keeps it across restarts;
+    each micro-batch commits one state store per partition and operator. Size
+    it to the state, not to the session's batch jobs.
+    """
+    if not n:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_batches(
     rows: DataFrame,
     write: Callable[[DataFrame, str], None],
@@ -188,11 +210,13 @@ def start_batches(
     available_now: bool = False,
     interval: str | None = None,
     name: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Start ``rows`` in append mode; ``write(batch, folder)`` stores each micro-batch.
 
     ``folder`` is ``out_dir/batch=<id>``: a batch that runs again after a
     failure overwrites its own folder, so the output holds each row once.
+    ``partitions`` sets the query's state partitions (see :func:`state_partitions`).
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -205,7 +229,8 @@ def start_batches(
         writer = writer.trigger(availableNow=True)
     elif interval:
         writer = writer.trigger(processingTime=interval)
-    return writer.start()
+    with state_partitions(rows.sparkSession, partitions):
+        return writer.start()
 
 
 def parquet_writer(batch: DataFrame, folder: str) -> None:
@@ -372,7 +397,8 @@ def start_archive(lines: DataFrame, folder: str, checkpoint: str, **trigger) ->
     writer = rows.writeStream.format("text").outputMode("append").option("checkpointLocation", checkpoint)
     if trigger.get("available_now"):
         writer = writer.trigger(availableNow=True)
-    return writer.start(folder)
+    with state_partitions(lines.sparkSession, trigger.get("partitions")):
+        return writer.start(folder)
 
 
 # ---------------------------------------------------------------- SQL job: statistics table
@@ -421,7 +447,13 @@ def statistics_table_writer(table_dir: str, finished_dir: str) -> Callable[[Data
     return write
 
 
-def start_statistics_table(records: DataFrame, out_dir: str, available_now: bool = False, interval: str = TABLE_INTERVAL) -> StreamingQuery:
+def start_statistics_table(
+    records: DataFrame,
+    out_dir: str,
+    available_now: bool = False,
+    interval: str = TABLE_INTERVAL,
+    partitions: int | None = None,
+) -> StreamingQuery:
     """The SQL job: 10-second statistics per instrument appended to a CSV table.
 
     Writes ``out_dir/rows`` (DOUBLE measures), ``out_dir/table`` (CSV, FLOAT
@@ -437,6 +469,7 @@ def start_statistics_table(records: DataFrame, out_dir: str, available_now: bool
         os.path.join(out_dir, "_checkpoint"),
         available_now=available_now,
         interval=None if available_now else interval,
+        partitions=partitions,
     )
 
 
@@ -456,7 +489,8 @@ def start_stage_raw_records(records: DataFrame, table_dir: str, checkpoint: str,
     )
     if trigger.get("available_now"):
         writer = writer.trigger(availableNow=True)
-    return writer.start(table_dir)
+    with state_partitions(records.sparkSession, trigger.get("partitions")):
+        return writer.start(table_dir)
 
 
 def read_stored_statistics(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
