@@ -94,3 +94,33 @@ def test_text_reports_are_written_per_report(spark, data_root, tmp_path):
         text = spark.read.text(os.path.join(out, "text", f"report={name}"))
         assert text.count() == rows.where(F.col("report") == name).count()
     assert spark.read.parquet(os.path.join(out, "loaded", "outcome=quarantine")).count() > 0
+
+
+def test_forty_five_lines_on_one_shard_make_batches_of_20_20_and_5(spark):
+    from tickstream.plans.publish import publish_lines_as_records
+
+    # Made-up lines of one file.
+    rows = [("/feeds/gw/XYZ/trades.txt", i, f"03/01/2000,09:30:{i % 60:02d},100.0,{i}") for i in range(1, 46)]
+    lines = spark.createDataFrame(rows, "file_path string, line_no long, value string")
+    out = publish_lines_as_records(lines, shards=1).orderBy("seq").collect()
+    assert [r.seq for r in out] == list(range(1, 46))
+    assert [r.batch for r in out] == [1] * 20 + [2] * 20 + [3] * 5
+    assert [r.line_no for r in out] == list(range(1, 46))
+
+
+def test_trade_files_are_numbered_line_by_line(spark, tmp_path):
+    from tickstream.sources.files import read_trade_files
+
+    # Two made-up trade files, one with CRLF endings and an empty last line.
+    folder = tmp_path / "feeds" / "gw-1" / "XYZ"
+    folder.mkdir(parents=True)
+    (folder / "trades-a.txt").write_text("03/01/2000,09:30:00,100.0,1\n03/01/2000,09:30:01,101.0,2\n\n")
+    (folder / "trades-b.txt").write_bytes(b"03/01/2000,09:31:00,102.0,3\r\n# note\r\n")
+    got = sorted((r.file_path.split("/")[-1], r.line_no, r.value) for r in read_trade_files(spark, str(tmp_path / "feeds")).collect())
+    assert got == [
+        ("trades-a.txt", 1, "03/01/2000,09:30:00,100.0,1"),
+        ("trades-a.txt", 2, "03/01/2000,09:30:01,101.0,2"),
+        ("trades-a.txt", 3, ""),
+        ("trades-b.txt", 1, "03/01/2000,09:31:00,102.0,3"),
+        ("trades-b.txt", 2, "# note"),
+    ]
