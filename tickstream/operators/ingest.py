@@ -162,19 +162,20 @@ def _record_reason() -> Column:
 def parse_records(records: DataFrame) -> DataFrame:
     """Validate stream records into trades with a reject reason (no de-duplication).
 
-    Output: shard_id, sequence_number, arrival_time, symbol (the record key),
-    trade_ts, price, volume, reject_reason. Reasons, in order: ``encoding``
-    (not UTF-8, or a malformed JSON string), ``field_count`` (not exactly three
-    fields), ``timestamp``, ``price`` (neither empty nor a finite decimal; an
-    empty price is a valid null) and ``volume`` (not an INT).
+    Output: the envelope columns present (shard_id, sequence_number,
+    arrival_time), symbol (the record key), trade_ts, price, volume,
+    reject_reason. Reasons, in order: ``encoding`` (not UTF-8, or a malformed
+    JSON string), ``field_count`` (not exactly three fields), ``timestamp``,
+    ``price`` (neither empty nor a finite decimal; an empty price is a valid
+    null) and ``volume`` (not an INT). Callers that need only the trade may
+    pass just ``partition_key`` and ``data``, so the scan reads no more.
     """
+    envelope = [c for c in ("shard_id", "sequence_number", "arrival_time") if c in records.columns]
     parsed = _parse_payload_columns(records).select("*", _record_reason().alias("reject_reason"))
     ok = F.col("reject_reason").isNull()
     return settle(
         parsed.select(
-            "shard_id",
-            "sequence_number",
-            "arrival_time",
+            *envelope,
             F.col("partition_key").alias("symbol"),
             F.when(ok, F.col("_ts")).alias("trade_ts"),
             F.when(ok, F.col("_price")).alias("price"),

@@ -61,17 +61,25 @@ def staged_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_trades(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
-    """Valid file trades; ``distinct=False`` keeps copies of redelivered files."""
+    """Valid file trades; ``distinct=False`` keeps copies of redelivered files.
+
+    Without de-duplication the line number is not needed and is not read.
+    """
     lines = tick_lines(spark, data_dir)
-    loaded = I.load_trade_lines(lines) if distinct else I.parse_trade_lines(lines)
-    return I.valid_trades(loaded)
+    if distinct:
+        return I.valid_trades(I.load_trade_lines(lines))
+    return I.valid_trades(I.parse_trade_lines(lines.select("file_path", "value")))
 
 
 def record_trades(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
-    """Valid record trades; ``distinct=False`` keeps redelivered copies."""
+    """Valid record trades; ``distinct=False`` keeps redelivered copies.
+
+    Without de-duplication only the key and the payload are read.
+    """
     records = tick_records(spark, data_dir)
-    cleaned = I.clean_tick_records(records) if distinct else I.parse_records(records)
-    return I.valid_trades(cleaned)
+    if distinct:
+        return I.valid_trades(I.clean_tick_records(records))
+    return I.valid_trades(I.parse_records(records.select("partition_key", "data")))
 
 
 # ---------------------------------------------------------------- loading
