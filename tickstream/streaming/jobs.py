@@ -88,20 +88,26 @@ def read_record_stream(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = 1,
     spread: int | None = None,
+    start_at=None,
     **options: str,
 ) -> DataFrame:
     """Stream records from files in ``path``, oldest file first.
 
-    Live connectors (Kafka and similar record streams) deliver the same envelope; map their
-    columns to ``shard_id, sequence_number, arrival_time, partition_key,
-    data`` and pass the result to the jobs below. ``spread`` deals each
-    micro-batch round-robin over that many tasks, for sources that deliver
-    a batch in fewer splits than there are cores (a replay of large files).
+    Live connectors (Kafka and similar record streams) deliver the same
+    envelope; map their columns to ``shard_id, sequence_number,
+    arrival_time, partition_key, data`` and pass the result to the jobs
+    below. ``spread`` deals each micro-batch round-robin over that many
+    tasks, for sources that deliver a batch in fewer splits than there are
+    cores (a replay of large files). ``start_at`` (a UTC time) skips records
+    that arrived earlier: a file source has no "latest" position, and a fixed
+    cut-off keeps the same records out on every restart.
     """
     reader = spark.readStream.format(fmt).schema(T.TICK_RECORDS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     records = reader.options(**options).load(path)
+    if start_at is not None:
+        records = records.where(F.col("arrival_time") >= F.lit(start_at).cast("timestamp"))
     return records.repartition(spread) if spread else records
 
 
