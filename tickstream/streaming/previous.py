@@ -138,7 +138,9 @@ class OrderedPrevious(StatefulProcessor):
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         names = [f.name for f in self.schema.fields]
-        upto = expiredTimerInfo.getExpiryTimeInMs()
+        # Everything up to the watermark is final, not only this timer's rows:
+        # emitting it all at the first timer leaves little for the others to scan.
+        upto = max(expiredTimerInfo.getExpiryTimeInMs(), timerValues.getCurrentWatermarkInMs())
         waiting = list(self.pending.get()) if self.pending.exists() else []
         ready, later = [], []
         for rec in waiting:
