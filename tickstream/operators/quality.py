@@ -128,11 +128,14 @@ def late_record_report(
     """
     seg = F.window("arrival_time", segment).start
     cut = valid_records.withColumn("_seg", seg)
-    inside = Window.partitionBy("_seg").orderBy("arrival_time", "shard_id", "sequence_number").rowsBetween(
-        Window.unboundedPreceding, -1
+    order = Window.partitionBy("_seg").orderBy("arrival_time", "shard_id", "sequence_number")
+    running = cut.select(
+        "*",
+        F.max("trade_ts").over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("_in"),
+        F.max("trade_ts").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_seg_max"),
     )
-    running = cut.withColumn("_in", F.max("trade_ts").over(inside))
-    per_seg = cut.groupBy("_seg").agg(F.max("trade_ts").alias("_seg_max"))
+    # One row per segment; both uses of the windowed rows share its shuffle.
+    per_seg = running.groupBy("_seg").agg(F.max("_seg_max").alias("_seg_max"))
     before = Window.orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_seg.select("_seg", F.max("_seg_max").over(before).alias("_carry"))
     joined = running.join(carry, "_seg", "left")
