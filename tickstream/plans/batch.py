@@ -46,16 +46,19 @@ STATS_WINDOW = "10 seconds"
 
 
 def tick_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trade file lines table of ``data_dir``."""
     use_utc(spark)
     return T.read_tick_lines(spark, T.table_path(data_dir, "tick_lines"))
 
 
 def tick_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stream records table of ``data_dir``."""
     use_utc(spark)
     return T.read_tick_records(spark, T.table_path(data_dir, "tick_records"))
 
 
 def staged_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged trade table of ``data_dir``."""
     use_utc(spark)
     return T.read_staged_ticks(spark, T.table_path(data_dir, "staged_ticks"))
 
@@ -113,14 +116,17 @@ def clean_tick_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_record_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record as its raw envelope: payload text, arrival time, shard and sequence number."""
     return I.decode_record_envelope(tick_records(spark, data_dir))
 
 
 def typed_tick_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted record, copies kept, typed as the stream table shows it."""
     return I.typed_tick_records(tick_records(spark, data_dir))
 
 
 def dedupe_tick_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per (shard_id, sequence_number): redelivered copies removed."""
     return I.dedupe_records(tick_records(spark, data_dir)).select(
         "shard_id", "sequence_number", "arrival_time", "partition_key", "data"
     )
@@ -137,7 +143,11 @@ def staged_ticks_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return back
 
 
-STAGED_SCHEMA = "shard_id STRING, sequence_number STRING, partition_key STRING, trade_ts STRING, trade_value FLOAT, trade_volume INT"
+# Declared schema of the staged CSV table.
+STAGED_SCHEMA = (
+    "shard_id STRING, sequence_number STRING, partition_key STRING, "
+    "trade_ts STRING, trade_value FLOAT, trade_volume INT"
+)
 
 
 def stage_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,42 +162,52 @@ def stage_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_volume_range_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1-minute price and volume ranges of file trades, maxima floored at zero."""
     return B.price_volume_range_bars(line_trades(spark, data_dir), "1 minute")
 
 
 def bar_trade_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last file trade time per instrument and minute."""
     return B.bar_trade_span(line_trades(spark, data_dir), "1 minute")
 
 
 def window_totals_1m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file job's 1-minute totals: sum of prices and total volume."""
     return B.window_totals(line_trades(spark, data_dir), TOTALS_WINDOW)
 
 
 def window_totals_5m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stream job's 5-minute totals over record trades."""
     return B.window_totals(record_trades(spark, data_dir), STREAM_TOTALS_WINDOW, time_col="trade_ts")
 
 
 def peak_price_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """5-minute peak file trade price and the earliest time it traded."""
     return B.peak_price_time(line_trades(spark, data_dir, distinct=False), ALERT_WINDOW)
 
 
 def price_volume_ratio_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """5-minute sum of prices over total volume of file trades."""
     return B.price_volume_ratio_bars(line_trades(spark, data_dir), RATIO_WINDOW)
 
 
 def record_window_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """10-second value and volume statistics of record trades per instrument."""
     return B.record_window_statistics(record_trades(spark, data_dir), STATS_WINDOW, time_col="trade_ts")
 
 
 def ohlcv_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1-minute open, high, low, close, volume and trade count of record trades."""
     return B.ohlcv_bars(record_trades(spark, data_dir), "1 minute")
 
 
 def daily_instrument_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instrument and trading day: trades, volume, price range, first and last trade."""
     return B.daily_instrument_totals(record_trades(spark, data_dir))
 
 
 def staged_table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """10-second statistics of the staged single-instrument table."""
     return staged_statistics(staged_ticks(spark, data_dir))
 
 
@@ -206,40 +226,49 @@ def staged_statistics(staged: DataFrame) -> DataFrame:
 
 
 def change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file job's 1-minute change report."""
     return C.change_report(line_trades(spark, data_dir, distinct=False), CHANGE_WINDOW)
 
 
 def record_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stream job's 1-minute change report, computed over all record trades."""
     return C.change_report(record_trades(spark, data_dir, distinct=False), CHANGE_WINDOW, time_col="trade_ts")
 
 
 def price_alerts_previous_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """5-minute, 5% price alerts on file trades, change against the previous peak."""
     return C.price_alerts(line_trades(spark, data_dir, distinct=False), ALERT_WINDOW, ALERT_THRESHOLD, "previous")
 
 
 def price_alerts_current_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same alerts, change reported against the current peak."""
     return C.price_alerts(line_trades(spark, data_dir, distinct=False), ALERT_WINDOW, ALERT_THRESHOLD, "current")
 
 
 def record_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """5-minute, 5% price alerts on record trades."""
     return C.price_alerts(
         record_trades(spark, data_dir, distinct=False), ALERT_WINDOW, ALERT_THRESHOLD, "previous", time_col="trade_ts"
     )
 
 
 def ratio_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts on the ratio of summed prices to volume, 5-minute bars and 70%."""
     return C.ratio_alerts(line_trades(spark, data_dir), RATIO_WINDOW, RATIO_THRESHOLD)
 
 
 def previous_window_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged 10-second statistics with the previous window's average."""
     return C.previous_average(staged_statistics(staged_ticks(spark, data_dir)))
 
 
 def alert_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price alerts counted per instrument and day, rises and falls apart."""
     return Q.alert_counts_by_day(price_alerts_previous_base(spark, data_dir))
 
 
 def file_stream_bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1-minute bars of the file feed and the record stream side by side."""
     return Q.file_stream_bar_reconciliation(line_trades(spark, data_dir), record_trades(spark, data_dir))
 
 
@@ -247,28 +276,34 @@ def file_stream_bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def shard_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and payload bytes per shard and arrival minute."""
     return Q.shard_arrival_counts(tick_records(spark, data_dir))
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted and rejected inputs per feed, source and reason."""
     return Q.reject_reason_counts(
         I.clean_tick_records(tick_records(spark, data_dir)), I.load_trade_lines(tick_lines(spark, data_dir))
     )
 
 
 def feed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trade file: line counts, time range and lines out of time order."""
     return Q.feed_file_summary(I.load_trade_lines(tick_lines(spark, data_dir)))
 
 
 def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redelivered copies and producer retries per shard."""
     return Q.redelivery_report(tick_records(spark, data_dir))
 
 
 def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record trades more than 5 seconds behind the newest trade seen before them."""
     return Q.late_record_report(record_trades(spark, data_dir))
 
 
 def arrival_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate arrival-delay quantiles per instrument and day."""
     return Q.arrival_latency_quantiles(record_trades(spark, data_dir))
 
 
@@ -276,20 +311,24 @@ def arrival_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change report as text lines."""
     return R.change_report_lines(change_report(spark, data_dir))
 
 
 def price_alert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both kinds of price alert as text lines."""
     return R.price_alert_lines(
         price_alerts_previous_base(spark, data_dir), price_alerts_current_base(spark, data_dir)
     )
 
 
 def totals_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1-minute totals as text lines."""
     return R.totals_lines(window_totals_1m(spark, data_dir))
 
 
 def ratio_alert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratio alerts as text lines."""
     return R.ratio_alert_lines(ratio_alerts(spark, data_dir))
 
 
@@ -307,6 +346,7 @@ def archive_parsed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_trade_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the trades and window_stats views and read window_stats through SQL."""
     from tickstream.plans.sql_job import register_trade_views as register
 
     register(spark, record_trades(spark, data_dir))
@@ -339,6 +379,7 @@ def publish_lines_as_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_trade_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file job: five text reports from one parse, written under a run folder."""
     from tickstream.plans.file_job import run_file_reports
 
     return run_file_reports(spark, tick_lines(spark, data_dir), run_dir(spark, "file_trade_reports"))
