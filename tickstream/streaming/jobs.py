@@ -37,6 +37,7 @@ from tickstream.operators import bars as B
 from tickstream.operators import changes as C
 from tickstream.operators import ingest as I
 from tickstream.operators import render as R
+from tickstream.session import use_utc
 from tickstream.sinks import files as S
 from tickstream.sources import tables as T
 from tickstream.streaming.previous import ordered_previous_stream, with_previous_stream
@@ -223,7 +224,9 @@ def start_batches(
     ``folder`` is ``out_dir/batch=<id>``: a batch that runs again after a
     failure overwrites its own folder, so the output holds each row once.
     ``partitions`` sets the query's state partitions (see :func:`state_partitions`).
+    Times are rendered and truncated in UTC, so the session's zone is set to UTC.
     """
+    use_utc(rows.sparkSession)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         write(batch, os.path.join(out_dir, f"batch={batch_id}"))
@@ -399,6 +402,7 @@ def start_archive(lines: DataFrame, folder: str, checkpoint: str, **trigger) ->
     """Append parsed trades of a line stream as comma-joined text to a new archive folder."""
     from tickstream.plans.file_job import archive_lines
 
+    use_utc(lines.sparkSession)
     rows = archive_lines(I.valid_trades(I.parse_trade_lines(lines))).select(F.col("line").alias("value"))
     writer = rows.writeStream.format("text").outputMode("append").option("checkpointLocation", checkpoint)
     if trigger.get("available_now"):
