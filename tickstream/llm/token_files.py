@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 
@@ -166,3 +167,15 @@ def read(spark: SparkSession, folder: str, doc_id: int | None = None) -> DataFra
     )
     held = {row["name"]: bytes(row["held"]) for row in spark.read.parquet(f"{folder}/dictionary").collect()}
     return placed.mapInArrow(partial(_read, dictionaries=held, wanted=doc_id), "doc_id long, start long, ids array<int>")
+
+
+def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = [x.values.to_numpy().astype("<u4") for x in batch.column("ids")]
+        columns = [pa.array([len(x) for x in ids], pa.int64()), pa.array([zlib.crc32(x.tobytes()) for x in ids], pa.int64())]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("start"), *columns], ["doc_id", "start", "n_tokens", "ids_crc32"])
+
+
+def checksums(documents: DataFrame) -> DataFrame:
+    """doc_id, start, n_tokens and ids_crc32 (of the ids as little-endian unsigned 32-bit integers)."""
+    return documents.mapInArrow(_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
