@@ -65,8 +65,8 @@ def _candidates(words: Words, shared: list[np.ndarray]) -> tuple[np.ndarray, np.
 
 
 def _lists(column: pa.Array, kind: type) -> list[np.ndarray]:
-    """Each row's binary parts as one array of hashes."""
-    return [np.frombuffer(b"".join(x.as_py() or ()), kind).astype(np.uint64) for x in column]
+    """Each row's hashes; null has none."""
+    return [np.frombuffer(x.as_py() or b"", kind).astype(np.uint64) for x in column]
 
 
 def _send(batches: Iterator[pa.RecordBatch], find, n_buckets: int, kind: type) -> Iterator[pa.RecordBatch]:
@@ -124,41 +124,53 @@ def _packed(bucket: np.ndarray, doc: np.ndarray, hashes: np.ndarray, settled: bo
     return out
 
 
-def _meet(table: pa.Table, earlier_only: bool, kind: type) -> pa.Table:
-    """Per document, its hashes that another document holds, or only those that a smaller doc_id holds."""
-    settled = table.column("settled").to_pylist()
+def _flat(table: pa.Table, rows: list[int], kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All hashes of these rows, and the document of each."""
+    table = table.take(pa.array(rows, pa.int64()))
     hashes = [np.frombuffer(x.as_py(), kind) for x in table.column("hashes")]
     docs = [np.repeat(a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(table.column("doc_ids"), table.column("sizes"), strict=True)]
-    join = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts])
-    open_rows = [k for k, x in enumerate(settled) if x is False]
-    value, doc = join([hashes[k] for k in open_rows], kind), join([docs[k] for k in open_rows], np.int64)
+    return np.concatenate([np.zeros(0, kind), *hashes]), np.concatenate([np.zeros(0, np.int64), *docs])
+
+
+def _meet(table: pa.Table, earlier_only: bool, kind: type, n_buckets: int) -> pa.Table:
+    """The hashes that another document holds, or only a smaller doc_id, in buckets by document."""
+    settled = table.column("settled").to_pylist()
+    value, doc = _flat(table, [k for k, x in enumerate(settled) if x is False], kind)
     order = np.lexsort((doc, value))
     value, doc = value[order], doc[order]
-    same = np.append(False, value[1:] == value[:-1]) if len(value) else np.zeros(0, bool)
-    found = same if earlier_only else same | np.append(same[1:], False)[: len(same)]
-    done = [k for k, x in enumerate(settled) if x or (x is None and not earlier_only)]
-    value = join([value[found], *(hashes[k] for k in done)], kind)
-    doc = join([doc[found], *(docs[k] for k in done)], np.int64)
+    found = np.zeros(len(value), bool)
+    found[1:] = value[1:] == value[:-1]
+    if not earlier_only:
+        found[:-1] |= found[1:]
+    more, owner = _flat(table, [k for k, x in enumerate(settled) if x or (x is None and not earlier_only)], kind)
+    value, doc = np.concatenate((value[found], more)), np.concatenate((doc[found], owner))
+    bucket = (mix(doc.astype(np.uint64)) % np.uint64(n_buckets)).astype(np.int64)
+    order = np.lexsort((doc, bucket))
+    return pa.Table.from_pylist(_packed(bucket[order], doc[order], value[order], True), _SENT)
+
+
+def _gather(table: pa.Table, kind: type) -> pa.Table:
+    """One row for each document."""
+    value, doc = _flat(table, list(range(table.num_rows)), kind)
     order = np.argsort(doc, kind="stable")
-    rows = _packed(np.zeros(len(doc), np.int64), doc[order], value[order], True)
-    if not rows:
-        return _FOUND.empty_table()
-    ends = np.cumsum(rows[0]["sizes"]).tolist()
-    held = rows[0]["hashes"]
+    doc, held = doc[order], value[order].tobytes()
+    first = np.flatnonzero(np.diff(doc, prepend=doc[:1] - 1))
     size = np.dtype(kind).itemsize
-    parts = [held[size * start : size * end] for start, end in zip([0, *ends], ends)]
-    return pa.table([pa.array(rows[0]["doc_ids"]), pa.array(parts, pa.binary())], _FOUND)
+    parts = [held[size * start : size * end] for start, end in zip(first, [*first[1:], len(doc)], strict=True)]
+    return pa.table([pa.array(doc[first]), pa.array(parts, pa.binary())], _FOUND)
 
 
 def _common(documents: DataFrame, find, n_buckets: int, earlier_only: bool, kind: type) -> DataFrame:
-    """doc_id and its shared hashes of this kind (uint32: their low half), as a list of binary parts."""
+    """doc_id and its shared hashes of this kind (uint32: their low half), for documents that have any."""
 
     def meet(table: pa.Table) -> pa.Table:
-        return _meet(table, earlier_only, kind)
+        return _meet(table, earlier_only, kind, n_buckets)
+
+    def gather(table: pa.Table) -> pa.Table:
+        return _gather(table, kind)
 
     sent = documents.mapInArrow(partial(_send, find=find, n_buckets=n_buckets, kind=kind), SENT)
-    met = sent.groupBy("bucket").applyInArrow(meet, FOUND)
-    return met.groupBy("doc_id").agg(F.collect_list("hashes").alias("hashes"))
+    return sent.groupBy("bucket").applyInArrow(meet, SENT).groupBy("bucket").applyInArrow(gather, FOUND)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,5 +211,6 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = 1 + size // BUCKET_BYTES
     shared = _common(documents, _anchors, n_buckets, earlier_only=False, kind=np.uint32)
-    repeated = _common(documents.join(shared, "doc_id"), _candidates, n_buckets, earlier_only=True, kind=np.uint64)
+    # Both joins keep all documents, so that Spark shuffles the texts once for the two.
+    repeated = _common(documents.join(shared, "doc_id", "left"), _candidates, n_buckets, earlier_only=True, kind=np.uint64)
     return documents.join(repeated, "doc_id", "left").mapInArrow(_remove, "doc_id long, n_words long, n_removed long, kept string")
