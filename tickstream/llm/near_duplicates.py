@@ -164,14 +164,12 @@ def _compare(table: pa.Table, idf: np.ndarray, among: bool) -> pa.Table:
     return pa.table({"group": np.full(len(a), group), "a": a, "b": b})
 
 
-def _links(documents: DataFrame, places: DataFrame, idf: np.ndarray, among: bool) -> DataFrame:
-    """Compare the documents of each group and part. places: doc_id, group, part, lead."""
+def _links(vectors: DataFrame, idf: np.ndarray, among: bool) -> DataFrame:
+    """Compare the documents of each group and part."""
 
     def compare(table: pa.Table) -> pa.Table:
         return _compare(table, idf, among)
 
-    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("group", "part", "lead")).alias("places"))
-    vectors = documents.join(wanted, "doc_id").mapInArrow(_vectors, VECTORS)
     return vectors.groupBy("group", "part").applyInArrow(compare, LINKS).checkpoint()
 
 
@@ -186,8 +184,8 @@ def find_classes(documents: DataFrame) -> DataFrame:
     documents = documents.select("doc_id", "text")
     idf = inverse_frequencies(documents)
     folder = run_dir(spark, "near_duplicates")
-    documents.mapInArrow(partial(_sketch, idf=idf), SKETCH).write.parquet(folder)
-    sketches = spark.read.schema(SKETCH).parquet(folder)
+    documents.mapInArrow(partial(_sketch, idf=idf), SKETCH).write.parquet(f"{folder}/sketches")
+    sketches = spark.read.schema(SKETCH).parquet(f"{folder}/sketches")
     copies = sketches.groupBy("content").agg(F.min("doc_id").alias("id"), F.min("bands").alias("bands"))
     banded = copies.select("id", F.explode("bands").alias("band"))
     met = banded.groupBy("band").agg(F.min("id").alias("group"), F.count("*").alias("n")).where("n > 1")
@@ -196,15 +194,19 @@ def find_classes(documents: DataFrame) -> DataFrame:
     placed = members.join(parts, "group").select(
         F.col("id").alias("doc_id"), "group", F.pmod(F.xxhash64("id"), "parts").alias("part"), F.lit(False).alias("lead")
     )
-    leads = parts.select(F.col("group").alias("doc_id"), "group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-    links = _links(documents, placed.union(leads.withColumn("lead", F.lit(True))), idf, among=True)
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+    leads = parts.select(F.col("group").alias("doc_id"), "group", every_part, F.lit(True).alias("lead"))
+    wanted = placed.union(leads).groupBy("doc_id").agg(F.collect_list(F.struct("group", "part", "lead")).alias("places"))
+    # wanted grows with the corpus, so it is never broadcast.
+    documents.join(wanted.hint("merge"), "doc_id").mapInArrow(_vectors, VECTORS).write.parquet(f"{folder}/vectors")
+    vectors = spark.read.schema(VECTORS).parquet(f"{folder}/vectors")
+    links = _links(vectors, idf, among=True)
     # In a group of several parts, documents unlike the first one still have to meet the other parts.
     left = links.where("a = b").join(parts.where("parts > 1"), "group").select("group", F.col("a").alias("doc_id"), "parts").checkpoint()
-    if left.limit(1).count():
-        again = placed.join(left.select("group").distinct(), "group", "left_semi").select("doc_id", "group", "part", "lead")
-        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
-        leads = left.select("doc_id", "group", every).withColumn("lead", F.lit(True))
-        links = links.union(_links(documents, again.union(leads), idf, among=False))
+    members = vectors.where("NOT lead").join(left.select("group").distinct(), "group", "left_semi").select(vectors.columns)
+    leads = vectors.where("NOT lead").drop("part", "lead").join(left, ["group", "doc_id"])
+    leads = leads.select("group", every_part, F.lit(True).alias("lead"), "doc_id", "shingles")
+    links = links.union(_links(members.union(leads), idf, among=False))
     classes = components(links.select("a", "b"))
     named = copies.select("content", "id").join(classes, "id", "left").select("content", F.coalesce("class_id", "id").alias("class_id"))
     known = sketches.select("doc_id", "content").join(named, "content").select("doc_id", "class_id")
