@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from conftest import bag, duck
+from table_compare import bag, duck
 from tickstream.plans import batch
 from tickstream.plans.batch_sql import BATCH_SQL
 

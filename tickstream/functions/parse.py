@@ -14,21 +14,23 @@ from pyspark.sql import functions as F
 
 # Day-first date of the trade files: day/month/year with one- or two-digit
 # day and month, or year/month/day when the first part has four digits.
-DAY_FIRST_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-YEAR_FIRST_DATE = r"^(\d{4})/(\d{1,2})/(\d{1,2})$"
+DAY_FIRST_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
+YEAR_FIRST_DATE = r"^(\d{4})/(\d{1,2})/(\d{1,2})\z"
 # Time of the trade files: hours:minutes:seconds, one or two digits each.
-LOOSE_TIME = r"^(\d{1,2}):(\d{1,2}):(\d{1,2})$"
+LOOSE_TIME = r"^(\d{1,2}):(\d{1,2}):(\d{1,2})\z"
 # Timestamp of stream payloads: yyyy-MM-dd or yyyy/MM/dd, a space,
 # HH:mm:ss with an optional fraction of a second.
-ISO_TIMESTAMP = r"^(\d{4})([-/])(\d{2})\2(\d{2}) (\d{2}):(\d{2}):(\d{2})(\.\d{1,9})?$"
+ISO_TIMESTAMP = r"^(\d{4})([-/])(\d{2})\2(\d{2}) (\d{2}):(\d{2}):(\d{2})(\.\d+)?\z"
 # Timestamp of the staged table: as above, but a 'T' may separate date and time.
-ISO_TIMESTAMP_T = r"^(\d{4})([-/])(\d{2})\2(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.\d{1,9})?$"
+ISO_TIMESTAMP_T = r"^(\d{4})([-/])(\d{2})\2(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.\d+)?\z"
 # A plain decimal number: optional sign, digits with an optional point.
-DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
 # A whole number: optional sign and digits.
-INTEGER_TEXT = r"^[+-]?\d+$"
-# A complete JSON string literal: quotes around unescaped characters and escapes.
-JSON_STRING = r'^"([^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"$'
+INTEGER_TEXT = r"^[+-]?\d+\z"
+# An escape inside a JSON string, and what must not be left once all escapes are gone. Two searches without a
+# repeated group need no stack, however long the string.
+JSON_ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
+JSON_STRAY = r'["\\\x00-\x1f]'
 # White space trimmed from staged timestamps.
 EDGE_SPACE = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
 
@@ -125,8 +127,9 @@ def is_quoted(text: Column) -> Column:
 
 def json_string_value(text: Column) -> Column:
     """Content of a complete JSON string literal, null if the literal is malformed."""
+    inside = F.substr(text, F.lit(2), F.length(text) - 2)
     return F.when(
-        text.rlike(JSON_STRING),
+        is_quoted(text) & ~F.regexp_replace(inside, JSON_ESCAPE, "").rlike(JSON_STRAY),
         F.try_variant_get(F.try_parse_json(text), "$", "string"),
     )
 

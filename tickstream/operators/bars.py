@@ -7,8 +7,8 @@ aggregate before the shuffle on (key, window) and a final one after it: the
 shuffle carries one row per bar and map task, however many trades a hot
 instrument has, and a hot instrument's rows spread over its windows.
 
-Prices are summed exactly as ``DECIMAL(38,10)`` and the sum is rounded once to
-double, so the result does not depend on the order in which partitions add.
+Prices are summed exactly as decimals and the sum is rounded to double at the end, so the
+result does not depend on the order in which partitions add.
 The same functions work on a watermarked stream (append mode emits a bar
 once its window closes).
 """
@@ -20,14 +20,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Exact type for summing prices: 28 integer and 10 fractional digits.
+# Exact type for summing prices: 28 integer and 10 fractional digits. What lies below or above is summed apart.
 EXACT_PRICE = "decimal(38,10)"
+EXACT_REST = "decimal(38,30)"
+EXACT_LARGE = "decimal(38,0)"
+LARGE_PRICE = 1e18
 
 
 def exact_sum(col: str | Column) -> Column:
     """Exact sum of a double column, rounded once to double; null if all inputs are null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast(EXACT_PRICE)).cast("double")
+    c = c.cast("double")
+    usual = F.when(F.abs(c) < LARGE_PRICE, c).cast(EXACT_PRICE)
+    parts = (
+        F.sum(usual),
+        F.sum((c - usual.cast("double")).cast(EXACT_REST)),
+        F.sum(F.when(F.abs(c) >= LARGE_PRICE, c).try_cast(EXACT_LARGE)),
+    )
+    usual, rest, large = (F.coalesce(part.cast("double"), F.lit(0.0)) for part in parts)
+    return F.when(F.count(c) > 0, usual + rest + large)
 
 
 def long_sum(col: str) -> Column:
@@ -127,7 +138,7 @@ def stats_measures(value: str = "price", volume: str = "volume", exact: bool = T
     at the magnitudes of one instrument) they are summed as doubles.
     """
     if exact:
-        total_value = F.sum(F.col(value).cast(EXACT_PRICE)).cast("double")
+        total_value = exact_sum(value)
     else:
         total_value = F.sum(F.col(value).cast("double"))
     n_value = F.count(value)

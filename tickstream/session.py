@@ -3,7 +3,7 @@
 Jobs write their tables, quarantines and streaming checkpoints under the
 folder the cluster names in ``spark.checkpoint.dir`` (a shared file system on
 a cluster), each run in a fresh sub-folder. Only when the session names no
-such folder, as in a local test, is a local one created and set.
+such folder, as in a local test, is a local one created and set; on a cluster that is an error.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all machines share.")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="tickstream-"))
     return sc.getCheckpointDir()
 

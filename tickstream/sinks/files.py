@@ -58,7 +58,7 @@ CSV_NULL = "\\N"
 
 def write_staged_csv(staged: DataFrame, path: str, mode: str = "append") -> None:
     """Append staged rows to a CSV table; quotes are doubled and nulls marked, so text reads back unchanged."""
-    staged.write.mode(mode).option("header", "false").option("escape", '"').option("nullValue", CSV_NULL).csv(path)
+    staged.write.mode(mode).option("header", "false").option("escape", '"').option("nullValue", CSV_NULL).options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 
 def read_staged_csv(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 def read_trade_files(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text files under ``path`` as (file_path, line_no, value), numbered from 1."""
-    raw = spark.read.option("recursiveFileLookup", "true").text(path)
+    raw = spark.read.option("recursiveFileLookup", "true").text(path, lineSep="\n")
     lines = raw.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_split"),

@@ -117,7 +117,7 @@ def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
     Yields ``file_path`` (the file's path) and ``value`` (the line).
     """
-    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.load(path)
