@@ -28,8 +28,7 @@ CLASSES = 1 << 10
 CLASS_BYTES = 3
 #: Words whose counts every task gets, at most. The counts of all others are joined.
 SENT_WORDS = 1 << 17
-#: A first model comes from so many training texts; its parameters only start the passes over all.
-FIRST_TEXTS = 1500
+#: Passes over one row of encoded texts (about STEP_BYTES of text), whose result only starts the passes over all.
 FIRST_PASSES = 25
 PASSES = 2
 #: Training cuts texts into runs of this many tokens and uses them all. Scores never cut.
@@ -160,7 +159,7 @@ def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterat
             np.insert(symbol, words.bounds[1:], END).astype("<u2").tobytes(),
             np.bincount(owner[found], minlength=n) + (vocabulary.end_log_count > 0),
             np.bincount(owner, logs, n) + vocabulary.end_log_count,
-            np.bincount(owner[classed], (logs - vocabulary.class_size[kinds])[classed], n),
+            np.bincount(owner[classed], (logs - vocabulary.class_size[kinds])[classed], n).astype(float),
         ]
         yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], [x.split()[0] for x in ENCODED.split(", ")])
 
@@ -258,7 +257,7 @@ def _learn(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Recor
 def train(encoded: DataFrame) -> Model:
     """Train on every training text of ENCODED rows. A row for each symbol and state reaches the driver."""
     random = np.random.Generator(np.random.PCG64(7))
-    rows = encoded.where(F.exists("training", lambda x: x)).select("symbols", "sizes", "training").limit(1 + FIRST_TEXTS // 1000).collect()
+    rows = encoded.where(F.exists("training", lambda x: x)).select("symbols", "sizes", "training").limit(1).collect()
     model = _improved(
         np.ones(STATES), np.eye(STATES) * 20 * STATES + 1, random.gamma(1.0, size=(STATES, SYMBOLS))
     )

@@ -160,7 +160,7 @@ def _score(batches: Iterator[pa.RecordBatch], model: SentenceModel, least: float
         data, _ = utf8(texts)
         found = sentences_of(texts)
         z = model.bias + _sums(model.weights[found.features].astype(np.float64), found.firsts)
-        scores = -np.expm1(-np.bincount(found.owner, np.logaddexp(0, z), len(texts)))
+        scores = -np.expm1(-np.bincount(found.owner, np.logaddexp(0, z), len(texts)).astype(float))
         alone = 1 / (1 + np.exp(-np.clip(z, -500, 500)))
         offending = [[] for _ in range(len(texts))]
         for k in np.flatnonzero(alone >= least):
