@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
@@ -27,6 +28,8 @@ from tickstream.llm.words import steps
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
+#: Characters other than letters, digits, white space and ASCII marks; apostrophes begin contractions.
+OTHER_MARKS = r"[_'\x00-\x08\x0e-\x1f\x7f]|[^\x00-\x7f\w]"
 #: Documents and characters of each that the dictionary is trained on; it changes sizes only, never ids.
 SAMPLE_DOCUMENTS = 1000
 SAMPLE_CHARS = 8000
@@ -34,6 +37,8 @@ DICTIONARY_BYTES = 1 << 16
 LEVEL = 3
 #: A block is closed when its ids reach this number.
 BLOCK_IDS = 1 << 20
+#: Characters up to which words are encoded together.
+LONG_WORD = 1000
 #: Documents of one shard, about.
 SHARD_DOCUMENTS = 20_000
 
@@ -48,19 +53,30 @@ def read_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to little-endian 32-bit ids; the path is one that every machine has.
 
     The tokenizer drops white space and never joins what it separates, so a text's ids are those
-    of its parts between spaces and line feeds.
+    of its parts between spaces and line feeds. Nor does it join ASCII marks with letters or digits: texts
+    without other marks are cut there too, so that more of their parts repeat.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
+    special = sorted(tokenizer.get_added_tokens_decoder().items())
+    mark_id, mark = special[0][0], special[0][1].content
 
     def encode(words: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch(words, add_special_tokens=False)
-        return [np.array(x.ids, "<i4").tobytes() for x in found]
-
-    known = Remembered(encode)
-    return lambda texts: known([text.replace("\n", " ").split(" ") for text in texts])
+        """Encode many words as one text, with a special token after each; words that hold one go alone."""
+        plain = [word for word in words if "<" not in word and len(word) <= LONG_WORD]
+        texts = [mark.join(plain[at : at + 1000]) + mark for at in range(0, len(plain), 1000)]
+        ids = np.array([x for text in tokenizer.encode_batch_fast(texts, add_special_tokens=False) for x in text.ids], "<i4")
+        ends, flat = (4 * np.flatnonzero(ids == mark_id)).tolist(), ids.tobytes()
+        found = {word: flat[start:end] for word, start, end in zip(plain, [0, *(x + 4 for x in ends)], ends)}
+        for word in words:
+            if word not in found:
+                found[word] = np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<i4").tobytes()
+        return [found[word] for word in words]
+
+    known, parts, other = Remembered(encode), re.compile(r"\w+|[^\w\s]+").findall, re.compile(OTHER_MARKS).search
+    return lambda texts: known([text.replace("\n", " ").split(" ") if other(text) else parts(text) for text in texts])
 
 
 def train_dictionary(documents: DataFrame, tokenizer_path: str) -> bytes:
