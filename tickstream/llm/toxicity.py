@@ -81,30 +81,33 @@ def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, first) if len(first) else np.zeros(0)
 
 
-def train(features: np.ndarray, firsts: np.ndarray, owner: np.ndarray, labels: np.ndarray) -> SentenceModel:
-    """Fit sentence scores to the labels (0 or 1) of the documents that own the sentences.
+def first_weights(counts: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """Log odds of each feature, 0 for all but those that toxic documents clearly have more often.
 
-    Weights begin at the log odds of each feature and follow the gradient of the noisy-or likelihood.
+    counts: clean and toxic documents with each feature; documents: all clean and toxic ones.
     """
-    sizes = np.diff(np.append(firsts, len(features)))
-    of_feature = np.repeat(owner, sizes)
-    pairs = np.unique(of_feature.astype(np.int64) * N_WEIGHTS + features)
-    usable = np.bincount(pairs % N_WEIGHTS, minlength=N_WEIGHTS) >= MIN_DOCUMENTS
-    in_toxic = np.bincount(pairs % N_WEIGHTS, labels[pairs // N_WEIGHTS], N_WEIGHTS)
-    in_clean = np.bincount(pairs % N_WEIGHTS, minlength=N_WEIGHTS) - in_toxic
-    share = (labels.sum() + 0.5) / (len(labels) + 1)
+    in_clean, in_toxic = counts
+    share = (documents[1] + 0.5) / (documents.sum() + 1)
     odds = (in_toxic + PRIOR_DOCUMENTS * share) / (in_clean + PRIOR_DOCUMENTS * (1 - share)) * (1 - share) / share
-    # Only features that toxic documents clearly have more often can make a sentence toxic.
     doubt = np.sqrt(1 / (in_toxic + 0.5) + 1 / (in_clean + 0.5))
-    usable &= np.log(odds) > np.maximum(MIN_LOG_ODDS, DOUBTS * doubt)
-    weights, bias = np.where(usable, np.log(odds), 0), -6.0
+    usable = (in_clean + in_toxic >= MIN_DOCUMENTS) & (np.log(odds) > np.maximum(MIN_LOG_ODDS, DOUBTS * doubt))
+    return np.where(usable, np.log(odds), 0)
+
+
+def train(weights: np.ndarray, features: np.ndarray, place: np.ndarray, owner: np.ndarray, labels: np.ndarray) -> SentenceModel:
+    """Fit sentence scores to the labels (0 or 1) of the documents that own the sentences.
+
+    Weights follow the gradient of the noisy-or likelihood; those that begin at 0 stay there. features hold the others
+    only, and place the sentence of each.
+    """
+    usable, bias = weights > 0, -6.0
     past, past_bias = np.full(N_WEIGHTS, 1e-8), 1e-8
     toxic = labels[owner] == 1
     for _ in range(STEPS):
-        z = bias + _sums(weights[features], firsts)
+        z = bias + np.bincount(place, weights[features], len(owner))
         clean = np.bincount(owner, np.logaddexp(0, z), len(labels))[owner]
         pull = np.where(toxic, -1 / np.maximum(np.expm1(np.minimum(clean, 500)), 1e-9), 1.0) / (1 + np.exp(-np.clip(z, -500, 500)))
-        slope = np.bincount(features, np.repeat(pull, sizes), N_WEIGHTS) / len(labels) + DECAY * weights
+        slope = np.bincount(features, pull[place], N_WEIGHTS) / len(labels) + DECAY * weights
         slope[~usable] = 0
         past += slope**2
         weights = np.maximum(weights - STEP_SIZE * slope / np.sqrt(past), 0)
@@ -114,43 +117,61 @@ def train(features: np.ndarray, firsts: np.ndarray, owner: np.ndarray, labels: n
     return SentenceModel(weights.astype(np.float32), float(bias))
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Clean and toxic documents with each feature; the feature N_WEIGHTS counts all documents."""
+    counts = np.zeros((2, N_WEIGHTS + 1), np.int64)
+    for batch in steps(batches):
+        found, labels = sentences_of(batch.column("text")), batch.column("label").to_numpy()
+        owner = np.repeat(found.owner, np.diff(np.append(found.firsts, len(found.features))))
+        pairs = np.unique(owner * N_WEIGHTS + found.features)
+        for label in (0, 1):
+            counts[label, :-1] += np.bincount(pairs[labels[pairs // N_WEIGHTS] == label] % N_WEIGHTS, minlength=N_WEIGHTS)
+            counts[label, -1] += (labels == label).sum()
+    held = np.flatnonzero(counts.any(0))
+    yield pa.RecordBatch.from_arrays([pa.array(held), *map(pa.array, counts[:, held])], ["feature", "clean", "toxic"])
+
+
+def _usable_features(batches: Iterator[pa.RecordBatch], usable: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each document's features with a weight, and how many of them each of its sentences has."""
     for batch in steps(batches):
         found = sentences_of(batch.column("text"))
-        words = np.split(found.features, found.firsts[1:]) if len(found.firsts) else []
-        held = [[] for _ in range(batch.num_rows)]
-        for owner, sentence in zip(found.owner, words, strict=True):
-            held[owner].append(sentence)
-        flat = [np.concatenate(x).tobytes() if x else b"" for x in held]
-        sizes = [np.array([len(y) for y in x], np.int32).tobytes() for x in held]
-        yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(flat, pa.binary()), pa.array(sizes, pa.binary())], ["label", "words", "sizes"])
+        place = np.repeat(np.arange(len(found.firsts)), np.diff(np.append(found.firsts, len(found.features))))
+        held = np.isin(found.features, usable)
+        words, sizes = found.features[held], np.bincount(place[held], minlength=len(found.firsts)).astype(np.int32)
+        first = np.searchsorted(found.owner, np.arange(batch.num_rows + 1))
+        at = np.append(0, np.cumsum(sizes))[first]
+        parts = [[x[a:b].tobytes() for a, b in zip(ends, ends[1:])] for x, ends in ((words, at), (sizes, first))]
+        yield pa.RecordBatch.from_arrays([batch.column("label"), *(pa.array(x, pa.binary()) for x in parts)], ["label", "words", "sizes"])
 
 
 def fit(documents: DataFrame, labels: DataFrame, label: str) -> SentenceModel:
-    """Train on at most MAX_TRAINING_DOCUMENTS labelled documents; the sample fits the driver.
+    """Train on at most MAX_TRAINING_DOCUMENTS labelled documents.
 
+    Spark counts the documents with each feature; of the texts, only features with a weight reach the driver.
     documents: doc_id, text. labels: doc_id and the 0/1 column label; null labels are left out.
     Without both labels, all sentences score as the training data does: about 0 or 1, or 0 if none.
     """
     held = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
-    sample = held.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_DOCUMENTS)
-    rows = (
-        documents.select("doc_id", "text")
-        .join(sample, "doc_id")
-        .select("label", "text")
-        .mapInArrow(_features, "label int, words binary, sizes binary")
-        .collect()
-    )
-    rows = sorted(((row["label"], bytes(row["words"]), bytes(row["sizes"])) for row in rows), key=lambda x: (x[1], x[0]))
-    sizes = [np.frombuffer(x, np.int32) for _, _, x in rows]
+    sample = held.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(MAX_TRAINING_DOCUMENTS)
+    taught = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("label", "text")
+    partial_counts = taught.mapInArrow(_count, "feature long, clean long, toxic long")
+    found = partial_counts.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow()
+    counts = np.zeros((2, N_WEIGHTS + 1))
+    counts[:, found["feature"].to_numpy()] = [found["clean"].to_numpy(), found["toxic"].to_numpy()]
+    weights = first_weights(counts[:, :-1], counts[:, -1])
+    usable = np.flatnonzero(weights).astype(np.int32)
+    rows = taught.mapInArrow(partial(_usable_features, usable=usable), "label int, words binary, sizes binary").collect()
+    rows = sorted((bytes(row["words"]), bytes(row["sizes"]), row["label"]) for row in rows)
+    sizes = [np.frombuffer(x, np.int32) for _, x, _ in rows]
     flat = np.concatenate(sizes) if rows else np.zeros(0, np.int32)
     if not len(flat):
         return SentenceModel(np.zeros(N_WEIGHTS, np.float32), -20.0)
     return train(
-        np.frombuffer(b"".join(x for _, x, _ in rows), np.int32),
-        np.concatenate(([0], np.cumsum(flat[:-1]))),
+        weights,
+        np.frombuffer(b"".join(x for x, _, _ in rows), np.int32),
+        np.repeat(np.arange(len(flat)), flat),
         np.repeat(np.arange(len(rows)), [len(x) for x in sizes]),
-        np.array([x for x, _, _ in rows]),
+        np.array([x for _, _, x in rows]),
     )
 
 
