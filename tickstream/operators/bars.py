@@ -25,6 +25,9 @@ EXACT_PRICE = "decimal(38,10)"
 EXACT_REST = "decimal(38,30)"
 EXACT_LARGE = "decimal(38,0)"
 LARGE_PRICE = 1e18
+# A price to multiply by a volume: the product of both has 38 digits, 10 of them fractional.
+EXACT_FACTOR = "decimal(27,10)"
+LARGE_FACTOR = 1e12
 
 
 def exact_sum(col: str | Column) -> Column:
@@ -41,6 +44,19 @@ def exact_sum(col: str | Column) -> Column:
     return F.when(F.count(c) > 0, usual + rest + large)
 
 
+def exact_notional(price: str = "price", volume: str = "volume") -> Column:
+    """Exact sum of price times an INT volume, prices as written, rounded once to double."""
+    c, n = F.col(price).cast("double"), F.col(volume)
+    usual = F.when(F.abs(c) < LARGE_FACTOR, c).cast(EXACT_FACTOR)
+    parts = (
+        F.sum(usual * n.cast("decimal(10,0)")),
+        F.sum(((c - usual.cast("double")) * n).cast(EXACT_REST)),
+        F.sum(F.when(F.abs(c) >= LARGE_FACTOR, c * n).try_cast(EXACT_LARGE)),
+    )
+    usual, rest, large = (F.coalesce(part.cast("double"), F.lit(0.0)) for part in parts)
+    return F.when(F.count(c) > 0, usual + rest + large)
+
+
 def long_sum(col: str) -> Column:
     """Sum of an INT column as BIGINT, so totals never wrap around."""
     return F.sum(F.col(col).cast("long"))
@@ -180,6 +196,12 @@ def price_volume_ratio_bars(trades: DataFrame, size: str = "5 minutes", **kw) ->
     return b.withColumn("ratio", F.try_divide(F.col("sum_price"), F.col("sum_volume")))
 
 
+def vwap_bars(trades: DataFrame, size: str = "1 minute", **kw) -> DataFrame:
+    """Volume-weighted average price per key and window; null when the volume is 0."""
+    b = bars(trades, size, [exact_notional().alias("notional"), long_sum("volume").alias("sum_volume")], **kw)
+    return b.withColumn("vwap", F.try_divide(F.col("notional"), F.col("sum_volume")))
+
+
 def ratio_bars(trades: DataFrame, size: str, time_col: str = "ts", **kw) -> DataFrame:
     """Ratio bars with the first and last trade time, as the ratio alert needs them."""
     b = bars(

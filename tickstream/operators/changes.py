@@ -154,12 +154,16 @@ def ratio_alerts(trades: DataFrame, size: str, threshold: float, time_col: str =
     next bar fire.
     """
     b = B.ratio_bars(trades, size, time_col=time_col, keys=keys)
-    prev = with_previous(b, ["ratio"], keys=keys)
+    return fire_ratio_alerts(with_previous(b, ["ratio"], keys=keys), threshold, keys)
+
+
+def fire_ratio_alerts(with_prev: DataFrame, threshold: float, keys=("symbol",)) -> DataFrame:
+    """Alerts from ratio bars that carry ``prev_ratio``."""
     pct = pct_change(F.col("ratio"), F.col("prev_ratio"))
     fires = F.col("ratio").isNotNull() & F.col("prev_ratio").isNotNull() & (F.col("prev_ratio") != 0) & (
         F.abs(pct) > threshold
     )
-    return prev.where(fires).select(
+    return with_prev.where(fires).select(
         *keys, "window_start", "window_end", "first_ts", "last_ts", "prev_ratio", "ratio", pct.alias("pct")
     )
 

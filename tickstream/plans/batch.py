@@ -191,6 +191,11 @@ def price_volume_ratio_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.price_volume_ratio_bars(line_trades(spark, data_dir), RATIO_WINDOW)
 
 
+def instrument_vwap_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1-minute volume-weighted average price of file trades."""
+    return B.vwap_bars(line_trades(spark, data_dir), "1 minute")
+
+
 def record_window_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """10-second value and volume statistics of record trades per instrument."""
     return B.record_window_statistics(record_trades(spark, data_dir), STATS_WINDOW, time_col="trade_ts")

@@ -196,6 +196,7 @@ def _bars(source: str, size: str, measures: str, ts: str = "ts") -> str:
 
 
 EXACT_SUM = "CAST(SUM(CAST(price AS DECIMAL(38,10))) AS DOUBLE)"
+EXACT_NOTIONAL = "CAST(SUM(CAST(price AS DECIMAL(27,10)) * CAST(volume AS DECIMAL(10,0))) AS DOUBLE)"
 LONG_SUM = "CAST(SUM(CAST(volume AS BIGINT)) AS BIGINT)"
 
 # ---------------------------------------------------------------- loading
@@ -316,6 +317,12 @@ PRICE_VOLUME_RATIO_BARS_SQL = _with(LINES) + (
     + ")"
 )
 
+INSTRUMENT_VWAP_BARS_SQL = _with(LINES) + (
+    "SELECT *, CASE WHEN sum_volume <> 0 THEN notional / sum_volume END AS vwap FROM ("
+    + _bars("line_trades", "1 minute", f"{EXACT_NOTIONAL} AS notional, {LONG_SUM} AS sum_volume")
+    + ")"
+)
+
 STATS_MEASURES = (
     f"{EXACT_SUM} / COUNT(price) AS avg_trade_value, MAX(price) AS max_trade_value, MIN(price) AS min_trade_value, "
     f"{EXACT_SUM} AS total_trade_value, "
@@ -404,6 +411,10 @@ ratio_alerts AS (
 )"""
 
 RATIO_ALERTS_SQL = _with(LINES, RATIO) + "\nSELECT * FROM ratio_alerts"
+RECORD_RATIO_ALERTS_SQL = (
+    _with(RECORDS, "line_trades AS (SELECT symbol, trade_ts AS ts, price, volume FROM rec_trades)", RATIO)
+    + "\nSELECT * FROM ratio_alerts"
+)
 
 PREVIOUS_WINDOW_AVERAGE_SQL = _with(STAGED) + """
 SELECT *, LAG(avg_trade_value) OVER (ORDER BY window_start) AS prev_avg_trade_value FROM staged_stats"""
@@ -563,6 +574,7 @@ BATCH_SQL = {
     "window_totals_5m": WINDOW_TOTALS_5M_SQL,
     "peak_price_time": PEAK_PRICE_TIME_SQL,
     "price_volume_ratio_bars": PRICE_VOLUME_RATIO_BARS_SQL,
+    "instrument_vwap_bars": INSTRUMENT_VWAP_BARS_SQL,
     "record_window_statistics": RECORD_WINDOW_STATISTICS_SQL,
     "ohlcv_bars": OHLCV_BARS_SQL,
     "daily_instrument_totals": DAILY_INSTRUMENT_TOTALS_SQL,

@@ -170,6 +170,14 @@ def price_alerts(
     return C.fire_price_alerts(with_previous_stream(peaks, ["max_price"]), threshold, base)
 
 
+def ratio_alerts(
+    records: DataFrame, size: str = "5 minutes", threshold: float = 70.0, delay: str = TRADE_DELAY
+) -> DataFrame:
+    """Ratio alerts over a record stream; the previous ratio advances on every bar."""
+    b = B.ratio_bars(windowed_trades(records, size, delay), size, time_col="trade_ts", window_col="w")
+    return C.fire_ratio_alerts(with_previous_stream(b, ["ratio"]), threshold)
+
+
 def window_totals(records: DataFrame, size: str = "5 minutes", delay: str = TRADE_DELAY) -> DataFrame:
     """Price sums and volume totals per instrument and window, emitted as windows close."""
     return B.bars(windowed_trades(records, size, delay), size, B.totals_measures("trade_ts"), window_col="w")
@@ -297,6 +305,11 @@ def start_price_alerts(records: DataFrame, out_dir: str, checkpoint: str, **trig
     return start_batches(price_alerts(records), parquet_writer, out_dir, checkpoint, **trigger)
 
 
+def start_ratio_alerts(records: DataFrame, out_dir: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Raise 5-minute, 70% ratio alerts of a record stream into ``out_dir``."""
+    return start_batches(ratio_alerts(records), parquet_writer, out_dir, checkpoint, **trigger)
+
+
 def start_window_totals(records: DataFrame, out_dir: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Emit 5-minute totals of a record stream into ``out_dir``."""
     return start_batches(window_totals(records), parquet_writer, out_dir, checkpoint, **trigger)
