@@ -54,7 +54,7 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as compressed token ids and read back where each begins, its length and its checksum."""
     folder = run_dir(spark, "tokens")
     token_files.write(_table(spark, data_dir, "documents"), folder)
-    return token_files.checksums(token_files.read(spark, folder))
+    return token_files.checksums(spark, folder)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,15 +37,15 @@ class Words(NamedTuple):
     """Text i has the words bounds[i] to bounds[i + 1]."""
 
 
-def steps(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with about STEP_BYTES of text each."""
+def steps(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows with about size bytes of text each."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, bounds = utf8(batch.column(text))
         at = 0
         while at < batch.num_rows:
-            end = int(np.searchsorted(bounds, bounds[at] + STEP_BYTES, "right")) - 1
+            end = int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1
             end = min(max(end, at + 1), batch.num_rows)
             yield batch.slice(at, end - at)
             at = end
