@@ -80,6 +80,26 @@ def test_near_duplicates(documents, monkeypatch):
         assert all(found[k] == k for k in (30, 40, 50, 60, 90, 120, 160))
 
 
+def test_near_duplicates_of_linked_documents(spark, monkeypatch):
+    """Of four edited copies, 0-1, 1-3 and 2-3 are alike. No such link between documents that meet is lost."""
+    rows = []
+    for k in range(0, 240, 4):
+        words = [f"w{k}x{n}" for n in range(300)]
+        edit = lambda held, at: held[:at] + [f"{x}new" for x in held[at : at + 21]] + held[at + 21 :]
+        second = edit(words, 40)
+        rows += [(k + n, " ".join(x)) for n, x in enumerate((edit(second, 120), second, edit(words, 200), words))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    idf = near_duplicates.inverse_frequencies(table)
+    sketches = near_duplicates._sketch(iter(table.toArrow().to_batches()), idf)
+    bands = {row["doc_id"]: set(row["bands"]) for batch in sketches for row in batch.to_pylist()}
+    links = [(k + a, k + b) for k in range(0, 240, 4) for a, b in ((0, 1), (1, 3), (2, 3)) if bands[k + a] & bands[k + b]]
+    assert len(links) > 150
+    for part in (near_duplicates.PART, 1):
+        monkeypatch.setattr(near_duplicates, "PART", part)
+        found = {k: row["class_id"] for k, row in by_id(near_duplicates.find_classes(table)).items()}
+        assert [x for x in links if found[x[0]] != found[x[1]]] == []
+
+
 def test_quality_rules(documents):
     found = by_id(quality_rules.judge_documents(documents))
     for k, text in enumerate(TEXTS):

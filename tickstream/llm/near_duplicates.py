@@ -7,8 +7,9 @@ in all samples of a band meet, and count as linked if their exact weighted simil
 MIN_SIMILARITY. Classes are the connected components of these links.
 
 Copies with the same weighted set are one document until the end. Documents that meet are first
-compared with the smallest of them; one that isn't like it is compared with all the others. Large
-groups are cut into parts that each get the documents to compare with.
+compared with the smallest of them, then with each other for as long as their classes differ, so that
+no link between classes is missed. Large groups are cut into parts that each get the documents to
+compare with.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.llm.components import components
@@ -133,9 +134,10 @@ def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(table: pa.Table, idf: np.ndarray, among: bool) -> pa.Table:
-    """Links between the leading documents of a part and all others, as (a, b).
+    """Links between the leading documents of a part and those of other classes, as (a, b).
 
-    among: documents unlike all leading ones lead in turn, and are also returned as (a, a).
+    among: the others lead in turn until all pairs of different classes are compared, and each class without a
+    leading document is also returned as (a, a).
     """
     group = table.column("group")[0].as_py()
     order = np.lexsort((table.column("doc_id").to_numpy(), ~table.column("lead").to_numpy()))
@@ -145,21 +147,30 @@ def _compare(table: pa.Table, idf: np.ndarray, among: bool) -> pa.Table:
     value, owner, weight = _weighted(np.concatenate(held), np.repeat(np.arange(len(held)), [len(x) for x in held]), idf)
     bounds = np.searchsorted(owner, np.arange(len(held) + 1))
     total = np.bincount(owner, weight, len(held))
-    linked, a, b = np.zeros(len(held), bool), [], []
-    for k in range(len(held)):
-        if not lead[k] and (linked[k] or not among):
-            continue
+    kind = np.unique(table.column("class_id").to_numpy(), return_inverse=True)[1]
+    done, a, b = np.zeros(len(held), bool), [], []
+    while True:
+        # Of two documents of different classes, one at least is outside of the largest class.
+        waiting = ~done & (lead | (kind != np.bincount(kind).argmax()) if among else lead)
+        if not waiting.any():
+            break
+        k = waiting.argmax()
+        done[k] = True
+        # Sets of too different a size can't be alike.
+        close = np.minimum(total, total[k]) >= MIN_SIMILARITY * np.maximum(total, total[k]) * (1 - 1e-6)
+        at = np.flatnonzero((close & ~done & (kind != kind[k]))[owner])
         own, own_weight = value[bounds[k] : bounds[k + 1]], weight[bounds[k] : bounds[k + 1]]
-        at = np.minimum(np.searchsorted(own, value), len(own) - 1)
-        both = np.bincount(owner, np.where(own[at] == value, np.minimum(own_weight[at], weight), 0), len(held))
-        like = np.flatnonzero(both >= MIN_SIMILARITY * (total + total[k] - both) * (1 - 1e-6))
-        like = like[doc_id[like] != doc_id[k]]
-        linked[like] = True
+        place = np.minimum(np.searchsorted(own, value[at]), len(own) - 1)
+        shared = np.where(own[place] == value[at], np.minimum(own_weight[place], weight[at]), 0)
+        both = np.bincount(owner[at], shared, len(held))
+        like = np.flatnonzero((both > 0) & (both >= MIN_SIMILARITY * (total + total[k] - both) * (1 - 1e-6)))
+        kind[np.isin(kind, kind[like])] = kind[k]
         a.append(np.full(len(like), doc_id[k]))
         b.append(doc_id[like])
-        if among and not lead[k]:
-            a.append(doc_id[k : k + 1])
-            b.append(doc_id[k : k + 1])
+    if among:
+        alone = doc_id[np.setdiff1d(np.unique(kind, return_index=True)[1], np.flatnonzero(np.isin(kind, kind[lead])))]
+        a.append(alone)
+        b.append(alone)
     a, b = np.concatenate([np.zeros(0, np.int64), *a]), np.concatenate([np.zeros(0, np.int64), *b])
     return pa.table({"group": np.full(len(a), group), "a": a, "b": b})
 
@@ -173,6 +184,25 @@ def _links(vectors: DataFrame, idf: np.ndarray, among: bool) -> DataFrame:
     return vectors.groupBy("group", "part").applyInArrow(compare, LINKS).checkpoint()
 
 
+def _links_across(vectors: DataFrame, members: DataFrame, idf: np.ndarray) -> DataFrame:
+    """Compare the leading members of groups of several parts with all members of other classes.
+
+    members: group, parts, doc_id, class_id, leads. The leading ones are cut into slices, and each slice meets each part.
+    """
+    # One row for each group of more than PART documents.
+    slices = F.broadcast(members.where("leads").groupBy("group").agg(F.ceil(F.count("*") / PART).alias("slices")))
+    held = vectors.where("NOT lead").drop("lead").join(members.join(slices, "group"), ["group", "doc_id"])
+
+    def every(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+
+    others = held.withColumn("slice", every("slices")).withColumn("lead", F.lit(False))
+    leads = held.where("leads").withColumn("part", every("parts")).withColumn("slice", F.pmod(F.xxhash64("doc_id"), "slices"))
+    both = others.unionByName(leads.withColumn("lead", F.lit(True)))
+    part = (F.col("part") * F.col("slices") + F.col("slice")).alias("part")
+    return _links(both.select("group", part, "lead", "doc_id", "class_id", "shingles"), idf, among=False)
+
+
 def find_classes(documents: DataFrame) -> DataFrame:
     """doc_id and class_id, the smallest doc_id of its class, for every document.
 
@@ -200,13 +230,20 @@ def find_classes(documents: DataFrame) -> DataFrame:
     # wanted grows with the corpus, so it is never broadcast.
     documents.join(wanted.hint("merge"), "doc_id").mapInArrow(_vectors, VECTORS).write.parquet(f"{folder}/vectors")
     vectors = spark.read.schema(VECTORS).parquet(f"{folder}/vectors")
-    links = _links(vectors, idf, among=True)
-    # In a group of several parts, documents unlike the first one still have to meet the other parts.
-    left = links.where("a = b").join(parts.where("parts > 1"), "group").select("group", F.col("a").alias("doc_id"), "parts").checkpoint()
-    members = vectors.where("NOT lead").join(left.select("group").distinct(), "group", "left_semi").select(vectors.columns)
-    leads = vectors.where("NOT lead").drop("part", "lead").join(left, ["group", "doc_id"])
-    leads = leads.select("group", every_part, F.lit(True).alias("lead"), "doc_id", "shingles")
-    links = links.union(_links(members.union(leads), idf, among=False))
+    links = _links(vectors.withColumn("class_id", F.col("doc_id")), idf, among=True)
+    large = parts.where("parts > 1").checkpoint()
+    if not large.isEmpty():
+        # One document of each class of a part meets the other parts. Then all do that are still outside of their group's largest class.
+        placed = members.join(F.broadcast(large), "group").select("group", "parts", F.col("id").alias("doc_id"))
+        alone = links.where("a = b").select("group", F.col("a").alias("doc_id"), F.lit(True).alias("leads"))
+        first = placed.join(alone, ["group", "doc_id"], "left").withColumn("class_id", F.col("doc_id"))
+        links = links.union(_links_across(vectors, first.fillna(False, "leads"), idf))
+        known = components(links.join(F.broadcast(large), "group", "left_semi").select("a", "b")).withColumnRenamed("id", "doc_id")
+        placed = placed.join(known, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id")).checkpoint()
+        sizes = placed.groupBy("group", "class_id").agg(F.count("*").alias("n"))
+        largest = sizes.groupBy("group").agg(F.max(F.struct("n", "class_id"))["class_id"].alias("largest"))
+        placed = placed.join(F.broadcast(largest), "group").withColumn("leads", F.col("class_id") != F.col("largest"))
+        links = links.union(_links_across(vectors, placed, idf))
     classes = components(links.select("a", "b"))
     named = copies.select("content", "id").join(classes, "id", "left").select("content", F.coalesce("class_id", "id").alias("class_id"))
     known = sketches.select("doc_id", "content").join(named, "content").select("doc_id", "class_id")
