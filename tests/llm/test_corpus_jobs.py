@@ -209,3 +209,13 @@ def test_learned_scores_on_held_out_documents(spark):
 
     scores = language_model.score_documents(table, F.col("doc_id") < 450).where("doc_id >= 450").collect()
     assert np.mean([row["score"] > row["base_score"] for row in scores]) > 0.9
+
+
+def test_long_clean_documents_are_not_toxic(spark):
+    """Made-up insults are learned; 10,000 harmless sentences don't add up to one."""
+    rows = [(k, prose(60) + (" you snorfling dolt. " if k % 4 == 0 else " you kind friend. "), int(k % 4 == 0)) for k in range(400)]
+    model = toxicity.fit(*(spark.createDataFrame(rows, "doc_id long, text string, toxic int"),) * 2, "toxic")
+    calm = "The kind gardener waters a quiet garden. " * 10_000
+    texts = spark.createDataFrame([(1, calm), (2, calm + "You snorfling dolt.")], "doc_id long, text string")
+    scores = by_id(toxicity.score(texts, model))
+    assert scores[1]["score"] < 0.5 < scores[2]["score"]

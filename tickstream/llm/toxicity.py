@@ -3,6 +3,7 @@
 A document is a bag of sentences. Each sentence has a probability of being toxic, a logistic
 function of its words, and a document is toxic if any sentence is (noisy-or). Labels of whole
 documents are thus enough to train the sentence scores, which then show the passages at fault.
+Sentences without a weighted word add nothing, however many a document has.
 """
 
 from __future__ import annotations
@@ -31,7 +32,10 @@ PRIOR_DOCUMENTS = 3.0
 #: A feature's log odds must reach this, and so many standard errors.
 MIN_LOG_ODDS = 2.0
 DOUBTS = 2.5
-STEPS = 60
+#: Training ends when CHECKED_STEPS steps lower the mean loss of a document by less than LEAST_GAIN, or after MAX_STEPS.
+CHECKED_STEPS = 100
+LEAST_GAIN = 1e-4
+MAX_STEPS = 2000
 STEP_SIZE = 0.1
 DECAY = 1e-5
 
@@ -81,6 +85,11 @@ def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, first) if len(first) else np.zeros(0)
 
 
+def _log_odds(bias: float, sums: np.ndarray) -> np.ndarray:
+    """Log odds of sentences by the sums of their weights; those without any can't be toxic."""
+    return np.where(sums > 0, bias + sums, -np.inf)
+
+
 def first_weights(counts: np.ndarray, documents: np.ndarray) -> np.ndarray:
     """Log odds of each feature, 0 for all but those that toxic documents clearly have more often.
 
@@ -97,24 +106,33 @@ def first_weights(counts: np.ndarray, documents: np.ndarray) -> np.ndarray:
 def train(weights: np.ndarray, features: np.ndarray, place: np.ndarray, owner: np.ndarray, labels: np.ndarray) -> SentenceModel:
     """Fit sentence scores to the labels (0 or 1) of the documents that own the sentences.
 
-    Weights follow the gradient of the noisy-or likelihood; those that begin at 0 stay there. features hold the others
-    only, and place the sentence of each.
+    Weights follow the gradient of the noisy-or likelihood until it settles; those that begin at 0 stay there. features
+    hold the others only, and place the sentence of each.
     """
-    usable, bias = weights > 0, -6.0
-    past, past_bias = np.full(N_WEIGHTS, 1e-8), 1e-8
+    usable, features = np.unique(features, return_inverse=True)
+    held, place = np.unique(place, return_inverse=True)
+    owner, trained, bias = owner[held], weights[usable], -6.0
+    past, past_bias, before = np.full(len(usable), 1e-8), 1e-8, np.inf
     toxic = labels[owner] == 1
-    for _ in range(STEPS):
-        z = bias + np.bincount(place, weights[features], len(owner))
-        clean = np.bincount(owner, np.logaddexp(0, z), len(labels))[owner]
+    for step in range(MAX_STEPS):
+        z = _log_odds(bias, np.bincount(place, trained[features], len(owner)))
+        clean = np.bincount(owner, np.logaddexp(0, z), len(labels))
+        if step % CHECKED_STEPS == 0:
+            loss = np.where(labels == 1, -np.log(np.maximum(-np.expm1(-clean), 1e-9)), clean).mean()
+            if before - loss < LEAST_GAIN:
+                break
+            before = loss
+        clean = clean[owner]
         pull = np.where(toxic, -1 / np.maximum(np.expm1(np.minimum(clean, 500)), 1e-9), 1.0) / (1 + np.exp(-np.clip(z, -500, 500)))
-        slope = np.bincount(features, pull[place], N_WEIGHTS) / len(labels) + DECAY * weights
-        slope[~usable] = 0
+        slope = np.bincount(features, pull[place], len(usable)) / len(labels) + DECAY * trained
         past += slope**2
-        weights = np.maximum(weights - STEP_SIZE * slope / np.sqrt(past), 0)
+        trained = np.maximum(trained - STEP_SIZE * slope / np.sqrt(past), 0)
         slope = pull.sum() / len(labels)
         past_bias += slope**2
         bias -= STEP_SIZE * slope / past_bias**0.5
-    return SentenceModel(weights.astype(np.float32), float(bias))
+    weights = np.zeros(N_WEIGHTS, np.float32)
+    weights[usable] = trained
+    return SentenceModel(weights, float(bias))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +167,7 @@ def fit(documents: DataFrame, labels: DataFrame, label: str) -> SentenceModel:
 
     Spark counts the documents with each feature; of the texts, only features with a weight reach the driver.
     documents: doc_id, text. labels: doc_id and the 0/1 column label; null labels are left out.
-    Without both labels, all sentences score as the training data does: about 0 or 1, or 0 if none.
+    Without a toxic label no word has a weight, and all sentences score 0.
     """
     held = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
     sample = held.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(MAX_TRAINING_DOCUMENTS)
@@ -164,7 +182,7 @@ def fit(documents: DataFrame, labels: DataFrame, label: str) -> SentenceModel:
     rows = sorted((bytes(row["words"]), bytes(row["sizes"]), row["label"]) for row in rows)
     sizes = [np.frombuffer(x, np.int32) for _, x, _ in rows]
     flat = np.concatenate(sizes) if rows else np.zeros(0, np.int32)
-    if not len(flat):
+    if not flat.any():
         return SentenceModel(np.zeros(N_WEIGHTS, np.float32), -20.0)
     return train(
         weights,
@@ -180,7 +198,7 @@ def _score(batches: Iterator[pa.RecordBatch], model: SentenceModel, least: float
         texts = batch.column("text")
         data, _ = utf8(texts)
         found = sentences_of(texts)
-        z = model.bias + _sums(model.weights[found.features].astype(np.float64), found.firsts)
+        z = _log_odds(model.bias, _sums(model.weights[found.features].astype(np.float64), found.firsts))
         scores = -np.expm1(-np.bincount(found.owner, np.logaddexp(0, z), len(texts)).astype(float))
         alone = 1 / (1 + np.exp(-np.clip(z, -500, 500)))
         offending = [[] for _ in range(len(texts))]
