@@ -113,6 +113,14 @@ def test_quality_rules(documents):
     assert not found[180]["kept"]
 
 
+def test_text_cut_up_by_symbols_is_rejected(spark):
+    """The same made-up prose is kept as it is, and not with a bar after every second word."""
+    words = prose(200).split()
+    cut = " | ".join(" ".join(words[k : k + 2]) for k in range(0, 200, 2))
+    texts = spark.createDataFrame([(1, " ".join(words)), (2, cut)], "doc_id long, text string")
+    assert {k: row["kept"] for k, row in by_id(quality_rules.judge_documents(texts, references=[])).items()} == {1: True, 2: False}
+
+
 def test_contamination(spark, documents):
     items = spark.createDataFrame([(1, " ".join(LONG.split()[50:80])), (2, "ONE two, three"), (3, None), (4, "..."), (None, "one"), (5, SHARED)], "item_id long, text string")
     found = by_id(contamination.find_items(documents, items))

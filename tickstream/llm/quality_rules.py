@@ -1,7 +1,7 @@
 """Rules that reject documents unlike running text.
 
-Two kinds of rule apply. Fixed limits reject very short documents and documents that repeat
-themselves. For the rest, the shares of character classes and of common words are compared with
+Two kinds of rule apply. Fixed limits reject very short documents, documents that repeat
+themselves and those full of symbols, which hardly move the distances. For the rest, the shares of character classes and of common words are compared with
 those of each language, and a document far from all of them goes. Distances are Jensen-Shannon
 distances (square root of the divergence in bits, 0 to 1).
 """
@@ -28,6 +28,8 @@ COMMON_WORDS = {
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
+#: Symbols for every 100 words.
+MAX_SYMBOL_PERCENT = 10
 #: Distances are judged only in documents of this many words; shorter ones vary too much.
 MIN_JUDGED_WORDS = 50
 MAX_CHAR_DISTANCE = 0.3
@@ -186,6 +188,7 @@ def _judge(batches: Iterator[pa.RecordBatch], references: list) -> Iterator[pa.R
             ]
         out["base_failed"] = _base_failed(out["n_words"], out["n_repeat_words"])
         unlike = (out["n_words"] >= MIN_JUDGED_WORDS) & ((far[0] > MAX_CHAR_DISTANCE) | (far[1] > MAX_WORD_DISTANCE))
+        unlike |= 100 * out["n_symbols"] > MAX_SYMBOL_PERCENT * out["n_words"]
         out |= {"kept": ~out["base_failed"] & ~unlike, "char_distance": far[0], "word_distance": far[1]}
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, out.values())], ["doc_id", *out])
 
