@@ -1,7 +1,7 @@
 """Corpus jobs over a folder of tables: each takes (spark, data_dir) and returns a DataFrame.
 
-data_dir holds documents (doc_id, text, lang), labels (doc_id, quality, toxic) and benchmark (item_id,
-text) as Parquet. Jobs with a learned model keep a fifth of the documents out of training, by a hash of doc_id,
+data_dir holds documents (doc_id, text, lang), labels (doc_id, quality, toxic), benchmark (item_id,
+text) and embeddings (vec_id, embedding) as Parquet. Jobs with a learned model keep a fifth of the documents out of training, by a hash of doc_id,
 and mark them held_out.
 """
 
@@ -20,8 +20,10 @@ from tickstream.llm import (
     quality_model,
     quality_rules,
     repeated_passages,
+    shingle_join,
     token_files,
     toxicity,
+    whitening,
 )
 from tickstream.session import run_dir
 
@@ -108,3 +110,14 @@ def passage_removal_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat earlier documents, and a digest of the words that stay."""
     left = repeated_passages.remove_repeated_passages(_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 leading whitened components of every embedding; a deviation past 64 bits is null."""
+    rows = whitening.whiten(_table(spark, data_dir, "embeddings"))
+    return rows.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def similar_document_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share nine tenths of their three-word shingles."""
+    return shingle_join.link_documents(_table(spark, data_dir, "documents"))
