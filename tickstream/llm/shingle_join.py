@@ -121,16 +121,40 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(k).filter(links) for k in (0, 1)], ["a", "b"])
 
 
-def _links(documents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Of these pairs (a, b) of doc_id, those whose whole sets are similar enough."""
-    spark, folder = documents.sparkSession, run_dir(documents.sparkSession, "shingle_join")
-    pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    documents.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, SETS).write.parquet(f"{folder}/sets")
+def _distinct_pairs(pairs: DataFrame) -> DataFrame:
+    """Each pair (a, b) once, the smaller first."""
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _ids(pairs: DataFrame, name: str) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias(name)).distinct()
+
+
+def _with_both(pairs: DataFrame, held: DataFrame) -> DataFrame:
+    """Give each pair what is held for a and for b."""
+    for x in ("a", "b"):
+        pairs = pairs.join(held.select(F.col("id").alias(x), *(F.col(y).alias(f"{y}_{x}") for y in held.columns if y != "id")), x)
+    return pairs
+
+
+def _links(documents: DataFrame, texts: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
+    """Of these pairs (a, b) of doc_id, those whose whole sets are similar enough.
+
+    The prefixes are compared first. The one that ends first in the order has no more in common with the other set than with its prefix, so
+    what both prefixes share and all that follows them bounds what the sets can share.
+    """
+    spark = documents.sparkSession
+    prefixes = texts.select("id", "n_shingles", "prefix").join(_ids(pairs, "id"), "id", "left_semi")
+    prefixes.write.parquet(f"{folder}/prefixes")
+    near = _with_both(pairs, spark.read.parquet(f"{folder}/prefixes"))
+    rest = F.greatest(*(F.col(f"n_shingles_{x}") - F.size(f"prefix_{x}") for x in ("a", "b")))
+    most = F.size(F.array_intersect("prefix_a", "prefix_b")) + rest
+    near = near.where((LEAST + OF) * most >= LEAST * (F.col("n_shingles_a") + F.col("n_shingles_b")))
+    near.select("a", "b").write.parquet(f"{folder}/near")
+    near = spark.read.parquet(f"{folder}/near")
+    documents.join(_ids(near, "doc_id"), "doc_id", "left_semi").mapInArrow(_sets, SETS).write.parquet(f"{folder}/sets")
     sets = spark.read.schema(SETS).parquet(f"{folder}/sets")
-    first, second = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in ("a", "b"))
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "of_a", "of_b").mapInArrow(_similar, "a long, b long").checkpoint()
+    return _with_both(near, sets).select("a", "b", "shingles_a", "shingles_b").mapInArrow(_similar, "a long, b long").checkpoint()
 
 
 def _may_link(x: str, y: str) -> Column:
@@ -169,20 +193,23 @@ def link_documents(documents: DataFrame) -> DataFrame:
     leads = met.groupBy("place").agg(F.min(F.struct("pos", "n_shingles", "group")).alias("lead"))
     stars = met.alias("x").join(leads.select("place", "lead.*").alias("y"), "place").where(_may_link("x", "y"))
     pairs = stars.select(F.col("x.group").alias("a"), F.col("y.group").alias("b"))
-    pairs = pairs.union(members.select("group", "id")).where("a <> b")
-    links = _links(documents, pairs)
+    _distinct_pairs(pairs.union(members.select("group", "id")).where("a <> b")).write.parquet(f"{folder}/compared")
+    compared = spark.read.parquet(f"{folder}/compared")
+    links = _links(documents, texts, compared, f"{folder}/stars")
 
     # All members of groups that meet, with their component so far. Where they are of several, those outside of the largest meet the others.
     known = components(links)
     inside = members.select(F.xxhash64(F.lit("group"), "group").alias("place"), "id", "n_shingles", F.lit(0).alias("pos"))
-    across = met.select("place", "group", "pos").join(members, "group").select("place", "id", "n_shingles", "pos")
+    across = met.select("place", "group", "pos").join(members, "group").select(inside.columns)
     here = across.union(inside).join(known, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
     sizes = here.groupBy("place", "class_id").count()
     mixed = sizes.groupBy("place").agg(F.max(F.struct("count", "class_id"))["class_id"].alias("largest"), F.count("*").alias("n")).where("n > 1")
     here = here.join(mixed.select("place", "largest"), "place").checkpoint()
     x, y = here.where("class_id <> largest").alias("x"), here.alias("y")
     others = x.join(y, F.expr("x.place = y.place AND x.class_id <> y.class_id") & _may_link("x", "y"))
-    links = links.union(_links(documents, others.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))))
+    others = _distinct_pairs(others.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
+    others.join(compared, ["a", "b"], "left_anti").write.parquet(f"{folder}/others")
+    links = links.union(_links(documents, texts, spark.read.parquet(f"{folder}/others"), f"{folder}/rest"))
 
     named = texts.select("content", "id").join(components(links), "id", "left")
     named = named.select("content", F.coalesce("class_id", "id").alias("component_id"))
