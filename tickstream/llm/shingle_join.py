@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from tickstream.session import run_dir
 
 SHINGLE = 3
 LEAST, OF = 9, 10
-#: Shingles whose frequency counts for the order; all others are equally rare. The order never decides what is found.
+#: Words, and shingles, whose frequency counts for the order; all others are rare. The order never decides what is found.
 FREQUENT = 1 << 18
 
 SKETCH = "doc_id long, n_shingles long, content binary, head binary, prefix array<long>"
@@ -36,11 +37,27 @@ SETS = "id long, shingles binary"
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of all texts in order of text and hash, and their texts. Shorter texts are one shingle."""
+def _log_counts(value: np.ndarray, known: tuple[np.ndarray, np.ndarray], least: float) -> np.ndarray:
+    """The logarithm of how often each of these hashes was counted; least for those that are not in the table."""
+    hashes, counts = known
+    if not len(hashes):
+        return np.full(len(value), least)
+    place = np.minimum(np.searchsorted(hashes, value), len(hashes) - 1)
+    return np.where(hashes[place] == value, counts[place], least)
+
+
+def shingle_sets(texts: pa.Array, words_known: tuple | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles of all texts in order of text and hash, their texts, and the sum of their words' log counts.
+
+    Shorter texts are one shingle.
+    """
     words = words_of(texts, fold_case=True)
     hashes, at = windows(words.hashes, words.bounds, SHINGLE)
-    values, owners = [hashes], [text_of(at, words.bounds)]
+    counts = np.zeros(len(at))
+    if words_known is not None and len(at):
+        single = _log_counts(words.hashes, words_known, 0.0)
+        counts = sum(single[at + k] for k in range(SHINGLE))
+    values, owners, sums = [hashes], [text_of(at, words.bounds)], [counts]
     for n in range(1, SHINGLE):
         short = np.flatnonzero(np.diff(words.bounds) == n)
         value = np.full(len(short), n, np.uint64)
@@ -48,43 +65,61 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             value = mix(value * _GOLDEN + words.hashes[words.bounds[short] + k])
         values.append(value)
         owners.append(short)
+        sums.append(np.zeros(len(short)))
     value, owner = np.concatenate(values), np.concatenate(owners)
     order = np.lexsort((value, owner))
     value, owner = value[order], owner[order]
     new = np.ones(len(value), bool)
     new[1:] = (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])
-    return value[new], owner[new]
+    return value[new], owner[new], np.concatenate(sums)[order][new]
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in steps(batches):
-        value, count = np.unique(shingle_sets(batch.column("text"))[0], return_counts=True)
-        often = count > 1
-        yield pa.RecordBatch.from_arrays([pa.array(value[often].view(np.int64)), pa.array(count[often])], ["shingle", "n"])
+        texts = batch.column("text")
+        for size, hashes in ((1, words_of(texts, fold_case=True).hashes), (SHINGLE, shingle_sets(texts)[0])):
+            value, count = np.unique(hashes, return_counts=True)
+            often = count > 1
+            columns = np.full(often.sum(), size, np.int32), value[often].view(np.int64), count[often]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["size", "hash", "n"])
 
 
-def frequent_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The FREQUENT shingles found most often, in order of hash, and their rank from rare to frequent.
+class Frequencies(NamedTuple):
+    """Hashes in order, and the logarithms of their counts."""
 
-    Occurrences count where a few megabytes of text hold several, which is enough to tell common from rare.
-    """
-    found = documents.select("text").mapInArrow(_repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    most = found.orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas()
-    value, n = most["shingle"].to_numpy(np.int64).view(np.uint64), most["n"].to_numpy(np.int64)
-    order = np.argsort(value)
-    return value[order], np.searchsorted(np.unique(n), n[order]) + 1
+    words: tuple[np.ndarray, np.ndarray]
+    shingles: tuple[np.ndarray, np.ndarray]
 
+    def rarity(self, value: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """Where shingles stand between rare and frequent: by their words' counts, or their own if that is more.
 
-def _sketch(batches: Iterator[pa.RecordBatch], frequent: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    known, rank = frequent
+        The same in every task, as it depends on a shingle's words alone.
+        """
+        total = np.log2(np.exp2(self.words[1]).sum() + 1)
+        return np.round(4 * np.maximum(sums - (SHINGLE - 1) * total, _log_counts(value, self.shingles, -np.inf)))
+
+
+def count_frequent(documents: DataFrame) -> Frequencies:
+    """The FREQUENT words and shingles found most often.
+
+    Occurrences count where a few megabytes of text hold several, which is enough to tell common from rare.
+    """
+    found = documents.select("text").mapInArrow(_repeated, "size int, hash long, n long").groupBy("size", "hash").agg(F.sum("n").alias("n"))
+    found = found.checkpoint()
+    tables = []
+    for size in (1, SHINGLE):
+        most = found.where(F.col("size") == size).orderBy(F.desc("n"), "hash").limit(FREQUENT).toPandas()
+        value = most["hash"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(value)
+        tables.append((value[order], np.log2(most["n"].to_numpy(float)[order])))
+    return Frequencies(*tables)
+
+
+def _sketch(batches: Iterator[pa.RecordBatch], frequencies: Frequencies) -> Iterator[pa.RecordBatch]:
     for batch in steps(batches):
-        value, owner = shingle_sets(batch.column("text"))
+        value, owner, sums = shingle_sets(batch.column("text"), frequencies.words)
         texts, first, sizes = np.unique(owner, return_index=True, return_counts=True)
-        ranks = np.zeros(len(value), np.int64)
-        if len(known):
-            place = np.minimum(np.searchsorted(known, value), len(known) - 1)
-            ranks = np.where(known[place] == value, rank[place], 0)
-        ordered = value[np.lexsort((value, ranks, owner))].view(np.int64)
+        ordered = value[np.lexsort((value, frequencies.rarity(value, sums), owner))].view(np.int64)
         lengths = sizes - (LEAST * sizes + OF - 1) // OF + 1
         prefixes = [ordered[a : a + n] for a, n in zip(first, lengths, strict=True)]
 
@@ -106,7 +141,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], frequent: tuple[np.ndarray, np.nd
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in steps(batches):
-        value, owner = shingle_sets(batch.column("text"))
+        value, owner, _ = shingle_sets(batch.column("text"))
         bounds = np.searchsorted(owner, np.arange(batch.num_rows + 1))
         held = [value[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(held, pa.binary())], ["id", "shingles"])
@@ -173,7 +208,7 @@ def link_documents(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     folder = run_dir(spark, "shingle_join")
-    documents.mapInArrow(partial(_sketch, frequent=frequent_shingles(documents)), SKETCH).write.parquet(f"{folder}/sketches")
+    documents.mapInArrow(partial(_sketch, frequencies=count_frequent(documents)), SKETCH).write.parquet(f"{folder}/sketches")
     sketches = spark.read.schema(SKETCH).parquet(f"{folder}/sketches")
     # Equal sets are one text until the end; texts with the same prefix and size are one group.
     texts = sketches.groupBy("content").agg(F.min("doc_id").alias("id"), *(F.first(x).alias(x) for x in ("head", "n_shingles", "prefix")))
