@@ -121,6 +121,6 @@ def test_trade_files_are_numbered_line_by_line(spark, tmp_path):
         ("trades-a.txt", 1, "03/01/2000,09:30:00,100.0,1"),
         ("trades-a.txt", 2, "03/01/2000,09:30:01,101.0,2"),
         ("trades-a.txt", 3, ""),
-        ("trades-b.txt", 1, "03/01/2000,09:31:00,102.0,3"),
-        ("trades-b.txt", 2, "# note"),
+        ("trades-b.txt", 1, "03/01/2000,09:31:00,102.0,3\r"),
+        ("trades-b.txt", 2, "# note\r"),
     ]

@@ -20,41 +20,64 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Exact type for summing prices: 28 integer and 10 fractional digits. What lies below or above is summed apart.
+# Types for summing prices: 28 integer and 10 fractional digits for usual ones, and what lies below or above apart.
 EXACT_PRICE = "decimal(38,10)"
 EXACT_REST = "decimal(38,30)"
 EXACT_LARGE = "decimal(38,0)"
 LARGE_PRICE = 1e18
+# No decimal has room for sums of prices from here on. They add up as doubles.
+HUGE_PRICE = 1e30
 # A price to multiply by a volume: the product of both has 38 digits, 10 of them fractional.
 EXACT_FACTOR = "decimal(27,10)"
-LARGE_FACTOR = 1e12
+LARGE_FACTOR = 1e15
 
+# Columns of a price sum that is still to be added to others.
+SUM_PARTS = ("sum_usual", "sum_rest", "sum_large", "sum_huge")
 
-def exact_sum(col: str | Column) -> Column:
-    """Exact sum of a double column, rounded once to double; null if all inputs are null."""
+
+def sum_parts(col: str | Column) -> list[Column]:
+    """The sum of a double column in parts (SUM_PARTS) that add up exactly, as from small windows to large ones."""
     c = F.col(col) if isinstance(col, str) else col
     c = c.cast("double")
-    usual = F.when(F.abs(c) < LARGE_PRICE, c).cast(EXACT_PRICE)
+    size = F.abs(c)
+    usual = F.when(size < LARGE_PRICE, c).cast(EXACT_PRICE)
     parts = (
         F.sum(usual),
         F.sum((c - usual.cast("double")).cast(EXACT_REST)),
-        F.sum(F.when(F.abs(c) >= LARGE_PRICE, c).try_cast(EXACT_LARGE)),
+        F.sum(F.when((size >= LARGE_PRICE) & (size < HUGE_PRICE), c).cast(EXACT_LARGE)),
+        F.sum(F.when(size >= HUGE_PRICE, c)),
     )
-    usual, rest, large = (F.coalesce(part.cast("double"), F.lit(0.0)) for part in parts)
-    return F.when(F.count(c) > 0, usual + rest + large)
+    return [part.alias(name) for part, name in zip(parts, SUM_PARTS, strict=True)]
+
+
+def added_parts() -> list[Column]:
+    """Sums of SUM_PARTS over several rows, as such parts again."""
+    return [F.sum(name).alias(name) for name in SUM_PARTS]
+
+
+def parts_total(parts: Sequence[Column] | None = None) -> Column:
+    """The price sum that parts stand for, as a double; null if there was no price."""
+    parts = [F.col(name) for name in SUM_PARTS] if parts is None else parts
+    total = sum((F.coalesce(part.cast("double"), F.lit(0.0)) for part in parts[1:]), F.coalesce(parts[0].cast("double"), F.lit(0.0)))
+    return F.when(F.coalesce(*(part.cast("double") for part in parts)).isNotNull(), total)
+
+
+def exact_sum(col: str | Column) -> Column:
+    """Sum of a double column, exact below HUGE_PRICE and rounded to double at the end; null if all inputs are null."""
+    return parts_total(sum_parts(col))
 
 
 def exact_notional(price: str = "price", volume: str = "volume") -> Column:
-    """Exact sum of price times an INT volume, prices as written, rounded once to double."""
+    """Sum of price times an INT volume, prices as written, exact below LARGE_FACTOR; rounded to double at the end."""
     c, n = F.col(price).cast("double"), F.col(volume)
     usual = F.when(F.abs(c) < LARGE_FACTOR, c).cast(EXACT_FACTOR)
-    parts = (
-        F.sum(usual * n.cast("decimal(10,0)")),
-        F.sum(((c - usual.cast("double")) * n).cast(EXACT_REST)),
-        F.sum(F.when(F.abs(c) >= LARGE_FACTOR, c * n).try_cast(EXACT_LARGE)),
+    return parts_total(
+        [
+            F.sum(usual * n.cast("decimal(10,0)")),
+            F.sum(((c - usual.cast("double")) * n).cast(EXACT_REST)),
+            F.sum(F.when(F.abs(c) >= LARGE_FACTOR, c * n)),
+        ]
     )
-    usual, rest, large = (F.coalesce(part.cast("double"), F.lit(0.0)) for part in parts)
-    return F.when(F.count(c) > 0, usual + rest + large)
 
 
 def long_sum(col: str) -> Column:

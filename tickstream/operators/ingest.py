@@ -9,8 +9,8 @@ Three inputs feed the jobs:
 Every loader keeps bad input instead of failing: each row gets either typed
 values or one ``reject_reason``, tested in a fixed order, so that valid plus
 rejected rows always add up to the input. All functions take and return
-DataFrames and work on batch and streaming input alike (de-duplication on a
-stream needs a watermark, see :func:`dedupe_records`).
+DataFrames. Parsing works on batch and streaming input alike; de-duplication is for batches, those of
+a stream included (:mod:`tickstream.streaming.stored`).
 """
 
 from __future__ import annotations
@@ -185,28 +185,18 @@ def parse_records(records: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_records(records: DataFrame, arrival_delay: str | None = None) -> DataFrame:
+def dedupe_records(records: DataFrame) -> DataFrame:
     """One row per (shard_id, sequence_number); redelivered copies are dropped.
 
-    Rows sharing the pair are identical, so any one of them is kept. On a
-    stream pass ``arrival_delay``: the pair plus ``arrival_time`` (equal in
-    every copy) become the key and a watermark on ``arrival_time`` bounds the
-    state of seen pairs; a copy that arrives after its pair left the state is
-    older than the watermark and is dropped as late.
+    Rows sharing the pair are identical, so whole-row distinct keeps one of each with a
+    hash aggregate, where dropDuplicates on the key would sort every row.
     """
-    if records.isStreaming:
-        delay = arrival_delay or "10 minutes"
-        return records.withWatermark("arrival_time", delay).dropDuplicates(
-            ["shard_id", "sequence_number", "arrival_time"]
-        )
-    # Copies are identical rows: whole-row distinct keeps one of each with a
-    # hash aggregate, where dropDuplicates on the key would sort every row.
     return records.select("shard_id", "sequence_number", "arrival_time", "partition_key", "data").distinct()
 
 
-def clean_tick_records(records: DataFrame, arrival_delay: str | None = None) -> DataFrame:
+def clean_tick_records(records: DataFrame) -> DataFrame:
     """Distinct stream records validated into typed trades, each bad one with a reason."""
-    return parse_records(dedupe_records(records, arrival_delay))
+    return parse_records(dedupe_records(records))
 
 
 def decode_record_envelope(records: DataFrame) -> DataFrame:
@@ -242,7 +232,7 @@ def typed_tick_records(records: DataFrame) -> DataFrame:
     )
 
 
-def stage_raw_records(records: DataFrame, arrival_delay: str | None = None) -> DataFrame:
+def stage_raw_records(records: DataFrame) -> DataFrame:
     """Cut distinct, UTF-8 payloads into a staged row of text time, FLOAT value and INT volume.
 
     Whatever the field count: the first field is kept as text, the second
@@ -250,7 +240,7 @@ def stage_raw_records(records: DataFrame, arrival_delay: str | None = None) -> D
     is a whole number in range; anything else, or a missing field, is null.
     A quoted payload that is not a valid JSON string is cut as it stands.
     """
-    distinct = dedupe_records(records, arrival_delay)
+    distinct = dedupe_records(records)
     raw = distinct.select("*", P.strip_one_cr(P.utf8_text(F.col("data"))).alias("_raw")).where(
         F.col("_raw").isNotNull()
     )

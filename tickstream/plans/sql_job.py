@@ -8,32 +8,35 @@ preview of ``window_stats`` shows each window once it closes).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# Statistics per instrument and 10-second window over the ``trades`` view.
-# The value total is summed exactly and rounded once; the volume average is
-# the total divided by the count, rounded toward zero.
-WINDOW_STATS_VIEW = """
-CREATE OR REPLACE TEMPORARY VIEW window_stats AS
-SELECT symbol,
-       window.start AS window_start,
-       window.end AS window_end,
-       CAST(SUM(CAST(price AS DECIMAL(38,10))) AS DOUBLE) / COUNT(price) AS avg_trade_value,
-       MAX(price) AS max_trade_value,
-       MIN(price) AS min_trade_value,
-       CAST(SUM(CAST(price AS DECIMAL(38,10))) AS DOUBLE) AS total_trade_value,
-       CAST(SUM(CAST(volume AS BIGINT)) DIV COUNT(volume) AS INT) AS avg_trade_volume,
-       MAX(volume) AS max_trade_volume,
-       MIN(volume) AS min_trade_volume,
-       SUM(CAST(volume AS BIGINT)) AS total_trade_volume
-FROM trades
-GROUP BY symbol, window(trade_ts, '{size}')
-"""
+from tickstream.operators import bars as B
+from tickstream.operators import ingest as I
+
+STATS_SIZE = "10 seconds"
+LIVE_DELAY_SECONDS = 5
+
+
+def live_trades(records: DataFrame, size: str = STATS_SIZE) -> DataFrame:
+    """Valid trades of a record stream for the ``trades`` view: copies dropped, the event time kept.
+
+    The watermark trails the newest trade by a window and LIVE_DELAY_SECONDS, so a trade can only be dropped as late when its window
+    closed that long before.
+    """
+    trades = I.valid_trades(I.parse_records(records))
+    delayed = trades.withWatermark("trade_ts", f"{size} {LIVE_DELAY_SECONDS} seconds")
+    return delayed.dropDuplicates(["shard_id", "sequence_number", "trade_ts"])
 
 
-def register_trade_views(spark: SparkSession, valid_trades: DataFrame, size: str = "10 seconds") -> None:
-    """Register ``trades`` (symbol, trade_ts, price, volume) and ``window_stats``, replacing old ones."""
+def register_trade_views(spark: SparkSession, valid_trades: DataFrame, size: str = STATS_SIZE) -> None:
+    """Register ``trades`` (symbol, trade_ts, price, volume) and ``window_stats``, replacing old ones.
+
+    ``window_stats`` holds the statistics per instrument and window of the ``trades`` view. Over a stream (see :func:`live_trades`), selecting from it gives
+    each window once, when it closes.
+    """
     valid_trades.select("symbol", "trade_ts", "price", "volume").createOrReplaceTempView("trades")
-    spark.sql(WINDOW_STATS_VIEW.format(size=size))
+    trades = spark.sql("SELECT * FROM trades").withColumn("w", F.window("trade_ts", size))
+    B.bars(trades, size, B.stats_measures(), window_col="w").createOrReplaceTempView("window_stats")
 
 
 def preview_stream(spark: SparkSession, name: str, rows: DataFrame, checkpoint: str):

@@ -62,13 +62,18 @@ def write_staged_csv(staged: DataFrame, path: str, mode: str = "append") -> None
 
 
 def read_staged_csv(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
-    """Read a CSV table written by :func:`write_staged_csv` with its declared schema."""
+    """Read a CSV table written by :func:`write_staged_csv`, sub-folders included, with its declared schema.
+
+    Only a line feed ends a row, so a carriage return in a text stays there.
+    """
     return (
         spark.read.schema(schema)
         .option("header", "false")
         .option("escape", '"')
         .option("nullValue", CSV_NULL)
         .option("multiLine", "true")
+        .option("lineSep", "\n")
+        .option("recursiveFileLookup", "true")
         .csv(path)
     )
 

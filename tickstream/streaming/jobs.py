@@ -5,9 +5,9 @@ DataFrame, plus a starter that attaches a sink and a checkpoint. The batch
 operators are reused unchanged; only the watermark and the previous-bar step
 differ on a stream:
 
-* records are de-duplicated with state bounded by a watermark on
-  ``arrival_time``, then cleaned exactly as in batch;
-* bars are aggregated with a watermark on trade time (5 seconds by default)
+* redelivered records are found among stored keys of their arrival hour, so the cleaning, staging and
+  report jobs drop no record as late (:mod:`tickstream.streaming.stored`, :mod:`tickstream.streaming.revised`);
+* in the other jobs bars are aggregated with a watermark on trade time (5 seconds by default)
   and emitted once, in append mode, when their window closes;
 * the previous bar comes from :mod:`tickstream.streaming.previous`.
 
@@ -33,20 +33,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T_
 from pyspark.sql.streaming import StreamingQuery
 
+from tickstream.functions import parse as P
+
 from tickstream.operators import bars as B
 from tickstream.operators import changes as C
 from tickstream.operators import ingest as I
-from tickstream.operators import render as R
 from tickstream.session import use_utc
 from tickstream.sinks import files as S
 from tickstream.sources import tables as T
-from tickstream.streaming.previous import ordered_previous_stream, with_previous_stream
-from tickstream.streaming.replay import END_KEY
+from tickstream.streaming import revised
+from tickstream.streaming.previous import with_previous_stream
+from tickstream.streaming.stored import first_deliveries
 
 # Delay of the trade-time watermark: trades up to 5 seconds out of order count.
 TRADE_DELAY = "5 seconds"
-# Delay of the arrival-time watermark that bounds the state of seen records.
-ARRIVAL_DELAY = "10 minutes"
 # Checkpoint interval of the statistics table and the delay before an hour
 # of it is marked finished.
 TABLE_INTERVAL = "1 minute"
@@ -127,11 +127,6 @@ def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 # ---------------------------------------------------------------- transformations
 
 
-def record_trades(records: DataFrame, arrival_delay: str = ARRIVAL_DELAY) -> DataFrame:
-    """Valid trades of a record stream, redeliveries removed (state bounded on arrival time)."""
-    return I.valid_trades(I.clean_tick_records(records, arrival_delay))
-
-
 def windowed_trades(records: DataFrame, size: str, delay: str = TRADE_DELAY) -> DataFrame:
     """Valid trades of a record stream with their tumbling window ``w``, redeliveries removed.
 
@@ -234,11 +229,24 @@ def start_batches(
     ``partitions`` sets the query's state partitions (see :func:`state_partitions`).
     Times are rendered and truncated in UTC, so the session's zone is set to UTC.
     """
-    use_utc(rows.sparkSession)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         write(batch, os.path.join(out_dir, f"batch={batch_id}"))
 
+    return start_each(rows, each, checkpoint, available_now, interval, name, partitions)
+
+
+def start_each(
+    rows: DataFrame,
+    each: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    available_now: bool = False,
+    interval: str | None = None,
+    name: str | None = None,
+    partitions: int | None = None,
+) -> StreamingQuery:
+    """Start ``rows`` in append mode; ``each(batch, batch_id)`` must leave the same output if a batch runs again."""
+    use_utc(rows.sparkSession)
     writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(each)
     if name:
         writer = writer.queryName(name)
@@ -324,71 +332,58 @@ def start_previous_average(records: DataFrame, out_dir: str, checkpoint: str, **
 def start_clean_records(records: DataFrame, out_dir: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Clean a record stream: trades to ``out_dir/trades``, rejects to ``out_dir/quarantine``.
 
-    The end-of-input record of a bounded replay is not a trade and is left out.
+    Each record counts once, however late it is first delivered and however often again.
+    """
+    write = split_writer(os.path.join(out_dir, "trades"), os.path.join(out_dir, "quarantine"))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        with first_deliveries(batch, batch_id, os.path.join(out_dir, "delivered")) as new:
+            write(I.parse_records(new), f"batch={batch_id}")
+
+    return start_each(records, each, checkpoint, **trigger)
+
+
+def start_stream_reports(records: DataFrame, out_dir: str, **trigger) -> StreamingQuery:
+    """The stream job: change report, 5-minute price alert and 5-minute totals from one query that parses each record once.
+
+    Keeps what :func:`start_clean_records` does in ``out_dir/records`` and the reports, which late trades revise, in ``out_dir``
+    (:mod:`tickstream.streaming.revised`); read them with ``revised.read_reports``.
     """
-    cleaned = I.clean_tick_records(records, ARRIVAL_DELAY).where(F.col("symbol") != F.lit(END_KEY))
-    writer = split_writer(os.path.join(out_dir, "trades"), os.path.join(out_dir, "quarantine"))
-    return start_batches(cleaned, writer, os.path.join(out_dir, "batches"), checkpoint, **trigger)
+    records_dir = os.path.join(out_dir, "records")
+    write = split_writer(os.path.join(records_dir, "trades"), os.path.join(records_dir, "quarantine"))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        with first_deliveries(batch, batch_id, os.path.join(records_dir, "delivered")) as new:
+            write(I.parse_records(new), f"batch={batch_id}")
+        trades = batch.sparkSession.read.parquet(os.path.join(records_dir, "trades", f"batch={batch_id}"))
+        revised.revise_reports(trades, batch_id, out_dir, "trade_ts")
 
+    return start_each(records, each, os.path.join(out_dir, "_checkpoint"), **trigger)
 
-STREAM_REPORTS = ("change", "alert_previous", "totals")
 
+PUBLISHED_SCHEMA = "file_path STRING, line_no BIGINT, data BINARY, partition_key STRING, shard INT, seq BIGINT, batch BIGINT"
 
-def report_rows(records: DataFrame, report: str) -> DataFrame:
-    """Rows ``symbol, window_start, line`` of one report of the stream job."""
-    if report == "change":
-        return R.change_report_lines(change_report(records))
-    if report == "alert_previous":
-        return R.price_alerts_lines_one(price_alerts(records))
-    if report == "totals":
-        return R.totals_lines(window_totals(records))
-    raise ValueError(f"unknown report {report!r}")
 
+def read_published_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Stream records that :mod:`tickstream.plans.publish` wrote, in whatever order their shards deliver them."""
+    return spark.readStream.schema(PUBLISHED_SCHEMA).parquet(path)
 
-def start_stream_reports(
-    spark: SparkSession, source: Callable[[], DataFrame], out_dir: str, **trigger
-) -> list[StreamingQuery]:
-    """The stream job: change report, 5-minute price alert and 5-minute totals.
 
-    One query per report, each with its own checkpoint under
-    ``out_dir/_checkpoints/<report>``, rows under ``out_dir/rows/<report>`` and
-    text lines under ``out_dir/text/<report>``; a fourth query keeps the
-    cleaned records, rejects quarantined under ``out_dir/records/quarantine``.
-    ``source`` builds the record stream afresh for each query.
+def start_published_reports(published: DataFrame, out_dir: str, **trigger) -> StreamingQuery:
+    """The stream job's three reports over trade lines published as JSON strings.
+
+    Trades go to ``out_dir/lines/trades``, rejected lines to ``out_dir/lines/quarantine``; the reports are as in :func:`start_stream_reports`.
     """
-    started = [
-        start_clean_records(
-            source(), os.path.join(out_dir, "records"), os.path.join(out_dir, "_checkpoints", "records"), **trigger
-        )
-    ]
-    for report in STREAM_REPORTS:
-        rows = report_rows(source(), report)
-        started.append(
-            start_batches(
-                rows,
-                report_writer(os.path.join(out_dir, "text", report)),
-                os.path.join(out_dir, "rows", report),
-                os.path.join(out_dir, "_checkpoints", report),
-                **trigger,
-            )
-        )
-    return started
-
-
-def read_stream_reports(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All lines written by :func:`start_stream_reports`, with their report name."""
-    parts = []
-    for report in STREAM_REPORTS:
-        path = os.path.join(out_dir, "rows", report)
-        parts.append(
-            spark.read.schema("symbol STRING, window_start TIMESTAMP, line STRING")
-            .parquet(path)
-            .select(F.lit(report).alias("report"), "symbol", "window_start", "line")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    lines_dir = os.path.join(out_dir, "lines")
+    write = split_writer(os.path.join(lines_dir, "trades"), os.path.join(lines_dir, "quarantine"))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.select("file_path", "line_no", P.json_string_value(P.utf8_text(F.col("data"))).alias("value"))
+        write(I.parse_trade_lines(lines), f"batch={batch_id}")
+        trades = batch.sparkSession.read.parquet(os.path.join(lines_dir, "trades", f"batch={batch_id}"))
+        revised.revise_reports(trades, batch_id, out_dir)
+
+    return start_each(published, each, os.path.join(out_dir, "_checkpoint"), **trigger)
 
 
 # ---------------------------------------------------------------- file job on a landing folder
@@ -500,20 +495,13 @@ def start_statistics_table(
 
 
 def start_stage_raw_records(records: DataFrame, table_dir: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Append staged rows of a record stream to a CSV table (Spark's exactly-once file sink)."""
-    staged = I.stage_raw_records(records, ARRIVAL_DELAY).drop("arrival_time")
-    writer = (
-        staged.writeStream.format("csv")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .option("header", "false")
-        .option("escape", '"')
-        .option("nullValue", S.CSV_NULL)
-    )
-    if trigger.get("available_now"):
-        writer = writer.trigger(availableNow=True)
-    with state_partitions(records.sparkSession, trigger.get("partitions")):
-        return writer.start(table_dir)
+    """Append staged rows of a record stream to a CSV table, each record once; the keys seen are kept beside the checkpoint."""
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        with first_deliveries(batch, batch_id, f"{checkpoint}-delivered") as new:
+            S.write_staged_csv(I.stage_raw_records(new), os.path.join(table_dir, f"batch={batch_id}"), mode="overwrite")
+
+    return start_each(records, each, checkpoint, **trigger)
 
 
 def read_stored_statistics(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -524,13 +512,13 @@ def read_stored_statistics(spark: SparkSession, path: str, max_files_per_trigger
     return reader.csv(path)
 
 
-def stored_previous_average(stored: DataFrame, delay: str = TRADE_DELAY) -> DataFrame:
-    """Second stage: stored windows in window order with the previous window's average."""
-    windows = stored.select("window_start", "window_end", F.col("avg_trade_value").cast("double").alias("avg_trade_value"))
-    ordered = ordered_previous_stream(windows.withWatermark("window_start", delay), ["avg_trade_value"])
-    return ordered.select("window_start", "window_end", "avg_trade_value", "prev_avg_trade_value")
+def start_stored_previous_average(stored: DataFrame, out_dir: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Second stage: stored windows with the previous window's average, in whatever order their files come.
 
+    Read the result with ``revised.read_previous_average``.
+    """
 
-def start_stored_previous_average(stored: DataFrame, out_dir: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Run the second stage into ``out_dir``."""
-    return start_batches(stored_previous_average(stored), parquet_writer, out_dir, checkpoint, **trigger)
+    def each(batch: DataFrame, batch_id: int) -> None:
+        revised.revise_previous_average(batch, batch_id, out_dir)
+
+    return start_each(stored, each, checkpoint, **trigger)

@@ -101,96 +101,3 @@ def with_previous_stream(bars: DataFrame, cols: Sequence[str], keys: Sequence[st
         timeMode="None",
     )
     return out.drop("_series") if "_series" in out.columns else out
-
-
-class OrderedPrevious(StatefulProcessor):
-    """Previous value over rows that may arrive out of order, emitted in order.
-
-    Rows wait in state until the watermark passes their ``order`` time (an
-    event-time timer per row); then every waiting row up to that time is
-    emitted in order with ``prev_<c>`` from the row before it. Used for a
-    second-stage stream that reads stored windows back, whose files need
-    not arrive in window order.
-    """
-
-    def __init__(self, schema: T.StructType, carried: Sequence[str], order: str = "window_start"):
-        self.schema = schema
-        self.carried = list(carried)
-        self.order = order
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.pending = handle.getListState("pending", self.schema)
-        carried = T.StructType([T.StructField(c, self.schema[c].dataType, True) for c in self.carried])
-        self.last = handle.getValueState("last_row", carried)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        names = [f.name for f in self.schema.fields]
-        waiting = [tuple(None if _missing(v) else v for v in rec) for rec in batch[names].itertuples(index=False, name=None)]
-        self.pending.appendList(waiting)
-        # One timer per hour of the batch, at its latest row: once the
-        # watermark passes it, those rows (and all before them) are final.
-        moments = pd.to_datetime(batch[self.order], utc=True)
-        for latest in moments.groupby(moments.dt.floor("h")).max():
-            self.handle.registerTimer(int(latest.value // 1_000_000))
-        return iter(())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        names = [f.name for f in self.schema.fields]
-        # Everything up to the watermark is final, not only this timer's rows:
-        # emitting it all at the first timer leaves little for the others to scan.
-        upto = max(expiredTimerInfo.getExpiryTimeInMs(), timerValues.getCurrentWatermarkInMs())
-        waiting = list(self.pending.get()) if self.pending.exists() else []
-        ready, later = [], []
-        for rec in waiting:
-            moment = pd.Timestamp(rec[names.index(self.order)])
-            if moment.tz is None:
-                moment = moment.tz_localize("UTC")
-            (ready if moment.value // 1_000_000 <= upto else later).append(tuple(rec))
-        if not ready:
-            return
-        self.pending.clear()
-        if later:
-            self.pending.put(later)
-        out = pd.DataFrame(ready, columns=names).sort_values(self.order, kind="stable").reset_index(drop=True)
-        before = self.last.get() if self.last.exists() else None
-        for i, c in enumerate(self.carried):
-            prev = out[c].astype(object).shift(1)
-            prev.iloc[0] = None if before is None else before[i]
-            out["prev_" + c] = prev.where(pd.notna(prev), None)
-        tail = out.iloc[-1]
-        self.last.update(tuple(None if _missing(tail[c]) else tail[c] for c in self.carried))
-        yield out
-
-    def close(self) -> None:
-        pass
-
-
-def _missing(v) -> bool:
-    try:
-        return bool(pd.isna(v))
-    except (TypeError, ValueError):
-        return False
-
-
-def ordered_previous_stream(rows: DataFrame, cols: Sequence[str], order: str = "window_start") -> DataFrame:
-    """Rows of a watermarked stream (watermark on ``order``) emitted in order with previous values.
-
-    One series (no key): the state holds the rows still waiting for the
-    watermark, which the watermark delay bounds, and the last emitted values.
-    """
-    spark = rows.sparkSession
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    use_rocksdb(spark)
-    keyed = rows.withColumn("_series", F.lit(0))
-    schema = rows.schema
-    out_schema = T.StructType(
-        list(schema.fields) + [T.StructField("prev_" + c, schema[c].dataType, True) for c in cols]
-    )
-    return keyed.groupBy("_series").transformWithStateInPandas(
-        statefulProcessor=OrderedPrevious(schema, cols, order),
-        outputStructType=out_schema,
-        outputMode="Append",
-        timeMode="EventTime",
-    )

@@ -3,8 +3,7 @@
 A streaming aggregate emits a window only once the watermark has passed
 it, and a bounded replay stops without moving the watermark past the last
 windows. The producer of a replay therefore finishes it with one
-end-of-input record: a valid trade of a reserved key, stamped far in the
-future. It pushes the watermark past every open window, so the last windows
+end-of-input record: a valid trade of a reserved key, stamped after the newest trade. It pushes the watermark past every open window, so the last windows
 of every instrument are emitted; its own window never closes, so it never
 appears in a report. Do not send it to a live stream, whose watermark would
 then stay in the future.
@@ -18,32 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickstream.sources.tables import TICK_RECORDS_SCHEMA
 
-# Reserved key, shard and time of the end-of-input record (a time that
-# pandas can still hold, as the stateful steps see rows as pandas frames).
+# Reserved key and shard of the end-of-input record.
 END_KEY = "~end-of-input"
 END_SHARD = "~end-of-input"
-END_TIME = datetime.datetime(2200, 1, 1, 0, 0, 0, tzinfo=datetime.timezone.utc)
 
 
-def end_of_input_record(spark: SparkSession) -> DataFrame:
-    """The one-row record that closes every window of a bounded replay."""
-    payload = END_TIME.strftime("%Y-%m-%d %H:%M:%S").encode("utf-8") + b",0,0"
-    row = (END_SHARD, "0", END_TIME, END_KEY, bytearray(payload))
-    return spark.createDataFrame([row], TICK_RECORDS_SCHEMA)
+def closing_time(newest: datetime.datetime) -> datetime.datetime:
+    """A time that closes every window up to a day long that holds ``newest`` or an earlier trade."""
+    return newest.replace(microsecond=0) + datetime.timedelta(days=2)
 
 
-def end_of_input_line() -> str:
-    """The trade line that closes a bounded replay of trade files."""
-    return END_TIME.strftime("%d/%m/%Y,%H:%M:%S") + ",0,0"
-
+def end_of_input_record(spark: SparkSession, newest: datetime.datetime) -> DataFrame:
+    """The one-row record that closes every window of a bounded replay whose newest trade is at ``newest`` (UTC)."""
+    end = closing_time(newest)
+    payload = end.isoformat(sep=" ", timespec="seconds")[:19].encode("utf-8") + b",0,0"
+    return spark.createDataFrame([(END_SHARD, "0", end, END_KEY, bytearray(payload))], TICK_RECORDS_SCHEMA)
 
-# Folder (instrument) of the file that holds the end-of-input line.
-END_FOLDER = END_KEY
 
-
-def end_of_input_window(spark: SparkSession, schema) -> DataFrame:
-    """A stored-window row far in the future that closes a replay of stored windows."""
-    row = {f.name: None for f in schema.fields}
-    row["window_start"] = END_TIME
-    row["window_end"] = END_TIME
-    return spark.createDataFrame([tuple(row[f.name] for f in schema.fields)], schema)
+def end_of_input_line(newest: datetime.datetime) -> str:
+    """The trade line that closes a bounded replay of trade files."""
+    return closing_time(newest).strftime("%d/%m/%Y,%H:%M:%S") + ",0,0"
