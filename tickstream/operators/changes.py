@@ -171,3 +171,24 @@ def fire_ratio_alerts(with_prev: DataFrame, threshold: float, keys=("symbol",))
 def previous_average(stats: DataFrame, keys: Sequence[str] = (), segment: str | None = None) -> DataFrame:
     """Window statistics with the previous window's ``avg_trade_value`` beside them."""
     return with_previous(stats, ["avg_trade_value"], keys=keys, segment=segment)
+
+
+def ratio_alert_settings(
+    trades: DataFrame, minutes: Sequence[int] = (1, 5, 15, 60), thresholds: Sequence[int] = (5, 25, 70, 100), time_col: str = "ts"
+) -> DataFrame:
+    """How often the ratio alert would fire per symbol for each window size (in minutes) and threshold (percent).
+
+    Trades are summed once, per minute; exact sums of minutes add up to those of all larger windows.
+    """
+    per_minute = B.bars(trades, "1 minute", [*B.sum_parts("price"), B.long_sum("volume").alias("sum_volume")], time_col=time_col)
+    sizes = per_minute.withColumn("window_minutes", F.explode(F.array(*map(F.lit, minutes))))
+    number = F.floor(F.unix_seconds("window_start") / (F.col("window_minutes") * 60))
+    bars = sizes.groupBy("symbol", "window_minutes", number.alias("number")).agg(*B.added_parts(), F.sum("sum_volume").alias("sum_volume"))
+    ratios = bars.select("symbol", "window_minutes", "number", F.try_divide(B.parts_total(), F.col("sum_volume")).alias("ratio"))
+    both = with_previous(ratios, ["ratio"], ["symbol", "window_minutes"], "number")
+    # Null where there is nothing to compare with.
+    moved = F.abs(pct_change(F.col("ratio"), F.col("prev_ratio")))
+    counts = [F.count_if(moved > t).alias(f"over_{t}") for t in thresholds]
+    found = both.groupBy("symbol", "window_minutes").agg(F.count("*").alias("bars"), F.count(moved).alias("comparisons"), *counts)
+    each = F.explode(F.array(*(F.struct(F.lit(t).alias("threshold"), F.col(f"over_{t}").alias("alerts")) for t in thresholds)))
+    return found.withColumn("at", each).select("symbol", "window_minutes", "at.threshold", "bars", "comparisons", "at.alerts")

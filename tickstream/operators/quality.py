@@ -115,13 +115,10 @@ def redelivery_report(records: DataFrame) -> DataFrame:
     )
 
 
-def late_record_report(
-    valid_records: DataFrame, delay_seconds: float = 5.0, segment: str = ARRIVAL_SEGMENT
-) -> DataFrame:
-    """Valid records whose trade time lags the newest trade time seen before them.
+def with_newest_seen(valid_records: DataFrame, segment: str = ARRIVAL_SEGMENT) -> DataFrame:
+    """Add ``max_seen``, the newest trade time among all records that arrived strictly earlier.
 
-    Order is arrival time, then shard and sequence number. ``max_seen`` is the
-    largest trade time among strictly earlier records. The order is cut into
+    Order is arrival time, then shard and sequence number. It is cut into
     arrival-time segments: a running maximum runs inside each segment in
     parallel, and each segment starts from the maximum of all earlier
     segments, found over one row per segment.
@@ -139,15 +136,21 @@ def late_record_report(
     before = Window.orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_seg.select("_seg", F.max("_seg_max").over(before).alias("_carry"))
     joined = running.join(carry, "_seg", "left")
-    max_seen = F.greatest(F.col("_in"), F.col("_carry"))
-    out = joined.select(
+    return joined.select(*valid_records.columns, F.greatest(F.col("_in"), F.col("_carry")).alias("max_seen"))
+
+
+def late_record_report(
+    valid_records: DataFrame, delay_seconds: float = 5.0, segment: str = ARRIVAL_SEGMENT
+) -> DataFrame:
+    """Valid records whose trade time lags the newest trade time seen before them."""
+    out = with_newest_seen(valid_records, segment).select(
         "shard_id",
         "sequence_number",
         "symbol",
         "trade_ts",
         "arrival_time",
-        max_seen.alias("max_seen"),
-        seconds_between(max_seen, F.col("trade_ts")).alias("lag_seconds"),
+        "max_seen",
+        seconds_between(F.col("max_seen"), F.col("trade_ts")).alias("lag_seconds"),
     )
     return out.where(F.col("lag_seconds") > delay_seconds)
 
@@ -223,3 +226,35 @@ def file_stream_bar_reconciliation(line_trades: DataFrame, record_trades: DataFr
         "line_max_price",
         "record_max_price",
     )
+
+
+def gap_report(trades: DataFrame, sessions: DataFrame, time_col: str = "trade_ts") -> DataFrame:
+    """Per symbol and trading day: minutes of the session without a trade, and the longest run of them.
+
+    ``sessions``: trade_date, open_time, close_time. The minutes counted lie wholly inside the session. Each symbol that ever trades has a row
+    for every day. Trades shrink to one row per symbol and minute before anything else, so a day of a symbol is at most as many rows as it has
+    minutes, and gaps are the steps between neighbours.
+    """
+    minute = F.floor(F.unix_seconds(time_col) / 60)
+    traded = trades.select("symbol", minute.alias("minute")).distinct()
+    first, end = F.ceil(F.unix_micros("open_time") / 60_000_000), F.floor(F.unix_micros("close_time") / 60_000_000)
+    days = sessions.select("trade_date", first.alias("first"), end.alias("end")).distinct()
+    days = days.withColumn("end", F.greatest("first", "end"))
+    # The report itself has a row for each pair of these; the calendar has one row a day.
+    closing = traded.select("symbol").distinct().crossJoin(days).withColumn("minute", F.col("end"))
+    inside = traded.join(F.broadcast(days), (F.col("minute") >= F.col("first")) & (F.col("minute") < F.col("end")))
+    order = Window.partitionBy("symbol", "trade_date").orderBy("minute")
+    before = F.coalesce(F.lag("minute").over(order), F.col("first") - 1)
+    steps = inside.select(closing.columns).union(closing).select("*", (before + 1).alias("start"), (F.col("minute") - before - 1).alias("gap"))
+    longest = F.max(F.struct("gap", (-F.col("start")).alias("start")))
+    found = steps.groupBy("symbol", "trade_date").agg(
+        F.max(F.col("end") - F.col("first")).alias("session_minutes"), F.sum("gap").alias("gap_minutes"), longest.alias("longest")
+    )
+    return found.select(
+        "symbol",
+        "trade_date",
+        "session_minutes",
+        "gap_minutes",
+        F.col("longest.gap").alias("longest_gap_minutes"),
+        F.when(F.col("longest.gap") > 0, F.timestamp_seconds(-F.col("longest.start") * 60)).alias("longest_gap_start"),
+    )

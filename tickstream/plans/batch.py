@@ -24,8 +24,11 @@ from tickstream.operators import changes as C
 from tickstream.operators import ingest as I
 from tickstream.operators import quality as Q
 from tickstream.operators import render as R
+from tickstream.plans import archive as AR
+from tickstream.plans import corrections as COR
 from tickstream.plans import publish as PUB
-from tickstream.session import run_dir, use_utc
+from tickstream.plans.file_job import archive_lines
+from tickstream.session import home_dir, run_dir, use_utc
 from tickstream.sinks import files as S
 from tickstream.sources import tables as T
 
@@ -262,6 +265,22 @@ def ratio_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.ratio_alerts(line_trades(spark, data_dir), RATIO_WINDOW, RATIO_THRESHOLD)
 
 
+def ratio_alert_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often ratio alerts would fire for several window sizes and thresholds."""
+    return C.ratio_alert_settings(line_trades(spark, data_dir))
+
+
+def late_trade_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct stored 5-minute totals for trades that came after their window had closed; return those windows."""
+    out = run_dir(spark, "late_trade_corrections")
+    COR.on_time_and_complete_totals(record_trades(spark, data_dir), STREAM_TOTALS_WINDOW).write.parquet(f"{out}/compared")
+    compared = spark.read.parquet(f"{out}/compared")
+    late = compared.where("late_trades > 0")
+    COR.store_on_time_totals(compared, f"{out}/totals")
+    COR.correct_totals(spark, f"{out}/totals", late, 1)
+    return late.drop("on_time_trades")
+
+
 def previous_window_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged 10-second statistics with the previous window's average."""
     return C.previous_average(staged_statistics(staged_ticks(spark, data_dir)))
@@ -307,6 +326,12 @@ def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.late_record_report(record_trades(spark, data_dir))
 
 
+def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes of each trading session without a trade, per instrument, and the longest such gap."""
+    sessions = T.read_trading_hours(spark, T.table_path(data_dir, "trading_hours"))
+    return Q.gap_report(record_trades(spark, data_dir, distinct=False), sessions)
+
+
 def arrival_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate arrival-delay quantiles per instrument and day."""
     return Q.arrival_latency_quantiles(record_trades(spark, data_dir))
@@ -341,13 +366,16 @@ def ratio_alert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_parsed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dump parsed trades as comma-joined lines into an archive folder, replacing the last one."""
-    from tickstream.plans.file_job import archive_lines, write_archive
+    """Dump parsed trades as comma-joined lines into the archive folder, replacing the last archive."""
+    trades = line_trades(spark, data_dir)
+    AR.replace_archive(trades, home_dir(spark, "trade_archive"))
+    return archive_lines(trades)
+
 
-    archive = os.path.join(run_dir(spark, "archive_parsed_trades"), "archive")
-    rows = archive_lines(line_trades(spark, data_dir))
-    write_archive(rows, archive)
-    return rows
+def restore_trade_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the archive of the last run and read the trades back from its text."""
+    archive_parsed_trades(spark, data_dir)
+    return AR.restore_trades(spark, home_dir(spark, "trade_archive"))
 
 
 def register_trade_views(spark: SparkSession, data_dir: str) -> DataFrame:

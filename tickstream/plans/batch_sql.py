@@ -559,6 +559,64 @@ SELECT CAST(trade_ts AS DATE) AS trade_date, symbol, trade_ts, price, volume, sh
 
 REGISTER_TRADE_VIEWS_SQL = RECORD_WINDOW_STATISTICS_SQL
 
+RESTORE_TRADE_ARCHIVE_SQL = _with(LINES) + "\nSELECT symbol, ts, price, volume FROM line_trades"
+
+RATIO_ALERT_SETTINGS_SQL = _with(LINES) + f"""
+, sized AS (
+    SELECT symbol, m AS window_minutes, epoch_ms(ts) // (60000 * m) AS number, {EXACT_SUM} AS sum_price, {LONG_SUM} AS sum_volume
+    FROM line_trades, (SELECT unnest([1, 5, 15, 60]) AS m) GROUP BY 1, 2, 3
+),
+ratios AS (
+    SELECT *, CASE WHEN sum_volume <> 0 THEN sum_price / sum_volume END AS ratio FROM sized
+),
+compared AS (
+    SELECT *, LAG(ratio) OVER (PARTITION BY symbol, window_minutes ORDER BY number) AS prev_ratio FROM ratios
+)
+SELECT symbol, window_minutes, threshold, COUNT(*) AS bars,
+       COUNT(*) FILTER (ratio IS NOT NULL AND prev_ratio <> 0) AS comparisons,
+       COUNT(*) FILTER (prev_ratio <> 0 AND abs((ratio - prev_ratio) / prev_ratio * 100) > threshold) AS alerts
+FROM compared, (SELECT unnest([5, 25, 70, 100]) AS threshold) GROUP BY 1, 2, 3"""
+
+LATE_TRADE_CORRECTIONS_SQL = _with(RECORDS) + f"""
+, seen AS (
+    SELECT *, {_bucket("5 minutes", "trade_ts")} AS window_start,
+           MAX(trade_ts) OVER (ORDER BY arrival_time, shard_id, sequence_number
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_seen
+    FROM rec_trades
+),
+marked AS (
+    SELECT *, coalesce(max_seen >= window_start + INTERVAL '305 seconds', FALSE) AS late FROM seen
+)
+SELECT symbol, window_start, window_start + INTERVAL '5 minutes' AS window_end, COUNT(*) FILTER (late) AS late_trades,
+       CAST(SUM(CAST(price AS DECIMAL(38,10))) FILTER (NOT late) AS DOUBLE) AS on_time_sum_price, {EXACT_SUM} AS sum_price,
+       CAST(coalesce(SUM(volume) FILTER (NOT late), 0) AS BIGINT) AS on_time_sum_volume, {LONG_SUM} AS sum_volume
+FROM marked GROUP BY 1, 2 HAVING bool_or(late)"""
+
+# Every minute of every session is listed here, where the job only looks at minutes with trades.
+GAP_REPORT_SQL = _with(RECORDS) + """
+, sessions AS (
+    SELECT DISTINCT trade_date, timezone('UTC', open_time) AS open_time, timezone('UTC', close_time) AS close_time FROM trading_hours
+),
+minutes AS (
+    SELECT symbol, trade_date, unnest(generate_series(date_trunc('minute', open_time), close_time, INTERVAL '1 minute')) AS minute,
+           open_time, close_time
+    FROM sessions, (SELECT DISTINCT symbol FROM rec_trades)
+),
+marked AS (
+    SELECT m.symbol, trade_date, minute, t.minute IS NULL AS gap,
+           SUM(CASE WHEN t.minute IS NULL THEN 0 ELSE 1 END) OVER (PARTITION BY m.symbol, trade_date ORDER BY m.minute) AS run
+    FROM minutes m LEFT JOIN (SELECT DISTINCT symbol, date_trunc('minute', trade_ts) AS minute FROM rec_trades) t USING (symbol, minute)
+    WHERE m.minute >= open_time AND m.minute + INTERVAL '1 minute' <= close_time
+),
+runs AS (
+    SELECT symbol, trade_date, COUNT(*) AS session_minutes, COUNT(*) FILTER (gap) AS gap_minutes, MIN(minute) FILTER (gap) AS start
+    FROM marked GROUP BY symbol, trade_date, run
+)
+SELECT symbol, trade_date, CAST(SUM(session_minutes) AS BIGINT) AS session_minutes, CAST(SUM(gap_minutes) AS BIGINT) AS gap_minutes,
+       MAX(gap_minutes) AS longest_gap_minutes,
+       arg_max(start, (gap_minutes, -epoch(start))) FILTER (gap_minutes > 0) AS longest_gap_start
+FROM runs GROUP BY 1, 2"""
+
 # Query name to reference SQL.
 BATCH_SQL = {
     "load_trade_lines": LOAD_TRADE_LINES_SQL,
@@ -601,4 +659,8 @@ BATCH_SQL = {
     "file_trade_reports": FILE_TRADE_REPORTS_SQL,
     "partitioned_trade_table": PARTITIONED_TRADE_TABLE_SQL,
     "register_trade_views": REGISTER_TRADE_VIEWS_SQL,
+    "restore_trade_archive": RESTORE_TRADE_ARCHIVE_SQL,
+    "ratio_alert_settings": RATIO_ALERT_SETTINGS_SQL,
+    "late_trade_corrections": LATE_TRADE_CORRECTIONS_SQL,
+    "gap_report": GAP_REPORT_SQL,
 }

@@ -107,8 +107,3 @@ def archive_lines(trades: DataFrame) -> DataFrame:
         F.col("volume").cast("string"),
     )
     return trades.select("symbol", "ts", "price", "volume", line.alias("line"))
-
-
-def write_archive(rows: DataFrame, path: str) -> None:
-    """Write archive lines; a batch run replaces the previous archive in ``path``."""
-    S.write_text(rows, path, mode="overwrite")

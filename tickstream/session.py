@@ -43,3 +43,8 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return os.path.join(shared_dir(spark), "tickstream", job, uuid.uuid4().hex)
 
+
+
+def home_dir(spark: SparkSession, name: str) -> str:
+    """The folder under the shared one where every run of a job finds what the last one left."""
+    return os.path.join(shared_dir(spark), "tickstream", "tables", name)

@@ -41,6 +41,15 @@ STAGED_TICKS_SCHEMA = T.StructType(
     ]
 )
 
+# The exchange's trading hours, one row per trading day.
+TRADING_HOURS_SCHEMA = T.StructType(
+    [
+        T.StructField("trade_date", T.DateType()),
+        T.StructField("open_time", T.TimestampType()),
+        T.StructField("close_time", T.TimestampType()),
+    ]
+)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a data folder."""
@@ -75,3 +84,8 @@ def read_tick_records(spark: SparkSession, path: str) -> DataFrame:
 def read_staged_ticks(spark: SparkSession, path: str) -> DataFrame:
     """The staged trade table read back with its declared schema."""
     return spread(spark.read.schema(STAGED_TICKS_SCHEMA).parquet(path))
+
+
+def read_trading_hours(spark: SparkSession, path: str) -> DataFrame:
+    """The exchange's trading hours with their declared schema."""
+    return spark.read.schema(TRADING_HOURS_SCHEMA).parquet(path)
