@@ -3,7 +3,7 @@
 States stand for kinds of text and of words, such as a language. Each emits a symbol: one of the most
 frequent words, the end of a text, or a class of all other words by their last letters. Within its class a
 word has a share by its count over the training texts. Baum-Welch passes add up expected counts over
-all training texts; the scaled forward recursion gives the exact probability of each whole text.
+training texts from all partitions, first over a share of them and at last over all; the scaled forward recursion gives the exact probability of each whole text.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.llm.words import Words, hash_spans, steps, text_of, utf8, words_of
+from tickstream.llm.words import Words, hash_spans, mix, steps, text_of, utf8, words_of
 from tickstream.session import run_dir
 
 STATES = 12
@@ -28,9 +28,10 @@ CLASSES = 1 << 10
 CLASS_BYTES = 3
 #: Words whose counts every task gets, at most. The counts of all others are joined.
 SENT_WORDS = 1 << 17
-#: Passes over one row of encoded texts (about STEP_BYTES of text), whose result only starts the passes over all.
-FIRST_PASSES = 25
-PASSES = 2
+#: Shares of the training texts that passes see, and the most passes over each. Texts are chosen by a hash of their doc_id.
+SHARES = ((1 / 64, 20), (1 / 8, 8), (1.0, 8))
+#: Passes over a share end when the log10 probability of a token rises by less than this.
+LEAST_GAIN = 0.004
 #: Training cuts texts into runs of this many tokens and uses them all. Scores never cut.
 RUN = 256
 SMOOTHING = 0.05
@@ -200,8 +201,8 @@ def log_likelihood(symbols: np.ndarray, sizes: np.ndarray, model: Model) -> np.n
     return out
 
 
-def expected_counts(symbols: np.ndarray, sizes: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, moves and emissions (one Baum-Welch pass) over sequences."""
+def expected_counts(symbols: np.ndarray, sizes: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Expected starts, moves and emissions (one Baum-Welch pass) over sequences, and the log10 of their probability."""
     _, starts, reach = _by_length(symbols, sizes)
     forward, scales = [], []
     for t, n in enumerate(reach):
@@ -222,7 +223,8 @@ def expected_counts(symbols: np.ndarray, sizes: np.ndarray, model: Model) -> tup
     if kinds:
         kind, state = np.concatenate(kinds), np.concatenate(states)
         emitted = np.stack([np.bincount(kind, state[:, k], SYMBOLS) for k in range(STATES)])
-    return states[-1].sum(0) if states else np.zeros(STATES), moves * model.move, emitted
+    logs = float(sum(np.log10(x).sum() for x in scales))
+    return states[-1].sum(0) if states else np.zeros(STATES), moves * model.move, emitted, logs
 
 
 def _improved(start: np.ndarray, move: np.ndarray, emit: np.ndarray) -> Model:
@@ -233,10 +235,11 @@ def _improved(start: np.ndarray, move: np.ndarray, emit: np.ndarray) -> Model:
     return Model(start / start.sum(), move / move.sum(1, keepdims=True), np.ascontiguousarray((emit / emit.sum(1, keepdims=True)).T))
 
 
-def _runs(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    """The training texts of a row of ENCODED, cut into runs."""
+def _runs(row: dict, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """The training texts of a row of ENCODED that belong to a share of all, cut into runs."""
     symbols, sizes = np.frombuffer(row["symbols"], "<u2").astype(np.int64), np.array(row["sizes"])
-    taught = np.array(row["training"], bool)
+    chance = mix(np.array(row["doc_ids"], np.int64).view(np.uint64)) / 2.0**64
+    taught = np.array(row["training"], bool) & ((chance < share) | (share >= 1))
     symbols, sizes = symbols[np.repeat(taught, sizes)], sizes[taught]
     n_runs = -(-sizes // RUN)
     out = np.full(n_runs.sum(), RUN)
@@ -244,34 +247,45 @@ def _runs(row: dict) -> tuple[np.ndarray, np.ndarray]:
     return symbols, out
 
 
-def _learn(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
-    sums = np.zeros((SYMBOLS + 1 + STATES, STATES))
+def _learn(batches: Iterator[pa.RecordBatch], model: Model, share: float) -> Iterator[pa.RecordBatch]:
+    sums = np.zeros((SYMBOLS + 1 + STATES + 1, STATES))
     for batch in batches:
         for row in batch.to_pylist():
-            start, move, emit = expected_counts(*_runs(row), model)
-            sums += np.concatenate((emit.T, start[None], move))
+            symbols, sizes = _runs(row, share)
+            if len(sizes):
+                start, move, emit, logs = expected_counts(symbols, sizes, model)
+                sums[:-1] += np.concatenate((emit.T, start[None], move))
+                sums[-1, :2] += logs, len(symbols)
     held = np.flatnonzero(sums.any(1))
     yield pa.RecordBatch.from_arrays([pa.array(held), *map(pa.array, sums[held].T)], ["place", *(f"s{k}" for k in range(STATES))])
 
 
 def train(encoded: DataFrame) -> Model:
-    """Train on every training text of ENCODED rows. A row for each symbol and state reaches the driver."""
+    """Train on the training texts of ENCODED rows. A row for each symbol and state reaches the driver.
+
+    Which texts a pass sees depends on their doc_id alone, so the order of the input doesn't matter.
+    """
     random = np.random.Generator(np.random.PCG64(7))
-    rows = encoded.where(F.exists("training", lambda x: x)).select("symbols", "sizes", "training").limit(1).collect()
     model = _improved(
         np.ones(STATES), np.eye(STATES) * 20 * STATES + 1, random.gamma(1.0, size=(STATES, SYMBOLS))
     )
-    for k in range(FIRST_PASSES if rows else 0):
-        symbols, sizes = zip(*(_runs(row.asDict()) for row in rows), strict=True)
-        model = _improved(*expected_counts(np.concatenate(symbols), np.concatenate(sizes), model))
     columns = [f"s{k}" for k in range(STATES)]
     schema = "place long, " + ", ".join(f"{x} double" for x in columns)
-    for _ in range(PASSES):
-        parts = encoded.select("symbols", "sizes", "training").mapInArrow(partial(_learn, model=model), schema)
-        found = parts.groupBy("place").agg(*(F.sum(x).alias(x) for x in columns)).toPandas()
-        sums = np.zeros((SYMBOLS + 1 + STATES, STATES))
-        sums[found["place"].to_numpy(np.int64)] = found[columns].to_numpy(float)
-        model = _improved(sums[SYMBOLS], sums[SYMBOLS + 1 :], sums[:SYMBOLS].T)
+    texts = encoded.select("doc_ids", "symbols", "sizes", "training")
+    for share, most in SHARES:
+        before = -np.inf
+        for _ in range(most):
+            parts = texts.mapInArrow(partial(_learn, model=model, share=share), schema)
+            found = parts.groupBy("place").agg(*(F.sum(x).alias(x) for x in columns)).toPandas()
+            sums = np.zeros((SYMBOLS + 1 + STATES + 1, STATES))
+            sums[found["place"].to_numpy(np.int64)] = found[columns].to_numpy(float)
+            logs, n_tokens = sums[-1, :2]
+            if not n_tokens:
+                break
+            model = _improved(sums[SYMBOLS], sums[SYMBOLS + 1 : -1], sums[:SYMBOLS].T)
+            if logs / n_tokens - before < LEAST_GAIN:
+                break
+            before = logs / n_tokens
     return model
 
 

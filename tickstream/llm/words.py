@@ -7,6 +7,7 @@ word. A word's hash depends on its bytes alone, the same in every task and run.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,6 +21,9 @@ STEP_BYTES = 1 << 22
 #: Text bytes that are hashed at once.
 BLOCK_BYTES = 1 << 20
 
+#: Spans from this length on are hashed by a standard hash: for long ones of few letters, sums of powers can be equal.
+LONG_BYTES = 256
+
 _FACTOR = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20_240_601)).integers(1, 2**64, 256, dtype=np.uint64)
 
@@ -105,6 +109,9 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: n
         back = _powers(len(block), pow(_FACTOR, -1, 2**64))[first]
         out[at:end] = (sums[ends[at:end] - low] - sums[first]) * back
         at = end
+    for k in np.flatnonzero(ends - starts >= LONG_BYTES):
+        digest = hashlib.blake2b(values[data[starts[k] : ends[k]]].tobytes(), digest_size=8).digest()
+        out[k] = int.from_bytes(digest, "little")
     return mix(out)
 
 
