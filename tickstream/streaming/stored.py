@@ -31,9 +31,13 @@ def day_of(time: str) -> Column:
 
 
 def write_piece(rows: DataFrame, path: str, batch_id: int, part: str, within: Sequence[str] = (), fmt: str = "parquet") -> None:
-    """Write a batch's piece of every period that ``rows`` has in column ``part``, in a folder for each value of ``within``."""
+    """Write a batch's piece of every period that ``rows`` has in column ``part``, in a folder for each value of ``within``.
+
+    Rows of a period go to as few tasks as their size allows, so a piece is not cut into a file for each task.
+    """
     (
-        rows.withColumn("batch", F.lit(batch_id).cast("long"))
+        rows.hint("rebalance", *within, part)
+        .withColumn("batch", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .format(fmt)
         .option("partitionOverwriteMode", "dynamic")
