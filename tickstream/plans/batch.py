@@ -14,6 +14,7 @@ original, so it cannot change those measures, and the shuffle is saved.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -387,8 +388,12 @@ def register_trade_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partitioned_trade_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write valid record trades partitioned by trade date and return the table's content."""
-    path = os.path.join(run_dir(spark, "partitioned_trade_table"), "trades")
+    """Write valid record trades to a table partitioned by trade date and return the table's content.
+
+    Every run over the same input folder writes to the same table and replaces only the dates that it has trades of.
+    """
+    source = hashlib.sha256(os.path.normpath(data_dir).encode()).hexdigest()[:16]
+    path = os.path.join(home_dir(spark, "trades_by_date"), source)
     rows = record_trades(spark, data_dir).select(
         F.to_date("trade_ts").alias("trade_date"),
         "symbol",

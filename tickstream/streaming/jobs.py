@@ -27,7 +27,6 @@ import os
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T_
@@ -41,6 +40,7 @@ from tickstream.operators import ingest as I
 from tickstream.session import use_utc
 from tickstream.sinks import files as S
 from tickstream.sources import tables as T
+from tickstream.streaming import finished
 from tickstream.streaming import revised
 from tickstream.streaming.previous import with_previous_stream
 from tickstream.streaming.stored import first_deliveries
@@ -343,11 +343,12 @@ def start_clean_records(records: DataFrame, out_dir: str, checkpoint: str, **tri
     return start_each(records, each, checkpoint, **trigger)
 
 
-def start_stream_reports(records: DataFrame, out_dir: str, **trigger) -> StreamingQuery:
+def start_stream_reports(records: DataFrame, out_dir: str, since=None, **trigger) -> StreamingQuery:
     """The stream job: change report, 5-minute price alert and 5-minute totals from one query that parses each record once.
 
     Keeps what :func:`start_clean_records` does in ``out_dir/records`` and the reports, which late trades revise, in ``out_dir``
-    (:mod:`tickstream.streaming.revised`); read them with ``revised.read_reports``.
+    (:mod:`tickstream.streaming.revised`); read them with ``revised.read_reports``. To go on where stored history ends, call ``revised.load_history``
+    first and pass its end (a UTC time) as ``since``: only trades from then on count in the reports.
     """
     records_dir = os.path.join(out_dir, "records")
     write = split_writer(os.path.join(records_dir, "trades"), os.path.join(records_dir, "quarantine"))
@@ -356,6 +357,8 @@ def start_stream_reports(records: DataFrame, out_dir: str, **trigger) -> Streami
         with first_deliveries(batch, batch_id, os.path.join(records_dir, "delivered")) as new:
             write(I.parse_records(new), f"batch={batch_id}")
         trades = batch.sparkSession.read.parquet(os.path.join(records_dir, "trades", f"batch={batch_id}"))
+        if since is not None:
+            trades = trades.where(F.col("trade_ts") >= F.lit(since).cast("timestamp"))
         revised.revise_reports(trades, batch_id, out_dir, "trade_ts")
 
     return start_each(records, each, os.path.join(out_dir, "_checkpoint"), **trigger)
@@ -427,10 +430,10 @@ def statistics_table_writer(table_dir: str, finished_dir: str) -> Callable[[Data
 
     An hour of the table is finished once a window ending at least one
     minute after the hour has been emitted (emitted windows are closed, so
-    the watermark has passed them). Each batch records the hours it wrote
-    and its newest window end under ``finished_dir/_seen``, and lists the
-    hours it finished, once each, under ``finished_dir/hours``. All three
-    outputs live in per-batch folders that a repeated batch overwrites.
+    the watermark has passed them). Each batch lists the hours it finished,
+    once each, under ``finished_dir/hours``, and leaves its progress for the
+    next one (:mod:`tickstream.streaming.finished`). All outputs live in
+    per-batch folders that a repeated batch overwrites.
     """
 
     def write(batch: DataFrame, folder: str) -> None:
@@ -440,27 +443,14 @@ def statistics_table_writer(table_dir: str, finished_dir: str) -> Callable[[Data
         try:
             batch.write.mode("overwrite").parquet(folder)
             S.write_csv_table(batch, os.path.join(table_dir, part), STATS_TABLE_SCHEMA, mode="overwrite")
-            seen = batch.groupBy(F.date_trunc("hour", "window_start").alias("hour")).agg(
-                F.max("window_end").alias("newest")
-            )
-            seen.write.mode("overwrite").parquet(os.path.join(finished_dir, "_seen", part))
+            hours, newest = finished.hours_in(batch, "window_start", F.col("window_end"))
         finally:
             batch.unpersist()
-        seen_all = spark.read.parquet(os.path.join(finished_dir, "_seen")).select("hour", "newest")
-        limit = seen_all.agg(F.max("newest")).first()[0]
-        if limit is None:
-            return
-        delay = F.expr(f"INTERVAL 1 HOUR + INTERVAL {FINISH_DELAY_SECONDS} SECONDS")
-        done = seen_all.select("hour").distinct().where(F.col("hour") + delay <= F.lit(limit))
-        hours_dir = os.path.join(finished_dir, "hours")
-        try:
-            marked = spark.read.parquet(hours_dir)
-        except AnalysisException:
-            marked = None  # no hour has been marked yet
-        if marked is not None:
-            earlier = marked.where(F.col("batch") != int(part.split("=")[1])).select("hour")
-            done = done.join(earlier, "hour", "left_anti")
-        done.write.mode("overwrite").parquet(os.path.join(hours_dir, part))
+        progress = os.path.join(finished_dir, "progress")
+        done, _ = finished.finish_hours(spark, progress, int(part.split("=")[1]), hours, newest, FINISH_DELAY_SECONDS)
+        ends = spark.createDataFrame([(end,) for end in done.values()], "end long")
+        start = F.timestamp_micros("end") - F.expr("INTERVAL 1 HOUR")
+        ends.select(start.alias("hour")).write.mode("overwrite").parquet(os.path.join(finished_dir, "hours", part))
 
     return write
 
@@ -491,6 +481,20 @@ def start_statistics_table(
     )
 
 
+def start_finished_statistics(records: DataFrame, out_dir: str, **trigger) -> StreamingQuery:
+    """Keep the 10-second statistics of a record stream by hour, each hour stored once it is final.
+
+    Read the hours with ``finished.finished_hours`` and their rows with ``finished.finished_statistics``.
+    """
+    if not trigger.get("available_now"):
+        trigger.setdefault("interval", TABLE_INTERVAL)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        finished.store_finished_statistics(batch, batch_id, out_dir)
+
+    return start_each(records, each, os.path.join(out_dir, "_checkpoint"), **trigger)
+
+
 # ---------------------------------------------------------------- staged table and second stage
 
 

@@ -25,6 +25,8 @@ from tickstream.streaming import stored as ST
 CHANGE_SIZE = "1 minute"
 ALERT_SIZE = "5 minutes"
 ALERT_THRESHOLD = 5.0
+#: Batch number of trades from before the stream; those of the stream begin at 0.
+HISTORY = -1
 REPORT_ROWS = T.StructType().add("symbol", "string").add("window_start", "timestamp").add("line", "string")
 
 
@@ -102,6 +104,32 @@ def _report_lines(minutes: DataFrame, fives: DataFrame, ends: DataFrame) -> Data
     return union.withColumn("day", ST.day_of("window_start"))
 
 
+def _add_bars(new: DataFrame, batch_id: int, out_dir: str) -> tuple[DataFrame, list[str]]:
+    """Store new minute bars; return what each day carries over from the one before, and the days whose report rows change."""
+    spark, bars_dir = new.sparkSession, os.path.join(out_dir, "bars")
+    touched = ST.periods_in(new, "day")
+    ST.write_piece(new, bars_dir, batch_id, "day")
+    here = ST.read_parts(spark, bars_dir, new.schema, "day", touched)
+    last = [F.max_by(c, "window_start").alias(c) for c in ("max_price", "max_volume")]
+    ends = add_up(here, CHANGE_SIZE).groupBy("symbol", "day").agg(*last)
+    five = add_up(here, ALERT_SIZE).groupBy("symbol", "day").agg(F.max_by("max_price", "window_start").alias("five_max_price"))
+    changed = new.select("symbol", "day").distinct()
+    return revise_ends(spark, os.path.join(out_dir, "ends"), ends.join(five, ["symbol", "day"]), batch_id, touched, ["symbol"], changed)
+
+
+def load_history(trades: DataFrame, out_dir: str, time_col: str = "ts") -> None:
+    """Store the bars of trades from before a stream starts, so that its first bars are compared with them.
+
+    Call it before the first start; again, with the same trades, it changes nothing. It writes no report rows.
+    """
+    new = minute_bars(trades, time_col).persist()
+    try:
+        if not new.isEmpty():
+            _add_bars(new, HISTORY, out_dir)
+    finally:
+        new.unpersist()
+
+
 def revise_reports(trades: DataFrame, batch_id: int, out_dir: str, time_col: str = "ts") -> None:
     """Add a batch of trades to the bars of ``out_dir`` and write the report rows that they change anew.
 
@@ -111,18 +139,9 @@ def revise_reports(trades: DataFrame, batch_id: int, out_dir: str, time_col: str
     spark, bars_dir = trades.sparkSession, os.path.join(out_dir, "bars")
     new = minute_bars(trades, time_col).persist()
     try:
-        touched = ST.periods_in(new, "day")
-        if not touched:
+        if new.isEmpty():
             return
-        ST.write_piece(new, bars_dir, batch_id, "day")
-        here = ST.read_parts(spark, bars_dir, new.schema, "day", touched)
-        last = [F.max_by(c, "window_start").alias(c) for c in ("max_price", "max_volume")]
-        ends = add_up(here, CHANGE_SIZE).groupBy("symbol", "day").agg(*last)
-        five = add_up(here, ALERT_SIZE).groupBy("symbol", "day").agg(F.max_by("max_price", "window_start").alias("five_max_price"))
-        changed = new.select("symbol", "day").distinct()
-        carried, days = revise_ends(
-            spark, os.path.join(out_dir, "ends"), ends.join(five, ["symbol", "day"]), batch_id, touched, ["symbol"], changed
-        )
+        carried, days = _add_bars(new, batch_id, out_dir)
         held = ST.read_parts(spark, bars_dir, new.schema, "day", days)
         lines = _report_lines(add_up(held, CHANGE_SIZE), add_up(held, ALERT_SIZE), carried)
         rows_dir = os.path.join(out_dir, "reports")
