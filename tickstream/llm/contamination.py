@@ -18,7 +18,8 @@ BROADCAST_BYTES = 64 << 20
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_END = ""
+#: Each document ends in one of this many marks, which no word equals; one alone would gather all documents in one task.
+_ENDS = 1024
 
 
 def words(text: str) -> Column:
@@ -29,10 +30,9 @@ def words(text: str) -> Column:
     return F.array_remove(F.split(lower, SEPARATORS), "")
 
 
-def _sent(side: DataFrame, size: Column) -> DataFrame:
-    """Mark a side for broadcast if its rows' sizes add up to little enough."""
-    total = side.agg(F.sum(size)).first()[0] or 0
-    return F.broadcast(side) if total <= BROADCAST_BYTES else side
+def _is_small(side: DataFrame, size: Column) -> bool:
+    """Whether the sizes of a side's rows add up to little enough for a broadcast."""
+    return (side.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def _anchors(documents: DataFrame, items: DataFrame) -> DataFrame:
@@ -44,9 +44,11 @@ def _anchors(documents: DataFrame, items: DataFrame) -> DataFrame:
     held = held.distinct().withColumn("item", F.xxhash64("item_id", "words"))
     places = held.select("item", F.posexplode("words").alias("at", "word"))
     vocabulary = places.select("word").distinct()
+    if _is_small(vocabulary, F.octet_length("word") + 40):
+        vocabulary = F.broadcast(vocabulary)
     counts = (
         documents.select(F.explode_outer(words("text")).alias("word"))
-        .join(_sent(vocabulary, F.octet_length("word") + 40), "word")
+        .join(vocabulary, "word")
         .groupBy("word")
         .agg(F.count("*").alias("n"))
     )
@@ -109,9 +111,9 @@ def find_items(documents: DataFrame, items: DataFrame) -> DataFrame:
     shared = documents.sparkSession.sparkContext.getCheckpointDir()
     anchors = _anchors(documents, items)
     anchors = anchors.checkpoint() if shared else anchors.cache()
-    # Each document ends in an empty word, which finds this row: so every document stays, with its number of words.
-    end = anchors.sparkSession.range(1).select(
-        F.lit(_END).alias("word"),
+    # The mark at a document's end finds one of these rows: so every document stays, with its number of words.
+    end = anchors.sparkSession.range(_ENDS).select(
+        F.concat(F.lit(" "), F.col("id")).alias("word"),
         F.lit(None).cast(anchors.schema["item_id"].dataType).alias("item_id"),
         F.lit(0).alias("least"),
         F.lit(None).cast("array<string>").alias("left"),
@@ -121,12 +123,20 @@ def find_items(documents: DataFrame, items: DataFrame) -> DataFrame:
     at = F.col("at")
     # The outer form spares a filter that would cut every text twice. What doesn't match drops out in the
     # aggregate and not in a filter, which Spark would move into the join and so copy the text for each word.
+    last = F.concat(F.lit(" "), F.pmod(F.xxhash64("doc_id"), F.lit(_ENDS)))
+    places = documents.select("doc_id", F.concat(words("text"), F.array(last)).alias("words"))
+    places = places.select("doc_id", "words", F.posexplode_outer("words").alias("at", "word"))
+    sides, near = anchors.unionByName(end), (_left("words", at), _right("words", at))
+    if _is_small(sides, size):
+        sides = F.broadcast(sides)
+    else:
+        # Both sides are shuffled, each word with its neighbours and not with the whole text.
+        places = places.select("doc_id", "at", "word", near[0].alias("near_left"), near[1].alias("near_right"))
+        near = (F.col("near_left"), F.col("near_right"))
     found = (
-        documents.select("doc_id", F.concat(words("text"), F.array(F.lit(_END))).alias("words"))
-        .select("doc_id", "words", F.posexplode_outer("words").alias("at", "word"))
-        .join(_sent(anchors.unionByName(end), size), "word")
-        .withColumn("before", _equal(_left("words", at), F.col("left")))
-        .withColumn("after", _equal(_right("words", at), F.col("right")))
+        places.join(sides, "word")
+        .withColumn("before", _equal(near[0], F.col("left")))
+        .withColumn("after", _equal(near[1], F.col("right")))
         .select("doc_id", "item_id", "least", "at", "before", "after")
     )
     hit = (F.col("least") > 0) & (F.col("before") + F.col("after") + 1 >= F.col("least"))
