@@ -1,8 +1,8 @@
 """Rules that reject documents unlike running text.
 
-Two kinds of rule apply. Fixed limits reject very short documents, documents that repeat
-themselves and those full of symbols, which hardly move the distances. For the rest, the shares of character classes and of common words are compared with
-those of each language, and a document far from all of them goes. Distances are Jensen-Shannon
+Two kinds of rule apply. Fixed limits reject very short documents and documents that repeat
+themselves. For the rest, the shares of character classes, of common words and of kinds of words (with a letter, with digits only,
+bare marks) are compared with those of each language, and a document far from all of them goes. Distances are Jensen-Shannon
 distances (square root of the divergence in bits, 0 to 1).
 """
 
@@ -28,18 +28,19 @@ COMMON_WORDS = {
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
-#: Symbols for every 100 words.
-MAX_SYMBOL_PERCENT = 10
 #: Distances are judged only in documents of this many words; shorter ones vary too much.
 MIN_JUDGED_WORDS = 50
 MAX_CHAR_DISTANCE = 0.3
 MAX_WORD_DISTANCE = 0.42
+MAX_KIND_DISTANCE = 0.2
 
 SYMBOLS = b"#*$%&|<>"
 #: Small letters, capitals, digits, sentence marks, white space, other ASCII, bytes of other characters.
 CHAR_CLASSES = 7
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-HISTOGRAMS = "char_counts array<long>, word_counts array<long>"
+#: Words with a letter, those with digits but no letter, and all others.
+WORD_KINDS = 3
+HISTOGRAMS = "char_counts array<long>, word_counts array<long>, kind_counts array<long>"
 
 
 def _classes() -> np.ndarray:
@@ -122,6 +123,20 @@ def histograms(texts: pa.Array, common: np.ndarray) -> tuple[np.ndarray, np.ndar
     return chars, np.bincount(owner * size + place, minlength=n * size).reshape(n, size)
 
 
+def word_kinds(texts: pa.Array) -> np.ndarray:
+    """Rows of counts by kind of word."""
+    data, _ = utf8(texts)
+    words = words_of(texts)
+
+    def hold(kinds: list[int]) -> np.ndarray:
+        seen = np.concatenate(([0], np.cumsum(np.isin(_classes(), kinds)[data])))
+        return seen[words.ends] > seen[words.starts]
+
+    kind = np.where(hold([0, 1, 6]), 0, np.where(hold([2]), 1, 2))
+    owner = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
+    return np.bincount(owner * WORD_KINDS + kind, minlength=len(texts) * WORD_KINDS).reshape(len(texts), WORD_KINDS)
+
+
 def distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     """Jensen-Shannon distance of each row of counts from a reference; 0 where a row is empty."""
     total = counts.sum(1, keepdims=True)
@@ -142,20 +157,21 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     common, sums = _common(), {}
     for batch in steps(batches):
         chars, words = histograms(batch.column("text"), common)
+        counts = (chars, words, word_kinds(batch.column("text")))
         langs = np.asarray(batch.column("lang").to_pylist(), object)
         judged = words.sum(1) >= MIN_JUDGED_WORDS
         for lang in COMMON_WORDS:
             held = judged & (langs == lang)
-            old = sums.get(lang, (0, 0))
-            sums[lang] = (old[0] + chars[held].sum(0), old[1] + words[held].sum(0))
+            old = sums.get(lang, (0, 0, 0))
+            sums[lang] = tuple(a + b[held].sum(0) for a, b in zip(old, counts, strict=True))
     if sums:
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(sums)), pa.array([x.tolist() for x, _ in sums.values()]), pa.array([x.tolist() for _, x in sums.values()])],
-            ["lang", "char_counts", "word_counts"],
+            [pa.array(list(sums)), *(pa.array([x[k].tolist() for x in sums.values()]) for k in range(3))],
+            ["lang", "char_counts", "word_counts", "kind_counts"],
         )
 
 
-def learn_references(documents: DataFrame) -> list[tuple[list[int], list[int]]]:
+def learn_references(documents: DataFrame) -> list[tuple[list[int], list[int], list[int]]]:
     """Histograms of each language of COMMON_WORDS, summed over all documents that carry its code.
 
     One row per language reaches the driver. Languages without a document of
@@ -164,14 +180,14 @@ def learn_references(documents: DataFrame) -> list[tuple[list[int], list[int]]]:
     held = documents.select("text", F.col("lang").cast("string").alias("lang"))
     parts = held.mapInArrow(_add_up, f"lang string, {HISTOGRAMS}")
     sums = (
-        parts.select("lang", F.posexplode(F.concat("char_counts", "word_counts")).alias("place", "n"))
+        parts.select("lang", F.posexplode(F.concat("char_counts", "word_counts", "kind_counts")).alias("place", "n"))
         .groupBy("lang", "place")
         .agg(F.sum("n").alias("n"))
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("place", "n"))).alias("counts"))
     )
     rows = [[x["n"] for x in row["counts"]] for row in sums.orderBy("lang").collect()]
-    return [(row[:CHAR_CLASSES], row[CHAR_CLASSES:]) for row in rows if sum(row)]
+    return [(row[:CHAR_CLASSES], row[CHAR_CLASSES:-WORD_KINDS], row[-WORD_KINDS:]) for row in rows if sum(row)]
 
 
 def _judge(batches: Iterator[pa.RecordBatch], references: list) -> Iterator[pa.RecordBatch]:
@@ -180,16 +196,16 @@ def _judge(batches: Iterator[pa.RecordBatch], references: list) -> Iterator[pa.R
         texts = batch.column("text")
         out = measure(texts)
         chars, words = histograms(texts, common)
-        far = [np.zeros(len(texts))] * 2
+        far = [np.zeros(len(texts))] * 3
         if references:
             far = [
                 np.min([distance(counts, np.asarray(reference[k])) for reference in references], 0)
-                for k, counts in enumerate((chars, words))
+                for k, counts in enumerate((chars, words, word_kinds(texts)))
             ]
         out["base_failed"] = _base_failed(out["n_words"], out["n_repeat_words"])
-        unlike = (out["n_words"] >= MIN_JUDGED_WORDS) & ((far[0] > MAX_CHAR_DISTANCE) | (far[1] > MAX_WORD_DISTANCE))
-        unlike |= 100 * out["n_symbols"] > MAX_SYMBOL_PERCENT * out["n_words"]
-        out |= {"kept": ~out["base_failed"] & ~unlike, "char_distance": far[0], "word_distance": far[1]}
+        limits = (MAX_CHAR_DISTANCE, MAX_WORD_DISTANCE, MAX_KIND_DISTANCE)
+        unlike = (out["n_words"] >= MIN_JUDGED_WORDS) & np.any([x > limit for x, limit in zip(far, limits, strict=True)], 0)
+        out |= {"kept": ~out["base_failed"] & ~unlike, "char_distance": far[0], "word_distance": far[1], "kind_distance": far[2]}
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, out.values())], ["doc_id", *out])
 
 
@@ -198,7 +214,7 @@ def judge_documents(documents: DataFrame, references: list | None = None) -> Dat
 
     documents: doc_id, text and, to learn references, lang; other columns are ignored.
     references: from learn_references; learned from these documents when not given.
-    Returns doc_id, the counts of MEASURES, base_failed, kept, char_distance, word_distance.
+    Returns doc_id, the counts of MEASURES, base_failed, kept, char_distance, word_distance, kind_distance.
     A null text counts as empty; it has no words and fails. Repeated rows are judged each. With no
     reference only the fixed limits apply.
     """
@@ -206,5 +222,5 @@ def judge_documents(documents: DataFrame, references: list | None = None) -> Dat
         references = learn_references(documents)
     return documents.select("doc_id", "text").mapInArrow(
         partial(_judge, references=references),
-        f"doc_id long, {MEASURES}, base_failed boolean, kept boolean, char_distance double, word_distance double",
+        f"doc_id long, {MEASURES}, base_failed boolean, kept boolean, char_distance double, word_distance double, kind_distance double",
     )
