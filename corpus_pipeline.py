@@ -30,12 +30,12 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that an earlier document holds; documents of which nothing is left go."""
-    cut = repeated_passages.remove_repeated_passages(docs).where("n_removed < n_words")
-    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    joined = docs.join(cut.select("doc_id", "n_removed", "kept"), "doc_id")
+    """Cut passages that an earlier document holds, and keep the line breaks of the rest; documents of which nothing is left go."""
+    cut = repeated_passages.remove_repeated_passages(docs, layout=True).where("n_removed < n_words")
+    text = F.when(F.col("cut.n_removed") > 0, F.col("cut.kept")).otherwise(F.col("docs.text"))
+    joined = docs.alias("docs").join(cut.alias("cut"), F.col("docs.doc_id") == F.col("cut.doc_id"))
     new = {"text": text, "n_chars": F.char_length(text).cast("long")}
-    return joined.select(*(new[x].alias(x) if x in new else F.col(x) for x in docs.columns))
+    return joined.select(*(new[x].alias(x) if x in new else F.col(f"docs.`{x}`") for x in docs.columns))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -70,6 +70,14 @@ def test_repeated_passages(documents):
         assert row["kept"] == " ".join(x for k, x in enumerate(held) if k not in gone)
 
 
+def test_cut_texts_keep_their_layout(spark):
+    passage = "\n".join(f"p{k}" for k in range(20))
+    rows = [(1, f"\n{passage} x"), (2, f"ä b\n\n{passage}\n  c\td \n"), (3, passage), (4, f"{passage} e {passage}\n"), (5, None), (6, " a\n b ")]
+    found = by_id(repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), layout=True))
+    assert [found[k]["kept"] for k in range(1, 7)] == [rows[0][1], "ä b\n\n\n  c\td \n", "", " e \n", "", " a\n b "]
+    assert [found[k]["n_removed"] for k in range(1, 7)] == [0, 20, 20, 40, 0, 0]
+
+
 def test_near_duplicates(documents, monkeypatch):
     expected = {0: 0, 10: 0, 20: 0, 80: 70, 100: 100, 110: 110}
     for part in (near_duplicates.PART, 1):
@@ -117,11 +125,19 @@ def test_text_cut_up_by_symbols_is_rejected(spark):
     """The same made-up prose is kept as it is, and not with a bar after every second word."""
     words = prose(200).split()
     cut = " | ".join(" ".join(words[k : k + 2]) for k in range(0, 200, 2))
-    texts = spark.createDataFrame([(1, " ".join(words)), (2, cut)], "doc_id long, text string")
-    assert {k: row["kept"] for k, row in by_id(quality_rules.judge_documents(texts, references=[])).items()} == {1: True, 2: False}
-
-
-def test_contamination(spark, documents):
+    # Prices with a sign of currency are no such symbols, and a short text is not judged by its distances.
+    priced = " ".join([*words[:60], *("for $5",) * 4, *words[60:70]])
+    rows = [(1, " ".join(words)), (2, cut), (3, priced), (4, "one | two | " + " ".join(words[:25]))]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    taught = spark.createDataFrame([(k, prose(300), "en") for k in range(20)], "doc_id long, text string, lang string")
+    found = by_id(quality_rules.judge_documents(texts, quality_rules.learn_references(taught)))
+    assert found[2]["kind_distance"] > quality_rules.MAX_KIND_DISTANCE > found[3]["kind_distance"]
+    assert {k: row["kept"] for k, row in found.items()} == {1: True, 2: False, 3: True, 4: True}
+
+
+@pytest.mark.parametrize("broadcast_bytes", [contamination.BROADCAST_BYTES, -1])
+def test_contamination(spark, documents, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(contamination, "BROADCAST_BYTES", broadcast_bytes)
     items = spark.createDataFrame([(1, " ".join(LONG.split()[50:80])), (2, "ONE two, three"), (3, None), (4, "..."), (None, "one"), (5, SHARED)], "item_id long, text string")
     found = by_id(contamination.find_items(documents, items))
     cut = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda x: x[0].lower(), text or ""))

@@ -33,6 +33,7 @@ BUCKET_BYTES = 24 << 20
 
 SENT = "bucket long, settled boolean, doc_ids array<long>, sizes array<long>, hashes binary"
 FOUND = "doc_id long, hashes binary"
+RESULT = ["doc_id", "n_words", "n_removed", "kept"]
 
 
 def _in_texts(hashes: np.ndarray, text: np.ndarray, held: list[np.ndarray]) -> np.ndarray:
@@ -173,13 +174,34 @@ def _common(documents: DataFrame, find, n_buckets: int, earlier_only: bool, kind
     return sent.groupBy("bucket").applyInArrow(meet, SENT).groupBy("bucket").applyInArrow(gather, FOUND)
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_out(data: np.ndarray, bounds: np.ndarray, words: Words, kept: np.ndarray) -> pa.Array:
+    """Texts without the passages between kept words; the white space around a passage stays."""
+    gone = ~kept
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(words.bounds))
+    stops = words.ends.copy()
+    on = gone[:-1] & gone[1:] & (text[:-1] == text[1:])
+    stops[:-1][on] = words.starts[1:][on]
+    edges = np.zeros(len(data) + 1, np.int8)
+    edges[words.starts[gone]] += 1
+    edges[stops[gone]] -= 1
+    held = np.cumsum(edges[:-1], dtype=np.int8) == 0
+    sizes = np.concatenate(([0], np.cumsum(held)))
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(sizes[bounds].astype(np.int32)), pa.py_buffer(data[held].tobytes()))
+
+
+def _remove(batches: Iterator[pa.RecordBatch], layout: bool) -> Iterator[pa.RecordBatch]:
     for batch in steps(batches):
-        data, _ = utf8(batch.column("text"))
+        data, text_bounds = utf8(batch.column("text"))
         words = words_of(batch.column("text"))
         hashes, at = windows(words.hashes, words.bounds, WINDOW)
         repeated = _in_texts(hashes, text_of(at, words.bounds), _lists(batch.column("hashes"), np.uint64))
         kept = ~covered(len(words.hashes), at[repeated], WINDOW)
+        n_words = np.diff(words.bounds)
+        if layout:
+            texts = _cut_out(data, text_bounds, words, kept)
+            n_removed = np.diff(np.concatenate(([0], np.cumsum(~kept)))[words.bounds])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n_words), pa.array(n_removed), texts], RESULT)
+            continue
         starts, ends = words.starts[kept], words.ends[kept]
         before = np.concatenate(([0], np.cumsum(kept)))
         n_kept = np.diff(before[words.bounds])
@@ -196,14 +218,14 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = np.concatenate(([0], np.cumsum(ends - starts + spaced)))
         bounds = sizes[before[words.bounds]].astype(np.int32)
         texts = pa.StringArray.from_buffers(batch.num_rows, pa.py_buffer(bounds), pa.py_buffer(out.tobytes()))
-        n_words = np.diff(words.bounds)
         columns = [batch.column("doc_id"), pa.array(n_words), pa.array(n_words - n_kept), texts]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "kept"])
+        yield pa.RecordBatch.from_arrays(columns, RESULT)
 
 
-def remove_repeated_passages(documents: DataFrame) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, layout: bool = False) -> DataFrame:
     """doc_id, n_words, n_removed and kept (the words that stay, joined by one space) of every document.
 
+    With layout, kept is the text as it was but for the passages, with its line breaks.
     documents: doc_id, unique, and text; other columns are ignored. Null and empty texts have no
     words. Texts of fewer than WINDOW words lose nothing. Passages are judged on the input, not on what is left.
     """
@@ -213,4 +235,4 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     shared = _common(documents, _anchors, n_buckets, earlier_only=False, kind=np.uint32)
     # Both joins keep all documents, so that Spark shuffles the texts once for the two.
     repeated = _common(documents.join(shared, "doc_id", "left"), _candidates, n_buckets, earlier_only=True, kind=np.uint64)
-    return documents.join(repeated, "doc_id", "left").mapInArrow(_remove, "doc_id long, n_words long, n_removed long, kept string")
+    return documents.join(repeated, "doc_id", "left").mapInArrow(partial(_remove, layout=layout), "doc_id long, n_words long, n_removed long, kept string")
