@@ -1,11 +1,16 @@
-"""What a task must hold does not grow with the files. The line is made up for the test."""
+"""What a task or a stream must hold grows with bars, not with records. All records are made up for the test."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from tickstream.operators import ingest as I
-from tickstream.sources.tables import TICK_LINES_SCHEMA
+from tickstream.sources.tables import TICK_LINES_SCHEMA, TICK_RECORDS_SCHEMA
+from tickstream.streaming import jobs as J
+from tickstream.streaming.previous import ROCKSDB_PROVIDER
 
 LINE = ("/feed/ABC/1.txt", 1, "03/01/2000,09:30:00,5.5,1")
+RECORD = ("shard-1", "001", dt.datetime(2000, 1, 3, 9), "ABC", bytearray(b"2000-01-03 09:00:00,5.5,1"))
 
 
 def test_copies_are_removed_after_rows_are_dealt_out(spark):
@@ -14,3 +19,17 @@ def test_copies_are_removed_after_rows_are_dealt_out(spark):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     reading = plan[plan.rindex("Exchange hashpartitioning") :]
     assert "Aggregate" in plan and "Aggregate" not in reading
+
+
+def test_state_is_kept_outside_the_heap(spark, tmp_path):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.unset(key)
+    try:
+        landing = str(tmp_path / "landing")
+        spark.createDataFrame([RECORD], TICK_RECORDS_SCHEMA).write.parquet(landing)
+        stream = J.read_record_stream(spark, landing)
+        J.run_to_end([J.start_window_totals(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"), available_now=True, partitions=1)])
+        assert spark.conf.get(key) == ROCKSDB_PROVIDER
+    finally:
+        spark.conf.set(key, before)

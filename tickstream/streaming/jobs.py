@@ -42,7 +42,7 @@ from tickstream.sinks import files as S
 from tickstream.sources import tables as T
 from tickstream.streaming import finished
 from tickstream.streaming import revised
-from tickstream.streaming.previous import with_previous_stream
+from tickstream.streaming.previous import use_rocksdb, with_previous_stream
 from tickstream.streaming.stored import first_deliveries
 
 # Delay of the trade-time watermark: trades up to 5 seconds out of order count.
@@ -245,8 +245,12 @@ def start_each(
     name: str | None = None,
     partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start ``rows`` in append mode; ``each(batch, batch_id)`` must leave the same output if a batch runs again."""
+    """Start ``rows`` in append mode; ``each(batch, batch_id)`` must leave the same output if a batch runs again.
+
+    State is kept in RocksDB, so that it need not fit into the executors' heap.
+    """
     use_utc(rows.sparkSession)
+    use_rocksdb(rows.sparkSession)
     writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(each)
     if name:
         writer = writer.queryName(name)

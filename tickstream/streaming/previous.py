@@ -31,10 +31,12 @@ def use_rocksdb(spark) -> None:
     transformWithState needs RocksDB. With change-log checkpointing a
     micro-batch uploads only the keys it changed instead of a snapshot of
     every store, which keeps the commit cheap however large the state grows.
+    Rows are not counted, as that would look up every key before it is written.
     """
     settings = {
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
     for key, value in settings.items():
         if spark.conf.get(key, None) != value:
