@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from tickstream.operators import ingest as I
 from tickstream.sources.tables import TICK_LINES_SCHEMA, TICK_RECORDS_SCHEMA
 from tickstream.streaming import jobs as J
@@ -21,6 +23,16 @@ def test_copies_are_removed_after_rows_are_dealt_out(spark):
     assert "Aggregate" in plan and "Aggregate" not in reading
 
 
+@pytest.mark.parametrize("start", [J.start_change_report, J.start_price_alerts])
+def test_maxima_of_a_stream_need_no_record_keys(spark, tmp_path, start):
+    landing = str(tmp_path / "landing")
+    spark.createDataFrame([RECORD, RECORD], TICK_RECORDS_SCHEMA).write.parquet(landing)
+    stream = J.read_record_stream(spark, landing)
+    query = start(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"), available_now=True, partitions=1)
+    J.run_to_end([query])
+    assert not any("dedupe" in s.operatorName for p in query.recentProgress for s in p.stateOperators)
+
+
 def test_state_is_kept_outside_the_heap(spark, tmp_path):
     key = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(key)

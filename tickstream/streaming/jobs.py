@@ -127,6 +127,15 @@ def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 # ---------------------------------------------------------------- transformations
 
 
+def delivered_trades(records: DataFrame) -> DataFrame:
+    """Valid trades of a record stream, redelivered copies included.
+
+    For bars of maxima, minima and first or last times, which a copy cannot change: no key of a record is kept in
+    state, and trades are added up to bars before they are shuffled.
+    """
+    return I.valid_trades(I.parse_records(records.select("partition_key", "data")))
+
+
 def windowed_trades(records: DataFrame, size: str, delay: str = TRADE_DELAY) -> DataFrame:
     """Valid trades of a record stream with their tumbling window ``w``, redeliveries removed.
 
@@ -149,7 +158,7 @@ def windowed_trades(records: DataFrame, size: str, delay: str = TRADE_DELAY) ->
 
 def change_report(records: DataFrame, size: str = "1 minute", delay: str = TRADE_DELAY) -> DataFrame:
     """The change report over a record stream: one row per bar once its window closes."""
-    b = B.bars(windowed_trades(records, size, delay), size, B.change_measures("trade_ts"), window_col="w")
+    b = B.bars(delivered_trades(records), size, B.change_measures("trade_ts"), time_col="trade_ts", delay=delay)
     return C.add_changes(with_previous_stream(b, ["max_price", "max_volume"]))
 
 
@@ -161,7 +170,7 @@ def price_alerts(
     delay: str = TRADE_DELAY,
 ) -> DataFrame:
     """Price alerts over a record stream; the previous peak advances on every bar."""
-    peaks = B.alert_bars(windowed_trades(records, size, delay), size, time_col="trade_ts", window_col="w")
+    peaks = B.alert_bars(delivered_trades(records), size, time_col="trade_ts", delay=delay)
     return C.fire_price_alerts(with_previous_stream(peaks, ["max_price"]), threshold, base)
 
 
