@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from tickstream import session
 from tickstream.operators import ingest as I
 from tickstream.sources.tables import TICK_LINES_SCHEMA, TICK_RECORDS_SCHEMA
 from tickstream.streaming import jobs as J
@@ -23,6 +24,17 @@ def test_copies_are_removed_after_rows_are_dealt_out(spark):
     assert "Aggregate" in plan and "Aggregate" not in reading
 
 
+def test_more_lines_are_dealt_to_more_tasks(spark, monkeypatch):
+    before = spark.conf.get(session.FIRST_PARTS, None)
+    monkeypatch.setattr(session, "PART_ROWS", 2)
+    try:
+        lines = spark.createDataFrame([(LINE[0], n, LINE[2]) for n in range(50)], TICK_LINES_SCHEMA)
+        assert I.load_trade_lines(lines).rdd.getNumPartitions() == 25
+        assert spark.conf.get(session.FIRST_PARTS) == "25"
+    finally:
+        spark.conf.unset(session.FIRST_PARTS) if before is None else spark.conf.set(session.FIRST_PARTS, before)
+
+
 @pytest.mark.parametrize("start", [J.start_change_report, J.start_price_alerts])
 def test_maxima_of_a_stream_need_no_record_keys(spark, tmp_path, start):
     landing = str(tmp_path / "landing")
