@@ -1,15 +1,13 @@
 """Structured Streaming jobs over the record stream and over landing folders.
 
-Every job is a function from a streaming DataFrame to a streaming
-DataFrame, plus a starter that attaches a sink and a checkpoint. The batch
-operators are reused unchanged; only the watermark and the previous-bar step
-differ on a stream:
+Every job is a starter that attaches a transformation, a sink and a checkpoint
+to a streaming DataFrame. The batch operators are reused unchanged; only late
+rows, copies and the previous bar are treated differently on a stream:
 
 * redelivered records are found among stored keys of their arrival hour, so the cleaning, staging and
   report jobs drop no record as late (:mod:`tickstream.streaming.stored`, :mod:`tickstream.streaming.revised`);
-* in the other jobs bars are aggregated with a watermark on trade time (5 seconds by default)
-  and emitted once, in append mode, when their window closes;
-* the previous bar comes from :mod:`tickstream.streaming.previous`.
+* in the other jobs a bar is emitted once, when the newest trade is 5 seconds past the end of its window. Copies are found
+  among the trades of open windows, and the previous bar among each instrument's last ones (:mod:`tickstream.streaming.closed`).
 
 Outputs are written by ``foreachBatch`` into one folder per micro-batch id,
 replacing that folder if the batch runs again after a failure, so a restart
@@ -24,7 +22,7 @@ open window, so the last windows are emitted too.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,13 +38,14 @@ from tickstream.operators import ingest as I
 from tickstream.session import use_utc
 from tickstream.sinks import files as S
 from tickstream.sources import tables as T
-from tickstream.streaming import finished
+from tickstream.streaming import closed, finished
 from tickstream.streaming import revised
-from tickstream.streaming.previous import use_rocksdb, with_previous_stream
+from tickstream.streaming.previous import use_rocksdb
 from tickstream.streaming.stored import first_deliveries
 
 # Delay of the trade-time watermark: trades up to 5 seconds out of order count.
 TRADE_DELAY = "5 seconds"
+STATS_SIZE = "10 seconds"
 # Checkpoint interval of the statistics table and the delay before an hour
 # of it is marked finished.
 TABLE_INTERVAL = "1 minute"
@@ -136,65 +135,9 @@ def delivered_trades(records: DataFrame) -> DataFrame:
     return I.valid_trades(I.parse_records(records.select("partition_key", "data")))
 
 
-def windowed_trades(records: DataFrame, size: str, delay: str = TRADE_DELAY) -> DataFrame:
-    """Valid trades of a record stream with their tumbling window ``w``, redeliveries removed.
-
-    A stream allows one watermark, so for windowed reports it is set on trade
-    time and redelivered copies are removed per (shard, sequence number,
-    window): copies share their window, and the state of a window's records
-    is dropped when the window closes, just as the bars' state is. Late
-    copies and late trades follow the same rule, so no record is dropped
-    here that the window aggregate would still count.
-    """
-    trades = I.valid_trades(I.parse_records(records)).withWatermark("trade_ts", delay)
-    # The window becomes the only event-time column; the trade time stays a plain value.
-    with_window = trades.select(
-        *[c for c in trades.columns if c != "trade_ts"],
-        F.col("trade_ts").alias("trade_ts", metadata={}),
-        F.window("trade_ts", size).alias("w"),
-    )
-    return with_window.dropDuplicates(["shard_id", "sequence_number", "w"])
-
-
-def change_report(records: DataFrame, size: str = "1 minute", delay: str = TRADE_DELAY) -> DataFrame:
-    """The change report over a record stream: one row per bar once its window closes."""
-    b = B.bars(delivered_trades(records), size, B.change_measures("trade_ts"), time_col="trade_ts", delay=delay)
-    return C.add_changes(with_previous_stream(b, ["max_price", "max_volume"]))
-
-
-def price_alerts(
-    records: DataFrame,
-    size: str = "5 minutes",
-    threshold: float = 5.0,
-    base: str = "previous",
-    delay: str = TRADE_DELAY,
-) -> DataFrame:
-    """Price alerts over a record stream; the previous peak advances on every bar."""
-    peaks = B.alert_bars(delivered_trades(records), size, time_col="trade_ts", delay=delay)
-    return C.fire_price_alerts(with_previous_stream(peaks, ["max_price"]), threshold, base)
-
-
-def ratio_alerts(
-    records: DataFrame, size: str = "5 minutes", threshold: float = 70.0, delay: str = TRADE_DELAY
-) -> DataFrame:
-    """Ratio alerts over a record stream; the previous ratio advances on every bar."""
-    b = B.ratio_bars(windowed_trades(records, size, delay), size, time_col="trade_ts", window_col="w")
-    return C.fire_ratio_alerts(with_previous_stream(b, ["ratio"]), threshold)
-
-
-def window_totals(records: DataFrame, size: str = "5 minutes", delay: str = TRADE_DELAY) -> DataFrame:
-    """Price sums and volume totals per instrument and window, emitted as windows close."""
-    return B.bars(windowed_trades(records, size, delay), size, B.totals_measures("trade_ts"), window_col="w")
-
-
-def window_statistics(records: DataFrame, size: str = "10 seconds", delay: str = TRADE_DELAY) -> DataFrame:
-    """10-second statistics per instrument over a record stream."""
-    return B.bars(windowed_trades(records, size, delay), size, B.stats_measures(), window_col="w")
-
-
-def previous_average(stats: DataFrame, keys=("symbol",)) -> DataFrame:
-    """Window statistics with the previous emitted window's average beside them."""
-    return with_previous_stream(stats, ["avg_trade_value"], keys=keys)
+def watermarked_trades(records: DataFrame, delay: str = TRADE_DELAY) -> DataFrame:
+    """Valid trades of a record stream, redelivered copies included, with all that tells copies apart."""
+    return I.valid_trades(I.parse_records(records)).withWatermark("trade_ts", delay)
 
 
 # ---------------------------------------------------------------- sinks
@@ -316,30 +259,77 @@ def run_to_end(queries: list[StreamingQuery]) -> None:
             raise RuntimeError(f"streaming query {q.name or q.id} failed: {q.exception()}")
 
 
-def start_change_report(records: DataFrame, out_dir: str, checkpoint: str, **trigger) -> StreamingQuery:
+def start_compared(
+    bars: DataFrame, cols: Sequence[str], report: Callable[[DataFrame], DataFrame], out_dir: str, checkpoint: str, **trigger
+) -> StreamingQuery:
+    """Store ``report`` of closed bars that carry ``prev_<c>`` for each of ``cols``; each key's last bar is kept beside the checkpoint."""
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        with closed.with_previous(batch, batch_id, f"{checkpoint}-previous", cols) as rows:
+            parquet_writer(report(rows), closed.piece(out_dir, batch_id))
+
+    return start_each(bars, each, checkpoint, **trigger)
+
+
+def start_windows(
+    records: DataFrame, size: str, write: Callable[[DataFrame, int], None], checkpoint: str, delay: str = TRADE_DELAY, **trigger
+) -> StreamingQuery:
+    """Call ``write(trades, batch_id)`` with the trades of the windows (``w``) that each micro-batch closes, each record once.
+
+    Trades of open windows are kept beside the checkpoint.
+    """
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write(closed.closed_trades(batch, batch_id, f"{checkpoint}-open", size, delay), batch_id)
+
+    return start_each(watermarked_trades(records, delay), each, checkpoint, **trigger)
+
+
+def start_change_report(records: DataFrame, out_dir: str, checkpoint: str, size: str = "1 minute", **trigger) -> StreamingQuery:
     """Keep the 1-minute change report of a record stream in ``out_dir``."""
-    return start_batches(change_report(records), parquet_writer, out_dir, checkpoint, **trigger)
+    b = B.bars(delivered_trades(records), size, B.change_measures("trade_ts"), time_col="trade_ts", delay=TRADE_DELAY)
+    return start_compared(b, ["max_price", "max_volume"], C.add_changes, out_dir, checkpoint, **trigger)
+
+
+def start_price_alerts(
+    records: DataFrame, out_dir: str, checkpoint: str, size: str = "5 minutes", threshold: float = 5.0, base: str = "previous", **trigger
+) -> StreamingQuery:
+    """Raise 5-minute, 5% price alerts of a record stream into ``out_dir``; the previous peak advances on every bar."""
+    peaks = B.alert_bars(delivered_trades(records), size, time_col="trade_ts", delay=TRADE_DELAY)
+    return start_compared(peaks, ["max_price"], lambda b: C.fire_price_alerts(b, threshold, base), out_dir, checkpoint, **trigger)
+
+
+def start_ratio_alerts(
+    records: DataFrame, out_dir: str, checkpoint: str, size: str = "5 minutes", threshold: float = 70.0, **trigger
+) -> StreamingQuery:
+    """Raise 5-minute, 70% ratio alerts of a record stream into ``out_dir``; the previous ratio advances on every bar."""
 
+    def write(trades: DataFrame, batch_id: int) -> None:
+        b = B.ratio_bars(trades, size, time_col="trade_ts", window_col="w")
+        with closed.with_previous(b, batch_id, f"{checkpoint}-previous", ["ratio"]) as rows:
+            parquet_writer(C.fire_ratio_alerts(rows, threshold), closed.piece(out_dir, batch_id))
 
-def start_price_alerts(records: DataFrame, out_dir: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Raise 5-minute, 5% price alerts of a record stream into ``out_dir``."""
-    return start_batches(price_alerts(records), parquet_writer, out_dir, checkpoint, **trigger)
+    return start_windows(records, size, write, checkpoint, **trigger)
 
 
-def start_ratio_alerts(records: DataFrame, out_dir: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Raise 5-minute, 70% ratio alerts of a record stream into ``out_dir``."""
-    return start_batches(ratio_alerts(records), parquet_writer, out_dir, checkpoint, **trigger)
+def start_window_totals(records: DataFrame, out_dir: str, checkpoint: str, size: str = "5 minutes", **trigger) -> StreamingQuery:
+    """Emit 5-minute price sums and volume totals of a record stream into ``out_dir`` as windows close."""
 
+    def write(trades: DataFrame, batch_id: int) -> None:
+        parquet_writer(B.bars(trades, size, B.totals_measures("trade_ts"), window_col="w"), closed.piece(out_dir, batch_id))
 
-def start_window_totals(records: DataFrame, out_dir: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Emit 5-minute totals of a record stream into ``out_dir``."""
-    return start_batches(window_totals(records), parquet_writer, out_dir, checkpoint, **trigger)
+    return start_windows(records, size, write, checkpoint, **trigger)
 
 
-def start_previous_average(records: DataFrame, out_dir: str, checkpoint: str, **trigger) -> StreamingQuery:
+def start_previous_average(records: DataFrame, out_dir: str, checkpoint: str, size: str = STATS_SIZE, **trigger) -> StreamingQuery:
     """10-second statistics with the previous window's average, per instrument, into ``out_dir``."""
-    rows = previous_average(window_statistics(records))
-    return start_batches(rows, parquet_writer, out_dir, checkpoint, **trigger)
+
+    def write(trades: DataFrame, batch_id: int) -> None:
+        b = B.bars(trades, size, B.stats_measures(), window_col="w")
+        with closed.with_previous(b, batch_id, f"{checkpoint}-previous", ["avg_trade_value"]) as rows:
+            parquet_writer(rows, closed.piece(out_dir, batch_id))
+
+    return start_windows(records, size, write, checkpoint, **trigger)
 
 
 def start_clean_records(records: DataFrame, out_dir: str, checkpoint: str, **trigger) -> StreamingQuery:
@@ -405,8 +395,10 @@ def start_published_reports(published: DataFrame, out_dir: str, **trigger) -> St
 # ---------------------------------------------------------------- file job on a landing folder
 
 
-def line_change_report(lines: DataFrame, size: str = "1 minute", delay: str = "0 seconds") -> DataFrame:
-    """The file job's change report over a stream of trade file lines.
+def start_line_change_report(
+    lines: DataFrame, out_dir: str, checkpoint: str, size: str = "1 minute", delay: str = "0 seconds", **trigger
+) -> StreamingQuery:
+    """Keep the file job's change report over a landing folder of trade files in ``out_dir``.
 
     The zero default delay is the in-order watermark of files written in
     time order. Copies of a line do not change maxima, minima or times, so
@@ -414,12 +406,7 @@ def line_change_report(lines: DataFrame, size: str = "1 minute", delay: str = "0
     """
     trades = I.valid_trades(I.parse_trade_lines(lines))
     b = B.bars(trades, size, B.change_measures("ts"), time_col="ts", delay=delay)
-    return C.add_changes(with_previous_stream(b, ["max_price", "max_volume"]))
-
-
-def start_line_change_report(lines: DataFrame, out_dir: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Keep the change report of a landing folder of trade files in ``out_dir``."""
-    return start_batches(line_change_report(lines), parquet_writer, out_dir, checkpoint, **trigger)
+    return start_compared(b, ["max_price", "max_volume"], C.add_changes, out_dir, checkpoint, **trigger)
 
 
 def start_archive(lines: DataFrame, folder: str, checkpoint: str, **trigger) -> StreamingQuery:
@@ -481,12 +468,15 @@ def start_statistics_table(
     measures), ``out_dir/finished`` (hour markers) and checkpoints every
     ``interval`` to ``out_dir/_checkpoint``.
     """
-    rows = window_statistics(records)
-    writer = statistics_table_writer(os.path.join(out_dir, "table"), os.path.join(out_dir, "finished"))
-    return start_batches(
-        rows,
-        writer,
-        os.path.join(out_dir, "rows"),
+    store = statistics_table_writer(os.path.join(out_dir, "table"), os.path.join(out_dir, "finished"))
+
+    def write(trades: DataFrame, batch_id: int) -> None:
+        store(B.bars(trades, STATS_SIZE, B.stats_measures(), window_col="w"), closed.piece(os.path.join(out_dir, "rows"), batch_id))
+
+    return start_windows(
+        records,
+        STATS_SIZE,
+        write,
         os.path.join(out_dir, "_checkpoint"),
         available_now=available_now,
         interval=None if available_now else interval,
