@@ -11,6 +11,7 @@ from tickstream.operators import ingest as I
 from tickstream.sources.tables import TICK_LINES_SCHEMA, TICK_RECORDS_SCHEMA
 from tickstream.streaming import jobs as J
 from tickstream.streaming.previous import ROCKSDB_PROVIDER
+from tickstream.streaming.stored import first_deliveries
 
 LINE = ("/feed/ABC/1.txt", 1, "03/01/2000,09:30:00,5.5,1")
 RECORD = ("shard-1", "001", dt.datetime(2000, 1, 3, 9), "ABC", bytearray(b"2000-01-03 09:00:00,5.5,1"))
@@ -57,3 +58,15 @@ def test_state_is_kept_outside_the_heap(spark, tmp_path):
         assert spark.conf.get(key) == ROCKSDB_PROVIDER
     finally:
         spark.conf.set(key, before)
+
+
+def test_delivered_records_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "PART_ROWS", 2)
+    before = spark.conf.get(session.FIRST_PARTS, None)
+    rows = [(RECORD[0], f"{n:03d}", *RECORD[2:]) for n in range(50)]
+    try:
+        with first_deliveries(spark.createDataFrame(rows + rows[:10], TICK_RECORDS_SCHEMA), 0, str(tmp_path)) as new:
+            assert new.rdd.getNumPartitions() == 30
+            assert new.count() == 50
+    finally:
+        spark.conf.unset(session.FIRST_PARTS) if before is None else spark.conf.set(session.FIRST_PARTS, before)

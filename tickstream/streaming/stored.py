@@ -19,6 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickstream.operators.ingest import distinct_by_key
+from tickstream.session import shuffle_parts
+
 
 def hour_of(time: str) -> Column:
     """Name of the UTC hour of a time, as 2026-03-02T07."""
@@ -91,12 +94,13 @@ def first_deliveries(batch: DataFrame, batch_id: int, seen_dir: str) -> Iterator
     watermark: a first delivery counts however late it comes, and a copy never does.
     """
     columns = ["shard_id", "sequence_number", "arrival_time", "partition_key", "data"]
-    rows = batch.select(*columns, hour_of("arrival_time").alias("arrival_hour")).distinct().persist()
+    key = ["arrival_hour", "shard_id", "sequence_number"]
+    # Dealt out by the key of the join below, records are shuffled only once.
+    rows = distinct_by_key(batch.select(*columns, hour_of("arrival_time").alias("arrival_hour")), shuffle_parts(batch), *key).persist()
     known = read_parts(batch.sparkSession, seen_dir, DELIVERED, "arrival_hour", periods_in(rows, "arrival_hour"))
-    known = known.where(F.col("batch") != batch_id).select("arrival_hour", "shard_id", "sequence_number")
-    new = rows.join(known, ["arrival_hour", "shard_id", "sequence_number"], "left_anti")
+    new = rows.join(known.where(F.col("batch") != batch_id).select(*key), key, "left_anti")
     try:
-        write_piece(new.select("arrival_hour", "shard_id", "sequence_number"), seen_dir, batch_id, "arrival_hour")
+        write_piece(new.select(*key), seen_dir, batch_id, "arrival_hour")
         yield new.select(*columns)
     finally:
         rows.unpersist()
