@@ -8,6 +8,7 @@ import pytest
 
 from tickstream import session
 from tickstream.operators import ingest as I
+from tickstream.plans import publish as PUB
 from tickstream.sources.tables import TICK_LINES_SCHEMA, TICK_RECORDS_SCHEMA
 from tickstream.streaming import jobs as J
 from tickstream.streaming.previous import ROCKSDB_PROVIDER
@@ -36,6 +37,18 @@ def test_more_lines_are_dealt_to_more_tasks(spark, monkeypatch):
         spark.conf.unset(session.FIRST_PARTS) if before is None else spark.conf.set(session.FIRST_PARTS, before)
 
 
+def test_published_lines_are_shuffled_once(spark):
+    """Besides that shuffle, only the counts of a file's blocks move."""
+    lines = spark.createDataFrame([(LINE[0], n, LINE[2]) for n in (2, 1, 3, 3)], TICK_LINES_SCHEMA)
+    records = PUB.publish_lines_as_records(lines)
+    rows = records.collect()
+    assert sorted(r["line_no"] for r in rows) == [1, 2, 3]
+    by_shard = {k: [r["seq"] for r in sorted(rows, key=lambda r: r["line_no"]) if r["shard"] == k] for k in range(PUB.SHARDS)}
+    assert all(seq == list(range(1, len(seq) + 1)) for seq in by_shard.values())
+    plan = records._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" not in plan and "rangepartitioning" in records._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("start", [J.start_change_report, J.start_price_alerts])
 def test_maxima_of_a_stream_need_no_record_keys(spark, tmp_path, start):
     landing = str(tmp_path / "landing")

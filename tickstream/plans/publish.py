@@ -9,7 +9,8 @@ published exactly once, the last, partial batch included.
 Sequence numbers are assigned without any task seeing a whole shard: lines
 are counted per block of a file, the block counts are turned into running
 offsets (one row per block), and each line adds its position inside its
-block to its block's offset.
+block to its block's offset. Lines are shuffled once, as text: copies are
+removed, lines numbered and records written where they then lie.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickstream.session import shuffle_parts
+
 SHARDS = 4
 BATCH_SIZE = 20
 # Lines per block when sequence numbers are assigned.
@@ -38,60 +41,43 @@ def shard_of(key: Column, shards: int = SHARDS) -> Column:
     return F.pmod(F.conv(F.substring(key, 1, 8), 16, 10).cast("long"), F.lit(shards)).cast("int")
 
 
-def number_within(df: DataFrame, group: list[str], order: list[str], block: Column, name: str = "seq") -> DataFrame:
-    """Add ``name`` = 1..n inside each ``group`` in ``order``, computed block by block.
-
-    ``block`` must not decrease along ``order`` inside a group (for example
-    the file path and a line-number block). Positions inside a block come
-    from ``row_number``; each block's offset is the running total of the
-    sizes of the blocks before it, computed over one row per block.
-    """
-    cut = df.withColumn("_block", block)
-    inner = Window.partitionBy(*group, "_block").orderBy(*order)
-    numbered = cut.withColumn("_pos", F.row_number().over(inner))
-    sizes = cut.groupBy(*group, "_block").agg(F.count(F.lit(1)).alias("_size"))
-    running = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*group, "_block", F.coalesce(F.sum("_size").over(running), F.lit(0)).alias("_offset"))
-    return numbered.join(offsets, [*group, "_block"]).withColumn(name, F.col("_offset") + F.col("_pos")).drop(
-        "_block", "_pos", "_offset"
-    )
-
-
 def publish_lines_as_records(lines: DataFrame, shards: int = SHARDS, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Records for every distinct (file_path, line_no), bad and empty lines included.
 
     Output: file_path, line_no, data (UTF-8 bytes of the JSON string),
     partition_key, shard, seq and batch = (seq - 1) div batch_size + 1.
     """
-    distinct = lines.select("file_path", "line_no", "value").distinct()
-    keyed = distinct.select(
-        "file_path",
-        "line_no",
-        F.encode(json_string(F.col("value")), "UTF-8").alias("data"),
-        record_key(F.col("file_path"), F.col("line_no")).alias("partition_key"),
-    ).withColumn("shard", shard_of(F.col("partition_key"), shards))
-    block = F.struct(F.col("file_path"), F.floor(F.col("line_no") / F.lit(BLOCK_LINES)).alias("b"))
-    numbered = number_within(keyed, ["shard"], ["file_path", "line_no"], block)
+    block = F.floor(F.col("line_no") / F.lit(BLOCK_LINES)).alias("block")
+    dealt = lines.select("file_path", block, "line_no", "value").repartitionByRange(shuffle_parts(lines), "file_path", "block")
+    keyed = dealt.distinct().withColumn("partition_key", record_key(F.col("file_path"), F.col("line_no")))
+    records = keyed.withColumn("shard", shard_of(F.col("partition_key"), shards))
+    offsets = block_offsets(records, shards)
+    # A left join puts no filter on the records, so that these and their offsets share one shuffle.
+    position = F.row_number().over(Window.partitionBy("file_path", "block", "shard").orderBy("line_no"))
+    numbered = records.withColumn("position", position).join(F.broadcast(offsets), ["file_path", "block"], "left")
+    seq = (F.get("offsets", F.col("shard")) + F.col("position")).cast("long")
     return numbered.select(
         "file_path",
         "line_no",
-        "data",
+        F.encode(json_string(F.col("value")), "UTF-8").alias("data"),
         "partition_key",
         "shard",
-        F.col("seq").cast("long").alias("seq"),
-        (F.floor((F.col("seq") - 1) / F.lit(batch_size)) + 1).cast("long").alias("batch"),
+        seq.alias("seq"),
+        (F.floor((seq - 1) / F.lit(batch_size)) + 1).cast("long").alias("batch"),
     )
 
 
+def block_offsets(records: DataFrame, shards: int) -> DataFrame:
+    """file_path, block and ``offsets``: for each shard, its number of records in all blocks before this one."""
+    sizes = [F.count_if(F.col("shard") == k).alias(f"size_{k}") for k in range(shards)]
+    before = Window.orderBy("file_path", "block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = F.array(*(F.coalesce(F.sum(f"size_{k}").over(before), F.lit(0)) for k in range(shards)))
+    return records.groupBy("file_path", "block").agg(*sizes).select("file_path", "block", offsets.alias("offsets"))
+
+
 def write_published(records: DataFrame, path: str) -> None:
-    """Write records partitioned by shard, each file holding a run of consecutive sequence numbers.
+    """Write records as from :func:`publish_lines_as_records` by shard, each file holding a run of consecutive sequence numbers.
 
-    Range partitioning on (shard, seq) spreads every shard over many tasks.
+    Each of their tasks has neighbouring blocks of lines, so they need not be shuffled again. Keys are hexadecimal text, which zstd halves.
     """
-    (
-        records.repartitionByRange("shard", "seq")
-        .sortWithinPartitions("shard", "seq")
-        .write.mode("overwrite")
-        .partitionBy("shard")
-        .parquet(path)
-    )
+    records.sortWithinPartitions("shard", "seq").write.mode("overwrite").option("compression", "zstd").partitionBy("shard").parquet(path)

@@ -240,7 +240,7 @@ def split_writer(trades_dir: str, quarantine_dir: str) -> Callable[[DataFrame, s
         part = os.path.basename(folder)
         batch.persist()
         try:
-            I.valid_trades(batch).write.mode("overwrite").parquet(os.path.join(trades_dir, part))
+            I.valid_trades(batch).write.mode("overwrite").option("compression", "zstd").parquet(os.path.join(trades_dir, part))
             I.rejected(batch).write.mode("overwrite").parquet(os.path.join(quarantine_dir, part))
         finally:
             batch.unpersist()

@@ -62,7 +62,10 @@ def revise_ends(
 
 
 def minute_bars(trades: DataFrame, time_col: str) -> DataFrame:
-    """1-minute bars with all that the reports need, in a form that adds up."""
+    """1-minute bars with all that the reports need, in a form that adds up.
+
+    Trades are dealt out by time, so that the bars of a day can be stored without another shuffle.
+    """
     price, time = F.col("price"), F.col(time_col)
     order = F.when(price.isNotNull(), F.struct((-price).alias("p"), time.alias("t")))
     measures = [
@@ -71,7 +74,9 @@ def minute_bars(trades: DataFrame, time_col: str) -> DataFrame:
         *B.sum_parts("price"),
         B.long_sum("volume").alias("sum_volume"),
     ]
-    return B.bars(trades, CHANGE_SIZE, measures, time_col=time_col).withColumn("day", ST.day_of("window_start"))
+    windows = trades.select("symbol", time_col, "price", "volume", F.window(time_col, CHANGE_SIZE).alias("w"))
+    dealt = windows.repartitionByRange("w", "symbol")
+    return B.bars(dealt, CHANGE_SIZE, measures, window_col="w").withColumn("day", ST.day_of("window_start"))
 
 
 def add_up(bars: DataFrame, size: str) -> DataFrame:
@@ -90,8 +95,11 @@ def add_up(bars: DataFrame, size: str) -> DataFrame:
     return grouped.select("symbol", "day", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *names)
 
 
-def _report_lines(minutes: DataFrame, fives: DataFrame, ends: DataFrame) -> DataFrame:
-    renamed = ends.withColumnRenamed("carry_five_max_price", "carry_peak")
+def _report_lines(held: DataFrame, ends: DataFrame) -> DataFrame:
+    """Report lines of whole days of bars; what these days carry over (``ends``) is one row per instrument and day."""
+    dealt = held.repartitionByRange("day", "symbol")
+    minutes, fives = add_up(dealt, CHANGE_SIZE), add_up(dealt, ALERT_SIZE)
+    renamed = F.broadcast(ends.withColumnRenamed("carry_five_max_price", "carry_peak"))
     change = R.change_report_lines(C.add_changes(carried_previous(minutes, renamed, ["symbol"], ["max_price", "max_volume"])))
     peaks = carried_previous(fives.withColumn("peak", F.col("max_price")), renamed, ["symbol"], ["peak"])
     alerts = R.price_alerts_lines_one(C.fire_price_alerts(peaks.withColumnRenamed("prev_peak", "prev_max_price"), ALERT_THRESHOLD))
@@ -108,7 +116,7 @@ def _add_bars(new: DataFrame, batch_id: int, out_dir: str) -> tuple[DataFrame, l
     """Store new minute bars; return what each day carries over from the one before, and the days whose report rows change."""
     spark, bars_dir = new.sparkSession, os.path.join(out_dir, "bars")
     touched = ST.periods_in(new, "day")
-    ST.write_piece(new, bars_dir, batch_id, "day")
+    ST.write_piece(new, bars_dir, batch_id, "day", dealt=True)
     here = ST.read_parts(spark, bars_dir, new.schema, "day", touched)
     last = [F.max_by(c, "window_start").alias(c) for c in ("max_price", "max_volume")]
     ends = add_up(here, CHANGE_SIZE).groupBy("symbol", "day").agg(*last)
@@ -143,12 +151,12 @@ def revise_reports(trades: DataFrame, batch_id: int, out_dir: str, time_col: str
             return
         carried, days = _add_bars(new, batch_id, out_dir)
         held = ST.read_parts(spark, bars_dir, new.schema, "day", days)
-        lines = _report_lines(add_up(held, CHANGE_SIZE), add_up(held, ALERT_SIZE), carried)
+        lines = _report_lines(held, carried.where(F.col("day").isin(days)))
         rows_dir = os.path.join(out_dir, "reports")
-        ST.write_piece(lines, rows_dir, batch_id, "day", within=["report"])
+        ST.write_piece(lines, rows_dir, batch_id, "day", within=["report"], dealt=True)
         written = ST.read_parts(spark, rows_dir, REPORT_ROWS, "day", days, within=["report"]).where(F.col("batch") == batch_id)
-        text = written.sortWithinPartitions("report", "symbol", "window_start").select("report", "day", F.col("line").alias("value"))
-        ST.write_piece(text, os.path.join(out_dir, "text"), batch_id, "day", within=["report"], fmt="text")
+        text = written.sortWithinPartitions("report", "day", "symbol", "window_start").select("report", "day", F.col("line").alias("value"))
+        ST.write_piece(text, os.path.join(out_dir, "text"), batch_id, "day", within=["report"], fmt="text", dealt=True)
     finally:
         new.unpersist()
 

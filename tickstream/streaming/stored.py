@@ -33,16 +33,20 @@ def day_of(time: str) -> Column:
     return F.date_format(time, "yyyy-MM-dd")
 
 
-def write_piece(rows: DataFrame, path: str, batch_id: int, part: str, within: Sequence[str] = (), fmt: str = "parquet") -> None:
+def write_piece(
+    rows: DataFrame, path: str, batch_id: int, part: str, within: Sequence[str] = (), fmt: str = "parquet", dealt: bool = False
+) -> None:
     """Write a batch's piece of every period that ``rows`` has in column ``part``, in a folder for each value of ``within``.
 
-    Rows of a period go to as few tasks as their size allows, so a piece is not cut into a file for each task.
+    Rows of a period go to as few tasks as their size allows, so a piece is not cut into a file for each task. Rows that are ``dealt`` out by time
+    already stay where they are. Keys of records are long numbers as text, which zstd halves.
     """
     (
-        rows.hint("rebalance", *within, part)
+        (rows if dealt else rows.hint("rebalance", *within, part))
         .withColumn("batch", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .format(fmt)
+        .options(**({"compression": "zstd"} if fmt == "parquet" else {}))
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*within, part, "batch")
         .save(path)
