@@ -7,10 +7,12 @@ import datetime as dt
 import pytest
 
 from tickstream import session
+from tickstream.operators import bars as B
 from tickstream.operators import ingest as I
 from tickstream.plans import publish as PUB
 from tickstream.sources.tables import TICK_LINES_SCHEMA, TICK_RECORDS_SCHEMA
 from tickstream.streaming import jobs as J
+from tickstream.streaming.closed import closed_trades
 from tickstream.streaming.previous import ROCKSDB_PROVIDER
 from tickstream.streaming.stored import first_deliveries
 
@@ -49,6 +51,16 @@ def test_published_lines_are_shuffled_once(spark):
     assert "SortMergeJoin" not in plan and "rangepartitioning" in records._jdf.queryExecution().executedPlan().toString()
 
 
+def test_closed_trades_are_added_up_without_another_shuffle(spark, tmp_path):
+    early, late = dt.datetime(2000, 1, 3, 9), dt.datetime(2000, 1, 3, 10)
+    rows = [("shard-1", "001", "ABC", early, 5.5, 1), ("shard-1", "001", "ABC", early, 5.5, 1), ("shard-1", "002", "ABC", late, 6.5, 1)]
+    trades = spark.createDataFrame(rows, "shard_id string, sequence_number string, symbol string, trade_ts timestamp, price double, volume int")
+    bars = B.bars(closed_trades(trades, 0, str(tmp_path), "10 seconds", "5 seconds"), "10 seconds", B.stats_measures(), window_col="w")
+    assert [r["total_trade_volume"] for r in bars.collect()] == [1]
+    plan = bars._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("start", [J.start_change_report, J.start_price_alerts])
 def test_maxima_of_a_stream_need_no_record_keys(spark, tmp_path, start):
     landing = str(tmp_path / "landing")

@@ -29,6 +29,7 @@ def piece(path: str, batch_id: int) -> str:
 def closed_trades(trades: DataFrame, batch_id: int, path: str, size: str, delay: str) -> DataFrame:
     """Trades of the windows that a batch closes, each record once, with their window ``w``.
 
+    Copies of a record share its instrument and window. Dealt out by these, trades are added up to bars where they lie.
     A window closes once the newest trade is ``delay`` past its end. Trades that come later are left out, and so are copies of those that counted.
     In ``path``: the ``trades`` of windows that were open before each batch, and the ``limits`` up to which windows are closed after it.
     """
@@ -41,14 +42,14 @@ def closed_trades(trades: DataFrame, batch_id: int, path: str, size: str, delay:
     if before is not None:
         still_open = F.col("w.end") > F.timestamp_micros(F.lit(before))
         rows = rows.withColumn("w", F.window("trade_ts", size)).where(still_open).drop("w")
-    rows.write.mode("overwrite").parquet(piece(trades_dir, batch_id))
+    rows.write.mode("overwrite").option("compression", "zstd").parquet(piece(trades_dir, batch_id))
 
     held = spark.read.schema(rows.schema).parquet(piece(trades_dir, batch_id))
     newest = held.agg(F.unix_micros(F.max("trade_ts") - F.expr(f"INTERVAL {delay}"))).first()[0]
     until = max((x for x in (before, newest) if x is not None), default=None)
     spark.createDataFrame([(until,)], LIMIT).coalesce(1).write.mode("overwrite").parquet(piece(limits_dir, batch_id))
     closed = held.withColumn("w", F.window("trade_ts", size)).where(F.col("w.end") <= F.timestamp_micros(F.lit(until).cast("long")))
-    return I.distinct_by_key(closed, shuffle_parts(held), "shard_id", "sequence_number")
+    return I.distinct_by_key(closed, shuffle_parts(held), "symbol", "w")
 
 
 @contextmanager
