@@ -39,6 +39,14 @@ def test_more_lines_are_dealt_to_more_tasks(spark, monkeypatch):
         spark.conf.unset(session.FIRST_PARTS) if before is None else spark.conf.set(session.FIRST_PARTS, before)
 
 
+def test_a_task_holds_at_most_200_000_rows(spark):
+    before = spark.conf.get(session.FIRST_PARTS, None)
+    try:
+        assert session.shuffle_parts(spark.range(4_000_000)) == 20
+    finally:
+        spark.conf.unset(session.FIRST_PARTS) if before is None else spark.conf.set(session.FIRST_PARTS, before)
+
+
 def test_published_lines_are_shuffled_once(spark):
     """Besides that shuffle, only the counts of a file's blocks move."""
     lines = spark.createDataFrame([(LINE[0], n, LINE[2]) for n in (2, 1, 3, 3)], TICK_LINES_SCHEMA)
