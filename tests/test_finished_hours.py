@@ -92,3 +92,17 @@ def test_table_by_date_keeps_other_dates(spark, tmp_path):
     assert run(record(1, at(3, 9), 1, 1), record(2, at(4, 9), 1, 2)) == [(3, 1), (4, 2)]
     for _ in range(2):
         assert run(record(3, at(4, 9), 1, 3), record(4, at(5, 9), 1, 4)) == [(3, 1), (4, 3), (5, 4)]
+
+
+def shuffles(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return sum(plan.count(f"Exchange {kind}") for kind in ("hashpartitioning", "rangepartitioning"))
+
+
+def test_hourly_statistics_shuffle_trades_once(spark):
+    trade = ("shard-1", "001", "S", at(3, 9, 0, 1), 5.0, 2, "2000-01-03T09")
+    other = ("shard-1", "002", "S", at(3, 9, 0, 2), 7.0, 4, "2000-01-03T09")
+    schema = "shard_id string, sequence_number string, symbol string, trade_ts timestamp, price double, volume int, hour string"
+    rows = finished.statistics_of(spark.createDataFrame([trade, trade, other], schema))
+    assert shuffles(rows) == 1
+    assert [(r.window_start, r.avg_trade_value, r.total_trade_volume) for r in rows.collect()] == [(at(3, 9), 6.0, 6)]

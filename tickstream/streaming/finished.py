@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from tickstream.operators import bars as B
 from tickstream.operators import ingest as I
+from tickstream.session import shuffle_parts
 from tickstream.streaming import stored as ST
 
 STATISTICS_SIZE = "10 seconds"
@@ -56,6 +57,15 @@ def finish_hours(
     return done, earlier
 
 
+def statistics_of(trades: DataFrame) -> DataFrame:
+    """10-second statistics of stored trades, copies included, each record counted once.
+
+    Copies share their instrument and window. Dealt out by these, trades are shuffled once and added up where they lie.
+    """
+    windows = trades.withColumn("w", F.window("trade_ts", STATISTICS_SIZE))
+    return B.bars(I.distinct_by_key(windows, shuffle_parts(trades), "symbol", "w"), STATISTICS_SIZE, B.stats_measures(), window_col="w")
+
+
 def store_finished_statistics(records: DataFrame, batch_id: int, out_dir: str) -> None:
     """Add a batch of records; store the 10-second statistics of every hour that it finishes, then mark the hour.
 
@@ -72,8 +82,8 @@ def store_finished_statistics(records: DataFrame, batch_id: int, out_dir: str) -
         trades.unpersist()
     if not done:
         return
-    whole = ST.read_parts(spark, os.path.join(out_dir, "trades"), trades.schema, "hour", list(done)).drop("batch").distinct()
-    statistics = B.bars(whole, STATISTICS_SIZE, B.stats_measures(), time_col="trade_ts").withColumn("hour", ST.hour_of("window_start"))
+    held = ST.read_parts(spark, os.path.join(out_dir, "trades"), trades.schema, "hour", list(done)).drop("batch")
+    statistics = statistics_of(held).withColumn("hour", ST.hour_of("window_start"))
     path = os.path.join(out_dir, "statistics")
     ST.write_piece(statistics, path, batch_id, "hour")
     hour_start = F.date_trunc("hour", F.min("window_start")).alias("hour_start")
