@@ -106,3 +106,14 @@ def test_hourly_statistics_shuffle_trades_once(spark):
     rows = finished.statistics_of(spark.createDataFrame([trade, trade, other], schema))
     assert shuffles(rows) == 1
     assert [(r.window_start, r.avg_trade_value, r.total_trade_volume) for r in rows.collect()] == [(at(3, 9), 6.0, 6)]
+
+
+def test_ends_of_days_shuffle_bars_once(spark):
+    def bar(minute, price, volume):
+        return ("S", "2000-01-03", at(3, 9, minute), price, volume)
+
+    # The last minute came in two pieces; the highest price of the last 5 minutes is older than that.
+    pieces = [bar(1, 90.0, 9), bar(5, 20.0, 1), bar(7, 10.0, 2), bar(7, 11.0, 1)]
+    ends = revised.day_ends(spark.createDataFrame(pieces, "symbol string, day string, window_start timestamp, max_price double, max_volume int"))
+    assert shuffles(ends) == 1
+    assert [tuple(r) for r in ends.collect()] == [("S", "2000-01-03", 11.0, 2, 20.0)]

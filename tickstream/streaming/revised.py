@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from tickstream.operators import bars as B
 from tickstream.operators import changes as C
 from tickstream.operators import render as R
+from tickstream.session import shuffle_parts
 from tickstream.streaming import stored as ST
 
 CHANGE_SIZE = "1 minute"
@@ -75,7 +76,7 @@ def minute_bars(trades: DataFrame, time_col: str) -> DataFrame:
         B.long_sum("volume").alias("sum_volume"),
     ]
     windows = trades.select("symbol", time_col, "price", "volume", F.window(time_col, CHANGE_SIZE).alias("w"))
-    dealt = windows.repartitionByRange("w", "symbol")
+    dealt = windows.repartitionByRange(shuffle_parts(trades), "w", "symbol")
     return B.bars(dealt, CHANGE_SIZE, measures, window_col="w").withColumn("day", ST.day_of("window_start"))
 
 
@@ -95,10 +96,18 @@ def add_up(bars: DataFrame, size: str) -> DataFrame:
     return grouped.select("symbol", "day", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *names)
 
 
-def _report_lines(held: DataFrame, ends: DataFrame) -> DataFrame:
-    """Report lines of whole days of bars; what these days carry over (``ends``) is one row per instrument and day."""
-    dealt = held.repartitionByRange("day", "symbol")
-    minutes, fives = add_up(dealt, CHANGE_SIZE), add_up(dealt, ALERT_SIZE)
+def day_ends(bars: DataFrame) -> DataFrame:
+    """What each instrument's next day is compared with: its last minute and last 5 minutes of a day."""
+    dealt = bars.select("symbol", "day", "window_start", "max_price", "max_volume").repartition("symbol", "day")
+    minutes = dealt.groupBy("symbol", "day", "window_start").agg(F.max("max_price").alias("max_price"), F.max("max_volume").alias("max_volume"))
+    last = [F.max_by(c, "window_start").alias(c) for c in ("max_price", "max_volume")]
+    fives = minutes.withColumn("w", F.window("window_start", ALERT_SIZE)).groupBy("symbol", "day", "w").agg(*last, F.max("max_price").alias("five_max_price"))
+    return fives.groupBy("symbol", "day").agg(*(F.max_by(c, F.col("w.start")).alias(c) for c in ("max_price", "max_volume", "five_max_price")))
+
+
+def _report_lines(minutes: DataFrame, ends: DataFrame) -> DataFrame:
+    """Report lines of whole days of 1-minute bars; what these days carry over (``ends``) is one row per instrument and day."""
+    fives = add_up(minutes, ALERT_SIZE)
     renamed = F.broadcast(ends.withColumnRenamed("carry_five_max_price", "carry_peak"))
     change = R.change_report_lines(C.add_changes(carried_previous(minutes, renamed, ["symbol"], ["max_price", "max_volume"])))
     peaks = carried_previous(fives.withColumn("peak", F.col("max_price")), renamed, ["symbol"], ["peak"])
@@ -118,11 +127,8 @@ def _add_bars(new: DataFrame, batch_id: int, out_dir: str) -> tuple[DataFrame, l
     touched = ST.periods_in(new, "day")
     ST.write_piece(new, bars_dir, batch_id, "day", dealt=True)
     here = ST.read_parts(spark, bars_dir, new.schema, "day", touched)
-    last = [F.max_by(c, "window_start").alias(c) for c in ("max_price", "max_volume")]
-    ends = add_up(here, CHANGE_SIZE).groupBy("symbol", "day").agg(*last)
-    five = add_up(here, ALERT_SIZE).groupBy("symbol", "day").agg(F.max_by("max_price", "window_start").alias("five_max_price"))
     changed = new.select("symbol", "day").distinct()
-    return revise_ends(spark, os.path.join(out_dir, "ends"), ends.join(five, ["symbol", "day"]), batch_id, touched, ["symbol"], changed)
+    return revise_ends(spark, os.path.join(out_dir, "ends"), day_ends(here), batch_id, touched, ["symbol"], changed)
 
 
 def load_history(trades: DataFrame, out_dir: str, time_col: str = "ts") -> None:
@@ -151,9 +157,14 @@ def revise_reports(trades: DataFrame, batch_id: int, out_dir: str, time_col: str
             return
         carried, days = _add_bars(new, batch_id, out_dir)
         held = ST.read_parts(spark, bars_dir, new.schema, "day", days)
-        lines = _report_lines(held, carried.where(F.col("day").isin(days)))
+        # All reports start from the same bars, so these are shuffled once and kept.
+        minutes = add_up(held.repartitionByRange(shuffle_parts(held), "day", "symbol"), CHANGE_SIZE).persist()
+        lines = _report_lines(minutes, carried.where(F.col("day").isin(days)))
         rows_dir = os.path.join(out_dir, "reports")
-        ST.write_piece(lines, rows_dir, batch_id, "day", within=["report"], dealt=True)
+        try:
+            ST.write_piece(lines, rows_dir, batch_id, "day", within=["report"], dealt=True)
+        finally:
+            minutes.unpersist()
         written = ST.read_parts(spark, rows_dir, REPORT_ROWS, "day", days, within=["report"]).where(F.col("batch") == batch_id)
         text = written.sortWithinPartitions("report", "day", "symbol", "window_start").select("report", "day", F.col("line").alias("value"))
         ST.write_piece(text, os.path.join(out_dir, "text"), batch_id, "day", within=["report"], fmt="text", dealt=True)
