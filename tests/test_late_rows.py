@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from table_compare import bag
 from tickstream.operators import bars as B
@@ -14,6 +15,7 @@ from tickstream.sinks import files as S
 from tickstream.sources.tables import TICK_RECORDS_SCHEMA
 from tickstream.streaming import jobs as J
 from tickstream.streaming import revised
+from tickstream.streaming import stored as ST
 from tickstream.streaming.replay import end_of_input_record
 
 
@@ -141,3 +143,38 @@ def test_sums_of_any_price(spark, partitions):
     # The same in two steps, as from small windows to large ones.
     parts = trades.groupBy("symbol", F.spark_partition_id().alias("p")).agg(*B.sum_parts("price")).groupBy("symbol").agg(*B.added_parts())
     assert {r.symbol: r.s for r in parts.select("symbol", B.parts_total().alias("s")).collect()} == expected
+
+
+def test_replaced_pieces_are_not_read(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    for batch_id, rows in enumerate([[("2000-01-03", "a"), ("2000-01-04", "b")], [("2000-01-03", "c"), (None, "d")]]):
+        ST.write_piece(spark.createDataFrame(rows, "day string, line string"), path, batch_id, "day")
+
+    def newest(**besides):
+        rows = ST.newest(ST.read_parts(spark, path, T.StructType().add("line", "string"), "day"), "day", **besides)
+        return sorted(r.line for r in rows.collect())
+
+    assert newest(besides=1) == ["a", "b"]
+    # Damaged for the test: reading this piece would fail.
+    for piece in (tmp_path / "rows" / "day=2000-01-03" / "batch=0").glob("*.parquet"):
+        piece.write_bytes(b"damaged")
+    assert newest() == ["b", "c"]
+
+
+def test_reports_do_not_read_their_own_bars_back(spark, tmp_path, monkeypatch):
+    def write_piece(rows, path, *args, before=ST.write_piece, **kw):
+        before(rows, path, *args, **kw)
+        # Damaged for the test: reading the bars that were just stored would fail.
+        for piece in (tmp_path / "bars").rglob("*.parquet"):
+            piece.write_bytes(b"damaged")
+
+    monkeypatch.setattr(ST, "write_piece", write_piece)
+    rows = [(None, at(3, 9), 5.0, 1), ("S", at(3, 9), None, 2), ("S", at(3, 9), None, 2), ("S", at(3, 9, 1), 7.0, 1)]
+    revised.revise_reports(spark.createDataFrame(rows, TRADES), 0, str(tmp_path))
+    lines = {(r.report, r.symbol, r.window_start.minute): r.line.split(", ", 1)[-1] for r in revised.read_reports(spark, str(tmp_path)).collect()}
+    assert {k[1:]: line for k, line in lines.items() if k[0] == "change"} == {
+        (None, 0): "5.0, 5.0, 0.00, 1, 1, 0.00",
+        ("S", 0): "0.0, null, 0.00, 2, 2, 0.00",
+        ("S", 1): "7.0, 7.0, 0.00, 1, 1, -50.00",
+    }
+    assert lines["totals", "S", 0].endswith(" is: 7.0 and the total volume of trades is: 5")

@@ -51,8 +51,8 @@ def correct_totals(spark: SparkSession, path: str, corrections: DataFrame, batch
     """
     new = corrections.select(*TOTALS.names, ST.day_of("window_start").alias("day"))
     days = ST.periods_in(new, "day")
-    held = ST.read_parts(spark, path, TOTALS, "day", days).where(F.col("batch") != batch_id)
-    kept = ST.newest(held, "day").drop("batch").join(new, ["symbol", "window_start"], "left_anti")
+    held = ST.newest(ST.read_parts(spark, path, TOTALS, "day", days), "day", besides=batch_id)
+    kept = held.drop("batch").join(new, ["symbol", "window_start"], "left_anti")
     ST.write_piece(kept.unionByName(new), path, batch_id, "day")
 
 

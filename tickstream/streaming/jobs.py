@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +41,7 @@ from tickstream.sources import tables as T
 from tickstream.streaming import closed, finished
 from tickstream.streaming import revised
 from tickstream.streaming.previous import use_rocksdb
-from tickstream.streaming.stored import first_deliveries
+from tickstream.streaming.stored import first_deliveries, kept
 
 # Delay of the trade-time watermark: trades up to 5 seconds out of order count.
 TRADE_DELAY = "5 seconds"
@@ -234,16 +234,12 @@ def report_writer(text_dir: str) -> Callable[[DataFrame, str], None]:
 
 
 def split_writer(trades_dir: str, quarantine_dir: str) -> Callable[[DataFrame, str], None]:
-    """Store valid rows in ``trades_dir`` and rejects, with their reason, in ``quarantine_dir``."""
+    """Store valid rows in ``trades_dir`` and rejects, with their reason, in ``quarantine_dir``. They are read twice, so callers keep them."""
 
     def write(batch: DataFrame, folder: str) -> None:
         part = os.path.basename(folder)
-        batch.persist()
-        try:
-            I.valid_trades(batch).write.mode("overwrite").option("compression", "zstd").parquet(os.path.join(trades_dir, part))
-            I.rejected(batch).write.mode("overwrite").parquet(os.path.join(quarantine_dir, part))
-        finally:
-            batch.unpersist()
+        I.valid_trades(batch).write.mode("overwrite").option("compression", "zstd").parquet(os.path.join(trades_dir, part))
+        I.rejected(batch).write.mode("overwrite").parquet(os.path.join(quarantine_dir, part))
 
     return write
 
@@ -340,8 +336,8 @@ def start_clean_records(records: DataFrame, out_dir: str, checkpoint: str, **tri
     write = split_writer(os.path.join(out_dir, "trades"), os.path.join(out_dir, "quarantine"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        with first_deliveries(batch, batch_id, os.path.join(out_dir, "delivered")) as new:
-            write(I.parse_records(new), f"batch={batch_id}")
+        with first_deliveries(batch, batch_id, os.path.join(out_dir, "delivered")) as new, kept(I.parse_records(new)) as rows:
+            write(rows, f"batch={batch_id}")
 
     return start_each(records, each, checkpoint, **trigger)
 
@@ -357,8 +353,8 @@ def start_stream_reports(records: DataFrame, out_dir: str, since=None, **trigger
     write = split_writer(os.path.join(records_dir, "trades"), os.path.join(records_dir, "quarantine"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        with first_deliveries(batch, batch_id, os.path.join(records_dir, "delivered")) as new:
-            write(I.parse_records(new), f"batch={batch_id}")
+        with first_deliveries(batch, batch_id, os.path.join(records_dir, "delivered")) as new, kept(I.parse_records(new)) as rows:
+            write(rows, f"batch={batch_id}")
         trades = batch.sparkSession.read.parquet(os.path.join(records_dir, "trades", f"batch={batch_id}"))
         if since is not None:
             trades = trades.where(F.col("trade_ts") >= F.lit(since).cast("timestamp"))
@@ -385,9 +381,10 @@ def start_published_reports(published: DataFrame, out_dir: str, **trigger) -> St
 
     def each(batch: DataFrame, batch_id: int) -> None:
         lines = batch.select("file_path", "line_no", P.json_string_value(P.utf8_text(F.col("data"))).alias("value"))
-        write(I.parse_trade_lines(lines), f"batch={batch_id}")
-        trades = batch.sparkSession.read.parquet(os.path.join(lines_dir, "trades", f"batch={batch_id}"))
-        revised.revise_reports(trades, batch_id, out_dir)
+        with ExitStack() as parsed:
+            rows = parsed.enter_context(kept(I.parse_trade_lines(lines)))
+            write(rows, f"batch={batch_id}")
+            revised.revise_reports(I.valid_trades(rows), batch_id, out_dir, release=parsed.close)
 
     return start_each(published, each, os.path.join(out_dir, "_checkpoint"), **trigger)
 

@@ -11,7 +11,8 @@ In ``out_dir``: ``bars`` are added to; ``ends`` (each instrument's last bars of
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -96,10 +97,17 @@ def add_up(bars: DataFrame, size: str) -> DataFrame:
     return grouped.select("symbol", "day", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *names)
 
 
-def day_ends(bars: DataFrame) -> DataFrame:
-    """What each instrument's next day is compared with: its last minute and last 5 minutes of a day."""
-    dealt = bars.select("symbol", "day", "window_start", "max_price", "max_volume").repartition("symbol", "day")
-    minutes = dealt.groupBy("symbol", "day", "window_start").agg(F.max("max_price").alias("max_price"), F.max("max_volume").alias("max_volume"))
+def whole_days(bars: DataFrame) -> DataFrame:
+    """1-minute bars from their pieces. All that is made of them, day by day, needs no other shuffle, and can be stored where it lies."""
+    return add_up(bars.repartitionByRange(shuffle_parts(bars), "day", "symbol"), CHANGE_SIZE)
+
+
+def day_ends(bars: DataFrame, dealt: bool = False) -> DataFrame:
+    """What each instrument's next day is compared with: its last minute and last 5 minutes of a day. Bars may be ``dealt`` out by both already."""
+    bars = bars.select("symbol", "day", "window_start", "max_price", "max_volume")
+    minutes = (bars if dealt else bars.repartition("symbol", "day")).groupBy("symbol", "day", "window_start").agg(
+        F.max("max_price").alias("max_price"), F.max("max_volume").alias("max_volume")
+    )
     last = [F.max_by(c, "window_start").alias(c) for c in ("max_price", "max_volume")]
     fives = minutes.withColumn("w", F.window("window_start", ALERT_SIZE)).groupBy("symbol", "day", "w").agg(*last, F.max("max_price").alias("five_max_price"))
     return fives.groupBy("symbol", "day").agg(*(F.max_by(c, F.col("w.start")).alias(c) for c in ("max_price", "max_volume", "five_max_price")))
@@ -121,14 +129,31 @@ def _report_lines(minutes: DataFrame, ends: DataFrame) -> DataFrame:
     return union.withColumn("day", ST.day_of("window_start"))
 
 
-def _add_bars(new: DataFrame, batch_id: int, out_dir: str) -> tuple[DataFrame, list[str]]:
-    """Store new minute bars; return what each day carries over from the one before, and the days whose report rows change."""
-    spark, bars_dir = new.sparkSession, os.path.join(out_dir, "bars")
-    touched = ST.periods_in(new, "day")
-    ST.write_piece(new, bars_dir, batch_id, "day", dealt=True)
-    here = ST.read_parts(spark, bars_dir, new.schema, "day", touched)
-    changed = new.select("symbol", "day").distinct()
-    return revise_ends(spark, os.path.join(out_dir, "ends"), day_ends(here), batch_id, touched, ["symbol"], changed)
+@contextmanager
+def _added(
+    trades: DataFrame, batch_id: int, out_dir: str, time_col: str, release: Callable[[], None] | None = None
+) -> Iterator[tuple[DataFrame, list[str], DataFrame, list[str]] | None]:
+    """Add trades to the stored bars; nothing if there are none.
+
+    Yields all 1-minute bars of the days with new trades and these days, then what each day carries over from the one before and the days whose
+    report rows change. Bars of this batch are not read back; only those that other batches have stored for the same days are.
+    """
+    spark, bars_dir = trades.sparkSession, os.path.join(out_dir, "bars")
+    with ExitStack() as held:
+        with ST.kept(minute_bars(trades, time_col)) as new:
+            touched = ST.periods_in(new, "day")
+            if release:
+                release()
+            if not touched:
+                yield None
+                return
+            ST.write_piece(new, bars_dir, batch_id, "day", dealt=True)
+            before = ST.read_parts(spark, bars_dir, new.schema, "day", touched).where(F.col("batch") != batch_id).drop("batch")
+            minutes = held.enter_context(ST.kept(whole_days(before.unionByName(new))))
+            changed = new.select("symbol", "day").distinct()
+            ends = day_ends(minutes, dealt=True)
+            carried, days = revise_ends(spark, os.path.join(out_dir, "ends"), ends, batch_id, touched, ["symbol"], changed)
+        yield minutes, touched, carried, days
 
 
 def load_history(trades: DataFrame, out_dir: str, time_col: str = "ts") -> None:
@@ -136,40 +161,34 @@ def load_history(trades: DataFrame, out_dir: str, time_col: str = "ts") -> None:
 
     Call it before the first start; again, with the same trades, it changes nothing. It writes no report rows.
     """
-    new = minute_bars(trades, time_col).persist()
-    try:
-        if not new.isEmpty():
-            _add_bars(new, HISTORY, out_dir)
-    finally:
-        new.unpersist()
+    with _added(trades, HISTORY, out_dir, time_col):
+        pass
 
 
-def revise_reports(trades: DataFrame, batch_id: int, out_dir: str, time_col: str = "ts") -> None:
+def revise_reports(
+    trades: DataFrame, batch_id: int, out_dir: str, time_col: str = "ts", release: Callable[[], None] | None = None
+) -> None:
     """Add a batch of trades to the bars of ``out_dir`` and write the report rows that they change anew.
 
     ``trades``: symbol, price, volume and ``time_col``; each trade must come in one batch only. Reports: the 1-minute change report, the 5-minute price
-    alert and 5-minute totals.
+    alert and 5-minute totals. ``release`` is called once the trades have been read, so that a caller need not keep them any longer.
     """
-    spark, bars_dir = trades.sparkSession, os.path.join(out_dir, "bars")
-    new = minute_bars(trades, time_col).persist()
-    try:
-        if new.isEmpty():
+    spark, rows_dir = trades.sparkSession, os.path.join(out_dir, "reports")
+    with _added(trades, batch_id, out_dir, time_col, release) as added:
+        if added is None:
             return
-        carried, days = _add_bars(new, batch_id, out_dir)
-        held = ST.read_parts(spark, bars_dir, new.schema, "day", days)
-        # All reports start from the same bars, so these are shuffled once and kept.
-        minutes = add_up(held.repartitionByRange(shuffle_parts(held), "day", "symbol"), CHANGE_SIZE).persist()
-        lines = _report_lines(minutes, carried.where(F.col("day").isin(days)))
-        rows_dir = os.path.join(out_dir, "reports")
-        try:
-            ST.write_piece(lines, rows_dir, batch_id, "day", within=["report"], dealt=True)
-        finally:
-            minutes.unpersist()
-        written = ST.read_parts(spark, rows_dir, REPORT_ROWS, "day", days, within=["report"]).where(F.col("batch") == batch_id)
-        text = written.sortWithinPartitions("report", "day", "symbol", "window_start").select("report", "day", F.col("line").alias("value"))
-        ST.write_piece(text, os.path.join(out_dir, "text"), batch_id, "day", within=["report"], fmt="text", dealt=True)
-    finally:
-        new.unpersist()
+        minutes, touched, carried, days = added
+        with ST.kept(carried.where(F.col("day").isin(days))) as ends:
+            ST.write_piece(_report_lines(minutes, ends), rows_dir, batch_id, "day", within=["report"], dealt=True)
+            later = [day for day in days if day not in touched]
+            if later:
+                # Days without new trades, whose first bars are now compared with other ones.
+                stored = ST.read_parts(spark, os.path.join(out_dir, "bars"), minutes.schema, "day", later)
+                with ST.kept(whole_days(stored)) as rest:
+                    ST.write_piece(_report_lines(rest, ends), rows_dir, batch_id, "day", within=["report"], dealt=True)
+    written = ST.read_parts(spark, rows_dir, REPORT_ROWS, "day", days, within=["report"]).where(F.col("batch") == batch_id)
+    text = written.sortWithinPartitions("report", "day", "symbol", "window_start").select("report", "day", F.col("line").alias("value"))
+    ST.write_piece(text, os.path.join(out_dir, "text"), batch_id, "day", within=["report"], fmt="text", dealt=True)
 
 
 def read_reports(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ the old or the new state of a period and nothing between.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -76,10 +77,18 @@ def read_parts(
         return spark.createDataFrame([], full)
 
 
-def newest(rows: DataFrame, part: str) -> DataFrame:
-    """Of a revised table's rows, those of the newest piece of each period."""
-    last = rows.groupBy(part).agg(F.max("batch").alias("batch"))
-    return rows.join(last, [part, "batch"], "left_semi")
+def newest(rows: DataFrame, part: str, besides: int | None = None) -> DataFrame:
+    """Of a revised table's rows, as :func:`read_parts` gives them, those of the newest piece of each period; batch ``besides`` does not count.
+
+    The names of the files tell which pieces there are, so replaced ones are never read.
+    """
+    piece = re.compile(rf"/{part}=([^/]+)/batch=(-?\d+)/[^/]+$")
+    last: dict[str, int] = {}
+    for found in filter(None, map(piece.search, rows.inputFiles())):
+        period, batch = found[1], int(found[2])
+        if batch != besides:
+            last[period] = max(batch, last.get(period, batch))
+    return rows.where(F.concat_ws("/", part, "batch").isin([f"{period}/{batch}" for period, batch in last.items()]))
 
 
 def periods_in(rows: DataFrame, part: str) -> list[str]:
@@ -90,6 +99,16 @@ def periods_in(rows: DataFrame, part: str) -> list[str]:
 DELIVERED = T.StructType().add("shard_id", "string").add("sequence_number", "string")
 
 
+@contextmanager
+def kept(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that are used several times, for as long as the block runs."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def first_deliveries(batch: DataFrame, batch_id: int, seen_dir: str) -> Iterator[DataFrame]:
     """Records of a batch that no earlier batch delivered, each once; their keys are remembered in ``seen_dir``.
