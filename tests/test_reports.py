@@ -6,12 +6,16 @@ peak, empty windows and moves in both directions.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from table_compare import bag
 from tickstream.operators import bars as B
 from tickstream.operators import changes as C
 from tickstream.operators import ingest as I
 from tickstream.operators import render as R
+from tickstream.plans import file_job
 
 PATH = "/data/feeds/gw-test/XYZ/trades-2000-01-03.txt"
 LINES = [
@@ -94,3 +98,19 @@ def test_results_do_not_depend_on_partitioning(trades):
     one = C.change_report(trades.coalesce(1), "1 minute").collect()
     many = C.change_report(trades.repartition(7), "1 minute").collect()
     assert sorted(one) == sorted(many)
+
+
+@pytest.mark.parametrize("size, shared", [("5 minutes", True), ("90 seconds", False)])
+def test_file_job_adds_up_ratios_from_its_minutes(spark, size, shared):
+    def trade(symbol, second, price, volume):
+        return (symbol, dt.datetime(2000, 1, 3, 9) + dt.timedelta(seconds=second), price, volume)
+
+    # Made up: a missing instrument, a missing price, a repeated trade, and a window without volume.
+    rows = [trade(None, 0, 1.0, 1), trade(None, 400, 9.0, 1), trade("S", 10, 0.1, 1), trade("S", 10, 0.1, 1), trade("S", 100, None, 2)]
+    rows += [trade("S", 301, 1e30, 1), trade("S", 420, 0.7, 3), trade("S", 700, 5.0, 0), trade("S", 1000, 2.0, 1), trade("S", 1400, 8.0, 1)]
+    trades = spark.createDataFrame(rows, "symbol string, ts timestamp, price double, volume int")
+    expected = R.ratio_alert_lines(C.ratio_alerts(trades, size, 70.0)).collect()
+    with file_job.report_rows(trades, ratio_size=size) as reports:
+        ratio = reports["ratio"]
+        assert ("InMemoryRelation" in ratio._jdf.queryExecution().optimizedPlan().toString()) == shared
+        assert len(expected) >= 3 and bag(ratio.collect()) == bag(expected)
