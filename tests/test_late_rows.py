@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from table_compare import bag
 from tickstream.operators import bars as B
+from tickstream.operators import ingest as I
 from tickstream.plans import sql_job
 from tickstream.sinks import files as S
 from tickstream.sources.tables import TICK_RECORDS_SCHEMA
@@ -51,6 +52,25 @@ def test_late_first_delivery_counts_once(spark, tmp_path):
     assert [(r.sequence_number, r.reject_reason) for r in rejects.collect()] == [("003", "field_count")]
 
 
+def test_earlier_keys_are_read_once_a_batch(spark, tmp_path):
+    first, second, empty = record(1, at(3, 9), "2000-01-03 09:00:00,5,1"), record(2, at(3, 9), "# note"), ("shard-1", "003", at(3, 9), None, None)
+
+    def deliver(batch_id, *rows):
+        return ST.first_deliveries(spark.createDataFrame(rows, TICK_RECORDS_SCHEMA), batch_id, str(tmp_path), I.parse_records)
+
+    with deliver(0, first, first) as new:
+        assert [r.price for r in new.collect()] == [5.0]
+    for _ in range(2):
+        with deliver(1, first, second, empty, empty) as new:
+            assert {(r.sequence_number, r.symbol, r.reject_reason) for r in new.collect()} == {("002", "ABCDH0", "field_count"), ("003", None, "encoding")}
+    with deliver(2, second, record(4, at(3, 9), "2000-01-03 09:00:00,6,1")) as new:
+        assert new.count() == 1
+        # Damaged for the test: comparing keys again would fail.
+        for piece in tmp_path.rglob("*.parquet"):
+            piece.write_bytes(b"damaged")
+        assert [r.price for r in new.collect()] == [6.0]
+
+
 def test_staged_stream_keeps_each_text_once(spark, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "table")
 

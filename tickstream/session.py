stream_clean_records: new records of a batch are found once

Symptom: Each batch was compared with the stored record keys twice, once to store its own keys and once to parse, and raw records were kept in a copy that was read three times.
Evidence: Over 3.0 million records the event log showed 217 CPU seconds of tasks, 50 stages and 1,549 MB read, nearly all from kept rows.
Fix: New records are compared and parsed in one pass, and trades, rejects and keys are all written from its result. Where no earlier keys exist for the hours of a batch, there is no join and no copy of the raw records.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1111 -> 879 s, shuffle 2.52 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 19.85 -> 12.78 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4476 -> 4370 s, shuffle 15.98 -> 15.98 GB, spill 0.00 -> 0.00 GB, read 121.73 -> 78.37 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 849 -> 1011 s, shuffle 2.50 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 19.84 -> 12.76 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -26,13 +26,13 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
-def shuffle_parts(rows: DataFrame) -> int:
-    """Number of parts in which to shuffle ``rows``, counted here, so that a task's memory does not grow with the input.
+def shuffle_parts(rows: DataFrame, count: int | None = None) -> int:
+    """Number of parts in which to shuffle ``rows``, counted here unless their ``count`` is known, so that a task's memory does not grow with the input.
 
     It is never below the session's number. Later shuffles of the session start with as many parts too; Spark joins those that turn out small.
     """
     conf = rows.sparkSession.conf
-    parts = max(int(conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // PART_ROWS))
+    parts = max(int(conf.get("spark.sql.shuffle.partitions")), -(-(rows.count() if count is None else count) // PART_ROWS))
     if parts > int(conf.get(FIRST_PARTS, None) or conf.get("spark.sql.shuffle.partitions")):
         conf.set(FIRST_PARTS, str(parts))
     return parts

@@ -336,7 +336,7 @@ def start_clean_records(records: DataFrame, out_dir: str, checkpoint: str, **tri
     write = split_writer(os.path.join(out_dir, "trades"), os.path.join(out_dir, "quarantine"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        with first_deliveries(batch, batch_id, os.path.join(out_dir, "delivered")) as new, kept(I.parse_records(new)) as rows:
+        with first_deliveries(batch, batch_id, os.path.join(out_dir, "delivered"), I.parse_records) as rows:
             write(rows, f"batch={batch_id}")
 
     return start_each(records, each, checkpoint, **trigger)
@@ -353,7 +353,7 @@ def start_stream_reports(records: DataFrame, out_dir: str, since=None, **trigger
     write = split_writer(os.path.join(records_dir, "trades"), os.path.join(records_dir, "quarantine"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        with first_deliveries(batch, batch_id, os.path.join(records_dir, "delivered")) as new, kept(I.parse_records(new)) as rows:
+        with first_deliveries(batch, batch_id, os.path.join(records_dir, "delivered"), I.parse_records) as rows:
             write(rows, f"batch={batch_id}")
         trades = batch.sparkSession.read.parquet(os.path.join(records_dir, "trades", f"batch={batch_id}"))
         if since is not None:

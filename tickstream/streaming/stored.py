@@ -12,8 +12,8 @@ the old or the new state of a period and nothing between.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -110,20 +110,34 @@ def kept(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def first_deliveries(batch: DataFrame, batch_id: int, seen_dir: str) -> Iterator[DataFrame]:
-    """Records of a batch that no earlier batch delivered, each once; their keys are remembered in ``seen_dir``.
+def first_deliveries(
+    batch: DataFrame, batch_id: int, seen_dir: str, made: Callable[[DataFrame], DataFrame] | None = None
+) -> Iterator[DataFrame]:
+    """Records of a batch that no earlier batch delivered, each once; at the end of the block their keys are remembered in ``seen_dir``.
 
     Copies of a record share its arrival time, so only the keys of the arrival hours in the batch are compared. That needs no
     watermark: a first delivery counts however late it comes, and a copy never does.
+
+    ``made``, if given, makes a row of each new record, with its shard_id, sequence_number and arrival_time. These rows are kept and given
+    instead, so that new records are found only once for their keys and for all that is written of them.
     """
     columns = ["shard_id", "sequence_number", "arrival_time", "partition_key", "data"]
     key = ["arrival_hour", "shard_id", "sequence_number"]
+    hour = hour_of("arrival_time").alias("arrival_hour")
+    # A batch of a stream is read in full whatever is asked of it, so one pass tells both its hours and its size.
+    hours = {r["arrival_hour"]: r["count"] for r in batch.groupBy(hour).count().collect()}
+    parts = shuffle_parts(batch, sum(hours.values()))
+    known = read_parts(batch.sparkSession, seen_dir, DELIVERED, "arrival_hour", list(hours))
+    compared = bool(known.inputFiles())
     # Dealt out by the key of the join below, records are shuffled only once.
-    rows = distinct_by_key(batch.select(*columns, hour_of("arrival_time").alias("arrival_hour")), shuffle_parts(batch), *key).persist()
-    known = read_parts(batch.sparkSession, seen_dir, DELIVERED, "arrival_hour", periods_in(rows, "arrival_hour"))
-    new = rows.join(known.where(F.col("batch") != batch_id).select(*key), key, "left_anti")
-    try:
-        write_piece(new.select(*key), seen_dir, batch_id, "arrival_hour")
-        yield new.select(*columns)
-    finally:
-        rows.unpersist()
+    new = distinct_by_key(batch.select(*columns, hour), parts, *key)
+    with ExitStack() as held:
+        if compared or not made:
+            # Kept before the join, so that no task needs memory for its sort and for the removal of copies at once.
+            new = held.enter_context(kept(new))
+        if compared:
+            new = new.join(known.where(F.col("batch") != batch_id).select(*key), key, "left_anti")
+        new = held.enter_context(kept(made(new.select(*columns)))) if made else new.select(*columns)
+        yield new
+        # Last, since Spark forgets kept rows that come from a folder once it writes there.
+        write_piece(new.select(hour, *key[1:]), seen_dir, batch_id, "arrival_hour")
